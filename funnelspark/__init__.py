@@ -21,3 +21,22 @@ Sub-packages:
 from funnelspark.funnel import DEFAULT_FUNNEL, Funnel
 
 __all__ = ["DEFAULT_FUNNEL", "Funnel"]
+
+
+def _ship_by_value() -> None:
+    """Send this package's functions to Python workers by value.
+
+    The few steps that run Python inside tasks (record publishing, workbook
+    parsing, small linear solves) then work on executors where the package is
+    not installed.
+    """
+    import sys
+
+    try:
+        from pyspark import cloudpickle
+    except ImportError:   # pyspark without its bundled cloudpickle
+        return
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_by_value()
