@@ -19,6 +19,8 @@ from funnelspark.funnel import DEFAULT_FUNNEL, Funnel
 from funnelspark.functions.dates import as_date, fiscal_quarter_label, fiscal_year
 from funnelspark.functions.numeric import safe_ratio
 from funnelspark.operators.clean import clean_history, clean_history_columns
+from funnelspark.operators.rates import (collect_touches, evaluate_windows, membership_counts,
+                                         stage_touches)
 from funnelspark.operators.sequence import first_per_key, ordered_values, with_previous
 from funnelspark.plans import defaults
 from funnelspark.sources.tables import Tables
@@ -350,3 +352,45 @@ def probability_calibration(spark: SparkSession, data_dir: str, funnel: Funnel =
         F.coalesce(F.col("deals"), F.lit(0)).cast("bigint").alias("deals"),
         F.coalesce(F.col("won"), F.lit(0)).cast("bigint").alias("won"))
     return out.withColumn("observed", safe_ratio(F.col("won"), F.col("deals")))
+
+
+# ---- sweep ---------------------------------------------------------------------------------
+def conversion_sweep(spark: SparkSession, data_dir: str, as_of=defaults.SWEEP_AS_OF,
+                     lengths=defaults.SWEEP_LENGTHS, ks=defaults.SWEEP_KS,
+                     funnel: Funnel = DEFAULT_FUNNEL) -> DataFrame:
+    """Conversion rates over a grid of cohort lengths and grace multipliers.
+
+    Each reported stage's grace is ``avg + k * stdev`` of its days in stage
+    (whole days, over edits through ``as_of`` 00:00): ``mid_date = as_of - grace``
+    closes the cohort and ``end_date = mid_date - length`` opens it. The six
+    per-stage window lists are joined to the per-(deal, stage) touch arrays on
+    the stage, and the rate kernel evaluates all (length, k) windows in one
+    pass over one scan.
+    """
+    cut = dt.datetime.combine(as_date(as_of), dt.time())
+    rows = days_in_stage_rows(all_clean_rows(spark, data_dir, funnel)).filter(F.col("edit_ts") <= F.lit(cut))
+    stats = duration_stats(rows, funnel).select("rank", "stage", F.col("avg_days").alias("avg"),
+                                               F.col("stdev_days").alias("stdev"))
+    a = F.lit(as_date(as_of))
+    grid = F.array(*[F.struct(F.lit(n).alias("length"), F.lit(k).alias("k"))
+                     for n in lengths for k in ks])
+
+    def window(g):
+        mid = F.date_sub(a, (F.col("avg") + g["k"] * F.col("stdev")).cast("int"))
+        end = F.date_sub(mid, g["length"])
+        return F.struct(a.alias("as_of"), end.alias("start"), mid.alias("cohort_end"),
+                        g["length"].alias("length"), g["k"].alias("k"))
+
+    windows = stats.select("rank", F.transform(grid, window).alias("windows"))
+    per_stage = collect_touches(stage_touches(rows, funnel)).join(F.broadcast(windows), "rank")
+    counts = membership_counts(evaluate_windows(per_stage, F.col("windows")))
+    cells = windows.join(stats, "rank").select("rank", "stage", "avg", "stdev",
+                                               F.explode("windows").alias("w"))
+    out = cells.join(counts, ["w", "rank"], "left")
+    num = F.coalesce(F.col("numerator"), F.lit(0)).cast("bigint")
+    den = F.coalesce(F.col("denominator"), F.lit(0)).cast("bigint")
+    return out.select("stage", F.col("w.length").cast("int").alias("length"),
+                      F.col("w.k").cast("int").alias("k"), safe_ratio(num, den).alias("conv_rate"),
+                      num.alias("nominator"), den.alias("denominator"), F.col("avg").cast("int"),
+                      F.col("stdev").cast("int"), F.col("w.cohort_end").alias("mid_date"),
+                      F.col("w.start").alias("end_date"))

@@ -8,52 +8,62 @@ scan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import (ArrayType, BooleanType, DateType, DoubleType, IntegerType, LongType,
+                               StringType, StructField, StructType, TimestampNTZType)
+
+
+def _schema(*fields) -> StructType:
+    return StructType([StructField(name, dtype, True) for name, dtype in fields])
+
+
+S, L, I, D, B = StringType(), LongType(), IntegerType(), DoubleType(), BooleanType()
+TS, DT = TimestampNTZType(), DateType()
 
 # One logged edit of one field of one deal, as the backup database loads it.
-STAGE_HISTORY = StructType.fromDDL(
-    "history_id BIGINT, opportunity_id STRING, edit_ts TIMESTAMP_NTZ, field STRING, "
-    "old_value STRING, new_value STRING, synced_ts TIMESTAMP_NTZ")
+STAGE_HISTORY = _schema(
+    ("history_id", L), ("opportunity_id", S), ("edit_ts", TS), ("field", S), ("old_value", S),
+    ("new_value", S), ("synced_ts", TS))
 
 # One deal.
-OPPORTUNITIES = StructType.fromDDL(
-    "opportunity_id STRING, owner_id BIGINT, type STRING, name STRING, stage_name STRING, "
-    "created_ts TIMESTAMP_NTZ, last_modified_ts TIMESTAMP_NTZ, account_country STRING")
+OPPORTUNITIES = _schema(
+    ("opportunity_id", S), ("owner_id", L), ("type", S), ("name", S), ("stage_name", S),
+    ("created_ts", TS), ("last_modified_ts", TS), ("account_country", S))
 
 # One CRM user.
-SALES_USERS = StructType.fromDDL("user_id BIGINT, name STRING, role STRING, is_active BOOLEAN")
+SALES_USERS = _schema(
+    ("user_id", L), ("name", S), ("role", S), ("is_active", B))
 
 # Report export of deal history: every cell is text.
-HISTORY_REPORT = StructType.fromDDL(
-    "opportunity_id STRING, opportunity_name STRING, opportunity_owner STRING, "
-    "stage_name STRING, type STRING, account_country STRING, created_date STRING, "
-    "edit_date STRING, field_event STRING, old_value STRING, new_value STRING, "
-    "probability_pct STRING")
+HISTORY_REPORT = _schema(
+    ("opportunity_id", S), ("opportunity_name", S), ("opportunity_owner", S),
+    ("stage_name", S), ("type", S), ("account_country", S), ("created_date", S),
+    ("edit_date", S), ("field_event", S), ("old_value", S), ("new_value", S),
+    ("probability_pct", S))
 
 # Report export of deals sold with a partner: every cell is text.
-PARTNER_REPORT = StructType.fromDDL(
-    "opportunity_id STRING, opportunity_name STRING, partner STRING, partner_role STRING, "
-    "account_name STRING, billing_country STRING, created_date STRING")
+PARTNER_REPORT = _schema(
+    ("opportunity_id", S), ("opportunity_name", S), ("partner", S), ("partner_role", S),
+    ("account_name", S), ("billing_country", S), ("created_date", S))
 
 # Stored conversion-rate records.
-RATE_RECORDS = StructType.fromDDL(
-    "id STRING, from_date DATE, to_date DATE, report_date DATE, from_stage STRING, "
-    "to_stage STRING, conversion_rate DOUBLE, numerator BIGINT, denominator BIGINT, "
-    "created_ts TIMESTAMP_NTZ")
+RATE_RECORDS = _schema(
+    ("id", S), ("from_date", DT), ("to_date", DT), ("report_date", DT), ("from_stage", S),
+    ("to_stage", S), ("conversion_rate", D), ("numerator", L), ("denominator", L),
+    ("created_ts", TS))
 
 # The record service's paged query result.
-RATE_RECORD_PAGES = StructType.fromDDL(
-    "locator STRING, next_locator STRING, done BOOLEAN, total_size BIGINT, "
-    "records ARRAY<STRUCT<Id: STRING, ConversionRate__c: DOUBLE, type: STRING>>")
+RATE_RECORD_PAGES = _schema(
+    ("locator", S), ("next_locator", S), ("done", B), ("total_size", L),
+    ("records", ArrayType(_schema(("Id", S), ("ConversionRate__c", D), ("type", S)))))
 
 # Shared order tables, used for the stand-in stage log.
-ORDERS = StructType.fromDDL(
-    "o_orderkey BIGINT, o_custkey BIGINT, o_orderstatus STRING, o_totalprice DOUBLE, "
-    "o_orderdate TIMESTAMP_NTZ, o_orderpriority STRING")
-LINEITEM = StructType.fromDDL(
-    "l_orderkey BIGINT, l_partkey BIGINT, l_suppkey BIGINT, l_linenumber INT, "
-    "l_quantity DOUBLE, l_extendedprice DOUBLE, l_discount DOUBLE, l_tax DOUBLE, "
-    "l_returnflag STRING, l_linestatus STRING, l_shipdate TIMESTAMP_NTZ")
+ORDERS = _schema(
+    ("o_orderkey", L), ("o_custkey", L), ("o_orderstatus", S), ("o_totalprice", D),
+    ("o_orderdate", TS), ("o_orderpriority", S))
+LINEITEM = _schema(
+    ("l_orderkey", L), ("l_partkey", L), ("l_suppkey", L), ("l_linenumber", I),
+    ("l_quantity", D), ("l_extendedprice", D), ("l_discount", D), ("l_tax", D),
+    ("l_returnflag", S), ("l_linestatus", S), ("l_shipdate", TS))
 
 SCHEMAS: dict[str, StructType] = {
     "stage_history": STAGE_HISTORY,
