@@ -272,3 +272,55 @@ def rate_drift_weekly(spark: SparkSession, data_dir: str, as_of=defaults.AS_OF,
         "ToDate", "FromStage", F.col("ConversionRate").alias("rate"), prev_rate.alias("prev_rate"),
         (F.col("ConversionRate") - prev_rate).alias("delta"), F.col("Denominator").alias("denominator"),
         prev_den.alias("prev_denominator"))
+
+
+# ---- approximate backfill ----------------------------------------------------------------
+def approx_weekly_cohort_sizes(spark: SparkSession, data_dir: str, as_of=defaults.AS_OF,
+                               weeks: int = defaults.WEEKS, lg_config_k: int = 16,
+                               funnel: Funnel = DEFAULT_FUNNEL) -> DataFrame:
+    """Estimated numerators and denominators of the weekly backfill from day sketches.
+
+    One pass builds a HyperLogLog sketch of deals per (stage, day) for cohort
+    touches and per (stage, day, due day) for forward moves; there is no
+    per-deal state, and the shuffle carries one sketch per (stage, day) per
+    task. Each window unions the sketches of its days:
+    ``denominator ~ |X|`` and ``numerator ~ |X| + |Y| - |X u Y|`` where ``X`` is the
+    cohort and ``Y`` the deals that moved forward inside the window.
+    """
+    tables = Tables(spark, data_dir)
+    dates = weekly_as_of_dates(as_of, weeks)
+    start_ts, end_ts, excl = scan_bounds(dates)
+    rows = cleaned_stage_rows(tables, funnel, start_ts, end_ts, excl).join(
+        deal_groups(tables, None), "opportunity_id", "left_semi")
+    old_rank, new_rank = funnel.rank(F.col("old_value")), funnel.rank(F.col("new_value"))
+    d = F.to_date("edit_ts")
+    due = F.when(F.col("edit_ts") == F.to_timestamp_ntz(F.date_format(d, "yyyy-MM-dd")), d) \
+           .otherwise(F.date_add(d, 1))
+    touch = rows.select("opportunity_id", d.alias("d"), F.explode(F.array(
+        F.struct(old_rank.alias("rank"), F.coalesce(new_rank > old_rank, F.lit(False)).alias("adv")),
+        F.struct(new_rank.alias("rank"), F.lit(False).alias("adv")))).alias("t"), due.alias("due")) \
+        .select("opportunity_id", "d", "due", "t.rank", "t.adv") \
+        .filter(F.col("rank").isin(list(funnel.reported_ranks)))
+    cohort_days = touch.groupBy("rank", "d").agg(
+        F.hll_sketch_agg("opportunity_id", lg_config_k).alias("s"))
+    adv_days = touch.filter("adv").groupBy("rank", "d", "due").agg(
+        F.hll_sketch_agg("opportunity_id", lg_config_k).alias("s"))
+    windows = F.broadcast(spark.range(1).select(F.explode(report_windows(dates)).alias("w"))
+                          .select("w", "w.*"))
+    x = (cohort_days.join(windows, F.col("d").between(F.col("start"), F.col("cohort_end")))
+         .groupBy("w", "rank").agg(F.hll_union_agg("s").alias("x")))
+    y = (adv_days.join(windows, (F.col("d") >= F.col("start")) & (F.col("due") <= F.col("as_of")))
+         .groupBy("w", "rank").agg(F.hll_union_agg("s").alias("y")))
+    both = x.join(y, ["w", "rank"], "left")
+    est_x = F.hll_sketch_estimate("x")
+    est_y = F.coalesce(F.hll_sketch_estimate("y"), F.lit(0))
+    est_xy = F.coalesce(F.hll_sketch_estimate(F.hll_union("x", "y")), est_x)
+    counts = both.select("w", "rank", est_x.alias("den"),
+                         F.greatest(F.least(est_x + est_y - est_xy, est_x), F.lit(0)).alias("num"))
+    grid = _grid(spark, report_windows(dates), funnel)
+    out = grid.join(counts, ["w", "rank"], "left")
+    num = F.coalesce(F.col("num"), F.lit(0)).cast("bigint")
+    den = F.coalesce(F.col("den"), F.lit(0)).cast("bigint")
+    return out.select(F.col("w.as_of").alias("ToDate"), F.col("stage").alias("FromStage"),
+                      num.alias("approx_numerator"), den.alias("approx_denominator"),
+                      safe_ratio(num, den).alias("approx_rate"))

@@ -18,6 +18,7 @@ from pyspark.sql.window import Window
 from funnelspark.funnel import DEFAULT_FUNNEL, Funnel
 from funnelspark.functions.dates import as_date, fiscal_quarter_label, fiscal_year
 from funnelspark.functions.numeric import safe_ratio
+from funnelspark.operators.chain import absorbing_chain
 from funnelspark.operators.clean import clean_history, clean_history_columns
 from funnelspark.operators.rates import (collect_touches, evaluate_windows, membership_counts,
                                          stage_touches)
@@ -394,3 +395,20 @@ def conversion_sweep(spark: SparkSession, data_dir: str, as_of=defaults.SWEEP_AS
                       num.alias("nominator"), den.alias("denominator"), F.col("avg").cast("int"),
                       F.col("stdev").cast("int"), F.col("w.cohort_end").alias("mid_date"),
                       F.col("w.start").alias("end_date"))
+
+
+# ---- absorbing chain ---------------------------------------------------------------------
+def _chain(spark: SparkSession, data_dir: str, funnel: Funnel) -> DataFrame:
+    rows = stage_changes(spark, data_dir, funnel).select("old_value", "new_value")
+    return absorbing_chain(rows, funnel.won_stage, funnel.lost_stages)
+
+
+def stage_absorption_probabilities(spark: SparkSession, data_dir: str,
+                                   funnel: Funnel = DEFAULT_FUNNEL) -> DataFrame:
+    """Each stage's probability of eventually reaching Closed Won, from observed moves."""
+    return _chain(spark, data_dir, funnel).select("state", "exits", "win_probability")
+
+
+def expected_steps_to_close(spark: SparkSession, data_dir: str, funnel: Funnel = DEFAULT_FUNNEL) -> DataFrame:
+    """Expected further stage changes before a deal closes, from each stage."""
+    return _chain(spark, data_dir, funnel).select("state", "steps")
