@@ -59,29 +59,91 @@ ranked AS (
   LEFT JOIN funnel fn ON fn.stage = c.new_value)"""
 
 
-def report_sql(as_of: str, report_date: str, end_of_day: bool = False) -> str:
-    """The six-row conversion report for one as-of date (ISO date strings)."""
-    upper = (f"h.edit_ts < DATE '{as_of}' + INTERVAL 1 DAY" if end_of_day
-             else f"h.edit_ts <= CAST(DATE '{as_of}' AS TIMESTAMP)")
-    tf = f"h.edit_ts >= CAST(DATE '{as_of}' - INTERVAL 12 MONTH AS TIMESTAMP) AND {upper}"
+
+def single_as_of(as_of: str) -> str:
+    return f"SELECT DATE '{as_of}' AS as_of"
+
+
+def weekly_as_of(as_of: str, weeks: int) -> str:
+    return f"SELECT CAST(DATE '{as_of}' - INTERVAL (7 * i) DAY AS DATE) AS as_of FROM range({weeks}) t(i)"
+
+
+def month_end_as_of(first_month: str, months: int) -> str:
+    return (f"SELECT CAST(last_day(DATE '{first_month}' + INTERVAL (i) MONTH) AS DATE) AS as_of "
+            f"FROM range({months}) t(i)")
+
+
+def rate_sql(asof_sql: str, final_select: str, end_of_day: bool = False,
+             group_cols: tuple[str, ...] = (), extra_ctes: str = "") -> str:
+    """Cohort counts for every as-of date (and group), then ``final_select`` over ``result``.
+
+    ``result`` has ``as_of, start, cohort_end, <group_cols>, stage, label, rnk, den, num,
+    direct, reach`` on the full zero-filled grid.
+    """
+    upper = ("r.edit_ts < CAST(w.as_of + INTERVAL 1 DAY AS TIMESTAMP)" if end_of_day
+             else "r.edit_ts <= CAST(w.as_of AS TIMESTAMP)")
+    g = "".join(f", {c}" for c in group_cols)
+    eg = "".join(f", e.{c}" for c in group_cols)
+    dg = "".join(f", d.{c}" for c in group_cols)
+    using_g = "".join(f" AND n.{c} IS NOT DISTINCT FROM d.{c}" for c in group_cols)
+    grid_g = "".join(f" AND c.{c} IS NOT DISTINCT FROM g.{c}" for c in group_cols)
+    grp_sel = "".join(f", g.{c}" for c in group_cols)
     return f"""
-WITH {clean_cte(tf)},
+WITH {clean_cte()}{extra_ctes},
+as_of_dates AS ({asof_sql}),
+win AS (SELECT as_of, CAST(as_of - INTERVAL 12 MONTH AS DATE) AS start,
+               CAST(as_of - INTERVAL 3 MONTH AS DATE) AS cohort_end FROM as_of_dates),
+src AS (SELECT * FROM ranked{' r JOIN seg s USING (opportunity_id)' if 'segment' in group_cols else ''}),
+ext AS (SELECT w.as_of, w.start, w.cohort_end, r.* FROM win w JOIN src r
+        ON r.edit_ts >= CAST(w.start AS TIMESTAMP) AND {upper}),
 stages AS (SELECT * FROM funnel WHERE rnk BETWEEN 1 AND 6),
-den AS (
-  SELECT DISTINCT s.stage, r.opportunity_id FROM stages s JOIN ranked r
-    ON (r.old_value = s.stage OR r.new_value = s.stage)
-  WHERE r.edit_date BETWEEN CAST(DATE '{as_of}' - INTERVAL 12 MONTH AS DATE)
-                        AND CAST(DATE '{as_of}' - INTERVAL 3 MONTH AS DATE)),
-num AS (
-  SELECT DISTINCT r.old_value AS stage, r.opportunity_id FROM ranked r
-  WHERE r.new_rank > r.old_rank),
+den AS (SELECT DISTINCT e.as_of{eg}, s.stage, e.opportunity_id FROM ext e JOIN stages s
+        ON (e.old_value = s.stage OR e.new_value = s.stage)
+        WHERE e.edit_date BETWEEN e.start AND e.cohort_end),
+num AS (SELECT DISTINCT as_of{g}, old_value AS stage, opportunity_id FROM ext WHERE new_rank > old_rank),
+direct AS (SELECT DISTINCT as_of{g}, old_value AS stage, opportunity_id FROM ext
+           WHERE old_rank IS NOT NULL AND new_value = 'Closed Won'),
+reach AS (SELECT DISTINCT as_of{g}, opportunity_id FROM ext WHERE new_value = 'Closed Won'),
 counts AS (
-  SELECT d.stage, COUNT(*) AS den, COUNT(n.opportunity_id) AS num
-  FROM den d LEFT JOIN num n ON n.stage = d.stage AND n.opportunity_id = d.opportunity_id
-  GROUP BY d.stage)
-SELECT CAST(DATE '{as_of}' - INTERVAL 12 MONTH AS DATE) AS FromDate, DATE '{as_of}' AS ToDate,
-       DATE '{report_date}' AS ReportDate, s.stage AS FromStage, s.label AS ToStage,
-       CASE WHEN COALESCE(c.den, 0) = 0 THEN 0.0 ELSE c.num / c.den END AS ConversionRate,
-       CAST(COALESCE(c.num, 0) AS BIGINT) AS Numerator, CAST(COALESCE(c.den, 0) AS BIGINT) AS Denominator
-FROM stages s LEFT JOIN counts c ON c.stage = s.stage
+  SELECT d.as_of{dg}, d.stage, COUNT(*) AS den,
+         COUNT(n.opportunity_id) AS num, COUNT(x.opportunity_id) AS direct,
+         COUNT(r.opportunity_id) AS reach
+  FROM den d
+  LEFT JOIN num n ON n.as_of = d.as_of AND n.stage = d.stage AND n.opportunity_id = d.opportunity_id{using_g}
+  LEFT JOIN direct x ON x.as_of = d.as_of AND x.stage = d.stage AND x.opportunity_id = d.opportunity_id
+  LEFT JOIN reach r ON r.as_of = d.as_of AND r.opportunity_id = d.opportunity_id
+  GROUP BY ALL),
+groups AS (SELECT DISTINCT as_of{g} FROM {'ext' if group_cols else 'win'}),
+grid AS (SELECT w.as_of, w.start, w.cohort_end{grp_sel}, s.stage, s.label, s.rnk
+         FROM groups g JOIN win w ON w.as_of = g.as_of JOIN stages s ON s.rnk BETWEEN 1 AND 6),
+result AS (
+  SELECT g.*, CAST(COALESCE(c.den, 0) AS BIGINT) AS den, CAST(COALESCE(c.num, 0) AS BIGINT) AS num,
+         CAST(COALESCE(c.direct, 0) AS BIGINT) AS direct, CAST(COALESCE(c.reach, 0) AS BIGINT) AS reach
+  FROM grid g LEFT JOIN counts c ON c.as_of = g.as_of AND c.stage = g.stage{grid_g})
+{final_select}
 """
+
+
+REPORT_SELECT = """SELECT start AS FromDate, as_of AS ToDate, DATE '{report_date}' AS ReportDate,
+       stage AS FromStage, label AS ToStage,
+       CASE WHEN den = 0 THEN 0.0 ELSE num / den END AS ConversionRate,
+       num AS Numerator, den AS Denominator
+FROM result"""
+
+
+def report_sql(as_of: str, report_date: str, end_of_day: bool = False) -> str:
+    """The six-row conversion report for one as-of date (ISO date strings)."""
+    return rate_sql(single_as_of(as_of), REPORT_SELECT.format(report_date=report_date), end_of_day)
+
+
+# Distinct ids of complete partner report rows (any null cell drops the row).
+PARTNER_IDS_CTE = """,
+partner_ids AS (
+  SELECT DISTINCT opportunity_id FROM partner_report
+  WHERE opportunity_id IS NOT NULL AND opportunity_name IS NOT NULL AND partner IS NOT NULL
+    AND partner_role IS NOT NULL AND account_name IS NOT NULL AND billing_country IS NOT NULL
+    AND created_date IS NOT NULL),
+seg AS (
+  SELECT o.opportunity_id,
+         CASE WHEN p.opportunity_id IS NULL THEN 'direct' ELSE 'partner' END AS segment
+  FROM opportunities o LEFT JOIN partner_ids p ON p.opportunity_id = o.opportunity_id)"""

@@ -20,6 +20,7 @@ from funnelspark.operators.clean import apply_clean_rules, extract_bounds, filte
 from funnelspark.operators.joins import owned_deals
 from funnelspark.operators.rates import (collect_touches, evaluate_windows, membership_counts,
                                          stage_grid, stage_touches)
+from funnelspark.plans import clean_sql as sql
 from funnelspark.plans import defaults
 from funnelspark.sources.partner import partner_exclusion_ids
 from funnelspark.sources.tables import Tables
@@ -324,3 +325,47 @@ def approx_weekly_cohort_sizes(spark: SparkSession, data_dir: str, as_of=default
     return out.select(F.col("w.as_of").alias("ToDate"), F.col("stage").alias("FromStage"),
                       num.alias("approx_numerator"), den.alias("approx_denominator"),
                       safe_ratio(num, den).alias("approx_rate"))
+
+
+# ---- SQL statements of the default jobs (independent references for tests) ----------------
+_T, _D = defaults.AS_OF.isoformat(), defaults.REPORT_DATE.isoformat()
+_MONTHS = ((defaults.LAST_MONTH.year - defaults.FIRST_MONTH.year) * 12
+           + defaults.LAST_MONTH.month - defaults.FIRST_MONTH.month + 1)
+_REPORT = sql.REPORT_SELECT.format(report_date=_D)
+_SPLIT = """SELECT {cols}, stage, num AS Numerator, den AS Denominator,
+       CASE WHEN den = 0 THEN 0.0 ELSE num / den END AS ConversionRate FROM result"""
+_WON = """SELECT start AS FromDate, as_of AS ToDate, stage AS FromStage,
+       CASE WHEN den = 0 THEN 0.0 ELSE {c} / den END AS ClosedWonRate,
+       {c} AS Numerator, den AS Denominator FROM result"""
+
+CONVERSION_REPORT_SQL = sql.report_sql(_T, _D)
+CONVERSION_REPORT_END_OF_DAY_SQL = sql.report_sql(_T, _D, end_of_day=True)
+CONVERSION_BACKFILL_WEEKLY_SQL = sql.rate_sql(sql.weekly_as_of(_T, defaults.WEEKS), _REPORT)
+CONVERSION_BACKFILL_MONTHLY_SQL = sql.rate_sql(
+    sql.month_end_as_of(defaults.FIRST_MONTH.isoformat(), _MONTHS), _REPORT)
+CLOSED_WON_RATE_SQL = sql.rate_sql(sql.single_as_of(_T), _WON.format(c="direct"))
+CLOSED_WON_RATE_EVENTUAL_SQL = sql.rate_sql(sql.single_as_of(_T), _WON.format(c="reach"))
+CONVERSION_MEMBERS_SQL = sql.rate_sql(sql.single_as_of(_T), """
+SELECT d.stage, d.opportunity_id, n.opportunity_id IS NOT NULL AS converted
+FROM den d LEFT JOIN num n
+  ON n.as_of = d.as_of AND n.stage = d.stage AND n.opportunity_id = d.opportunity_id""")
+CONVERSION_BY_OWNER_SQL = sql.rate_sql(sql.single_as_of(_T), _SPLIT.format(cols="owner_id, owner_name"),
+                                       group_cols=("owner_id", "owner_name"))
+CONVERSION_BY_COUNTRY_SQL = sql.rate_sql(sql.single_as_of(_T), _SPLIT.format(cols="account_country"),
+                                         group_cols=("account_country",))
+PARTNER_CONVERSION_SPLIT_SQL = sql.rate_sql(sql.single_as_of(_T), _SPLIT.format(cols="segment"),
+                                            group_cols=("segment",), extra_ctes=sql.PARTNER_IDS_CTE)
+TOP_CONVERTING_OWNERS_SQL = sql.rate_sql(sql.single_as_of(_T), """
+SELECT stage, CAST(rank AS INTEGER) AS rank, owner_id, owner_name, Numerator, Denominator FROM (
+  SELECT stage, owner_id, owner_name, num AS Numerator, den AS Denominator,
+         row_number() OVER (PARTITION BY stage ORDER BY num DESC, owner_id) AS rank
+  FROM result WHERE num > 0)
+WHERE rank <= 10""", group_cols=("owner_id", "owner_name"))
+RATE_DRIFT_WEEKLY_SQL = sql.rate_sql(sql.weekly_as_of(_T, defaults.WEEKS), """
+SELECT ToDate, FromStage, rate, prev_rate, rate - prev_rate AS delta, denominator, prev_denominator
+FROM (SELECT as_of AS ToDate, stage AS FromStage,
+             CASE WHEN den = 0 THEN 0.0 ELSE num / den END AS rate,
+             lag(CASE WHEN den = 0 THEN 0.0 ELSE num / den END)
+               OVER (PARTITION BY stage ORDER BY as_of) AS prev_rate,
+             den AS denominator, lag(den) OVER (PARTITION BY stage ORDER BY as_of) AS prev_denominator
+      FROM result)""")
