@@ -147,3 +147,38 @@ seg AS (
   SELECT o.opportunity_id,
          CASE WHEN p.opportunity_id IS NULL THEN 'direct' ELSE 'partner' END AS segment
   FROM opportunities o LEFT JOIN partner_ids p ON p.opportunity_id = o.opportunity_id)"""
+
+
+def export_rows_cte(exclude_partners: bool) -> str:
+    """CTEs ``sdr``, ``export_rows`` (typed data rows) and ``export_clean`` (cleaned)."""
+    excl = ("WHERE opportunity_id NOT IN (SELECT opportunity_id FROM partner_ids)"
+            if exclude_partners else "")
+    partner = PARTNER_IDS_CTE.lstrip(",").split(",\nseg AS")[0] + "," if exclude_partners else ""
+    return f"""{partner}
+sdr AS (SELECT DISTINCT name FROM sales_users WHERE role = 'SDR'),
+export_rows AS (
+  SELECT * FROM (
+    SELECT h.*, try_strptime(h.edit_date, ['%m/%d/%Y %I:%M %p', '%Y-%m-%d %H:%M:%S']) AS edit_ts
+    FROM history_report h)
+  WHERE opportunity_id IS NOT NULL AND edit_ts IS NOT NULL),
+kept AS (SELECT * FROM export_rows {excl}),
+scrubbed AS (
+  SELECT k.* REPLACE (
+    CASE WHEN k.old_value IN (SELECT name FROM sdr) OR k.new_value IN (SELECT name FROM sdr)
+         THEN NULL ELSE k.old_value END AS old_value)
+  FROM kept k),
+export_clean AS (
+  SELECT opportunity_id,
+    CASE WHEN field_event IN ('Created by lead convert', 'Created.', 'opportunityCreatedFromLead')
+         THEN 'opp_created' ELSE 'stage_change' END AS event,
+    field_event AS field,
+    CASE COALESCE(old_value, 'Created') WHEN 'Qualification' THEN 'Qualified'
+         WHEN 'Prospecting' THEN 'Prospect' ELSE COALESCE(old_value, 'Created') END AS old_value,
+    CASE COALESCE(new_value, 'Created') WHEN 'Qualification' THEN 'Qualified'
+         WHEN 'Prospecting' THEN 'Prospect' ELSE COALESCE(new_value, 'Created') END AS new_value,
+    stage_name,
+    CAST(COALESCE(try_strptime(created_date, '%m/%d/%Y'), try_strptime(created_date, '%Y-%m-%d')) AS DATE)
+      AS created_date,
+    edit_ts, CAST(edit_ts AS DATE) AS edit_date, CAST(year(edit_ts) AS INTEGER) AS edit_year,
+    CAST(month(edit_ts) AS INTEGER) AS edit_month, opportunity_owner AS owner_name, account_country
+  FROM scrubbed)"""

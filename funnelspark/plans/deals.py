@@ -23,6 +23,7 @@ from funnelspark.operators.clean import clean_history, clean_history_columns
 from funnelspark.operators.rates import (collect_touches, evaluate_windows, membership_counts,
                                          stage_touches)
 from funnelspark.operators.sequence import first_per_key, ordered_values, with_previous
+from funnelspark.plans import clean_sql as sql
 from funnelspark.plans import defaults
 from funnelspark.sources.tables import Tables
 
@@ -412,3 +413,208 @@ def stage_absorption_probabilities(spark: SparkSession, data_dir: str,
 def expected_steps_to_close(spark: SparkSession, data_dir: str, funnel: Funnel = DEFAULT_FUNNEL) -> DataFrame:
     """Expected further stage changes before a deal closes, from each stage."""
     return _chain(spark, data_dir, funnel).select("state", "steps")
+
+
+# ---- SQL statements of the default jobs (independent references for tests) ----------------
+_T = defaults.AS_OF.isoformat()
+_STAGE = "('StageName')"
+_CANON = ("CASE {c} WHEN 'Qualification' THEN 'Qualified' WHEN 'Prospecting' THEN 'Prospect' "
+          "ELSE {c} END")
+_FQ = "CAST(year({d} + INTERVAL 3 MONTH) AS VARCHAR) || 'Q' || CAST(quarter({d} + INTERVAL 3 MONTH) AS VARCHAR)"
+_DAYS = ("CAST(COALESCE(datediff('day', lag(edit_date) OVER (PARTITION BY opportunity_id "
+         "ORDER BY edit_ts, history_id), edit_date), 0) AS INTEGER)")
+
+CLEAN_HISTORY_SQL = f"""
+WITH {sql.clean_cte(f"h.edit_ts >= CAST(DATE '{_T}' - INTERVAL 12 MONTH AS TIMESTAMP) AND h.edit_ts <= CAST(DATE '{_T}' AS TIMESTAMP)")}
+SELECT history_id, opportunity_id, event, field, old_value, new_value, stage_name, created_ts, edit_ts,
+       edit_date, CAST(year(edit_ts) AS INTEGER) AS edit_year, CAST(month(edit_ts) AS INTEGER) AS edit_month,
+       owner_name, CAST(DATE '{_T}' - INTERVAL 12 MONTH AS DATE) AS start_date, DATE '{_T}' AS end_date,
+       struct_pack(old := old_value, new := new_value) AS pair
+FROM ranked"""
+
+DAYS_IN_STAGE_SQL = f"""
+WITH {sql.clean_cte()}
+SELECT history_id, opportunity_id, field, old_value, new_value, edit_ts, {_DAYS} AS days_in_stage
+FROM ranked"""
+
+STAGE_DURATION_STATS_SQL = f"""
+WITH {sql.clean_cte()},
+d AS (SELECT old_value, {_DAYS} AS days FROM ranked),
+agg AS (SELECT old_value AS stage, COUNT(*) AS n, SUM(days) AS s, stddev_samp(days) AS sd
+        FROM d GROUP BY 1)
+SELECT f.stage, CAST(COALESCE(a.n, 0) AS BIGINT) AS rows, CAST(floor(a.s / a.n) AS INTEGER) AS avg_days,
+       CASE WHEN a.n >= 2 THEN CAST(floor(round(a.sd, 6)) AS INTEGER) END AS stdev_days
+FROM funnel f LEFT JOIN agg a ON a.stage = f.stage WHERE f.rnk BETWEEN 1 AND 6"""
+
+DEAL_STAGE_PATHS_SQL = f"""
+WITH {sql.clean_cte(fields=_STAGE)}
+SELECT opportunity_id, first(old_value ORDER BY edit_ts, history_id) AS first_value,
+       list(new_value ORDER BY edit_ts, history_id) AS path, CAST(COUNT(*) AS BIGINT) AS transitions,
+       min(edit_ts) AS first_ts, max(edit_ts) AS last_ts
+FROM ranked GROUP BY opportunity_id"""
+
+FIRST_FUNNEL_ENTRY_SQL = f"""
+WITH {sql.clean_cte(fields=_STAGE)}
+SELECT opportunity_id, first(new_value ORDER BY edit_ts, history_id) AS entry_stage,
+       min(edit_ts) AS entry_ts, first(history_id ORDER BY edit_ts, history_id) AS history_id
+FROM ranked WHERE new_rank BETWEEN 1 AND 7 GROUP BY opportunity_id"""
+
+STAGE_AS_OF_SNAPSHOT_SQL = f"""
+WITH {sql.clean_cte(fields=_STAGE)}
+SELECT opportunity_id, first(new_value ORDER BY edit_ts DESC, history_id DESC) AS stage,
+       max(edit_ts) AS since_ts
+FROM ranked WHERE edit_ts <= TIMESTAMP '{defaults.SNAPSHOT_TS.isoformat(sep=' ')}' GROUP BY opportunity_id"""
+
+WEEKLY_STAGE_INVENTORY_SQL = f"""
+WITH {sql.clean_cte(fields=_STAGE)},
+weeks AS ({sql.weekly_as_of(_T, defaults.WEEKS)}),
+snap AS (SELECT w.as_of, r.opportunity_id, first(r.new_value ORDER BY r.edit_ts DESC, r.history_id DESC) AS stage
+         FROM weeks w JOIN ranked r ON r.edit_ts <= CAST(w.as_of AS TIMESTAMP)
+         GROUP BY w.as_of, r.opportunity_id)
+SELECT as_of, stage, CAST(COUNT(*) AS BIGINT) AS deals FROM snap GROUP BY as_of, stage"""
+
+_CLOSES = f"""
+WITH {sql.clean_cte(fields=_STAGE)},
+closes AS (
+  SELECT opportunity_id, first(new_value ORDER BY edit_ts, history_id) AS outcome,
+         min(edit_ts) AS closed_ts, first(created_ts) AS created_ts
+  FROM ranked WHERE new_value IN ('Closed Won', 'Closed Lost', 'Closed Deferred')
+  GROUP BY opportunity_id),
+ttc AS (
+  SELECT opportunity_id, outcome, closed_ts,
+         CAST(datediff('day', CAST(created_ts AS DATE), CAST(closed_ts AS DATE)) AS INTEGER) AS days_to_close,
+         {_FQ.format(d="CAST(closed_ts AS DATE)")} AS fiscal_quarter
+  FROM closes)"""
+
+TIME_TO_CLOSE_SQL = _CLOSES + "\nSELECT * FROM ttc"
+
+WIN_LOSS_BY_FISCAL_QUARTER_SQL = _CLOSES + """
+SELECT t.fiscal_quarter, o.owner_id,
+       COUNT(*) FILTER (WHERE outcome = 'Closed Won') AS won,
+       COUNT(*) FILTER (WHERE outcome = 'Closed Lost') AS lost,
+       COUNT(*) FILTER (WHERE outcome = 'Closed Deferred') AS deferred,
+       COUNT(*) FILTER (WHERE outcome = 'Closed Won') / COUNT(*) AS win_rate
+FROM ttc t JOIN opportunities o ON o.opportunity_id = t.opportunity_id
+GROUP BY t.fiscal_quarter, o.owner_id"""
+
+REGRESSED_DEALS_SQL = f"""
+WITH {sql.clean_cte(fields=_STAGE)}
+SELECT opportunity_id, CAST(COUNT(*) AS BIGINT) AS regressions, min(edit_ts) AS first_ts,
+       max(edit_ts) AS last_ts
+FROM ranked WHERE new_rank < old_rank GROUP BY opportunity_id"""
+
+REOPENED_DEALS_SQL = f"""
+WITH {sql.clean_cte(fields=_STAGE)}
+SELECT opportunity_id, CAST(COUNT(*) AS BIGINT) AS reopens, min(edit_ts) AS first_reopen_ts,
+       first(new_value ORDER BY edit_ts, history_id) AS reopened_to
+FROM ranked WHERE old_value IN ('Closed Won', 'Closed Lost', 'Closed Deferred') GROUP BY opportunity_id"""
+
+WEIGHTED_OPEN_FORECAST_SQL = f"""
+WITH {sql.FUNNEL_VALUES_SQL.strip()},
+o AS (SELECT owner_id, {_CANON.format(c='stage_name')} AS stage FROM opportunities
+      WHERE type = 'New Business'),
+open_deals AS (SELECT o.owner_id, f.prob FROM o JOIN funnel f ON f.stage = o.stage
+               WHERE f.rnk BETWEEN 0 AND 6)
+SELECT d.owner_id, u.name AS owner_name, CAST(COUNT(*) AS BIGINT) AS open_deals,
+       SUM(d.prob) / 100.0 AS expected_wins
+FROM open_deals d LEFT JOIN sales_users u ON u.user_id = d.owner_id GROUP BY d.owner_id, u.name"""
+
+_STALL = f"TIMESTAMP '{defaults.STALL_DATE.isoformat()} 00:00:00'"
+STALLED_OPEN_DEALS_SQL = f"""
+WITH {sql.FUNNEL_VALUES_SQL.strip()},
+cand AS (
+  SELECT o.opportunity_id, o.owner_id, f.stage, o.created_ts
+  FROM opportunities o JOIN funnel f ON f.stage = {_CANON.format(c='o.stage_name')}
+  WHERE o.type = 'New Business' AND o.created_ts < {_STALL} AND f.rnk BETWEEN 0 AND 6),
+last AS (SELECT opportunity_id, max(edit_ts) AS m FROM stage_history
+         WHERE field = 'StageName' AND edit_ts < {_STALL} GROUP BY 1),
+j AS (SELECT c.opportunity_id, c.owner_id, c.stage, COALESCE(l.m, c.created_ts) AS last_change
+      FROM cand c LEFT JOIN last l ON l.opportunity_id = c.opportunity_id)
+SELECT * FROM (
+  SELECT *, CAST(datediff('day', CAST(last_change AS DATE), DATE '{defaults.STALL_DATE.isoformat()}') AS INTEGER)
+         AS idle_days FROM j) WHERE idle_days > {defaults.STALL_DAYS}"""
+
+CURRENT_STAGE_RECONCILIATION_SQL = f"""
+WITH last AS (
+  SELECT opportunity_id, first(new_value ORDER BY edit_ts DESC, history_id DESC) AS v, max(edit_ts) AS ts
+  FROM stage_history WHERE field = 'StageName' GROUP BY opportunity_id),
+j AS (SELECT o.opportunity_id, {_CANON.format(c='o.stage_name')} AS stage_name,
+             {_CANON.format(c='l.v')} AS last_logged, l.ts AS last_edit_ts
+      FROM opportunities o JOIN last l ON l.opportunity_id = o.opportunity_id)
+SELECT * FROM j WHERE last_logged IS NULL OR stage_name <> last_logged"""
+
+PROBABILITY_CALIBRATION_SQL = f"""
+WITH {sql.clean_cte(fields=_STAGE)},
+entries AS (SELECT opportunity_id, new_value AS stage, min(edit_ts) AS entered FROM ranked
+            WHERE new_rank BETWEEN 0 AND 6 GROUP BY opportunity_id, new_value),
+wins AS (SELECT opportunity_id, max(edit_ts) AS last_win FROM ranked WHERE new_value = 'Closed Won'
+         GROUP BY opportunity_id),
+agg AS (SELECT e.stage, COUNT(*) AS deals, COUNT(*) FILTER (WHERE w.last_win >= e.entered) AS won
+        FROM entries e LEFT JOIN wins w ON w.opportunity_id = e.opportunity_id GROUP BY e.stage)
+SELECT f.stage, CAST(f.prob AS INTEGER) AS configured, CAST(COALESCE(a.deals, 0) AS BIGINT) AS deals,
+       CAST(COALESCE(a.won, 0) AS BIGINT) AS won,
+       CASE WHEN COALESCE(a.deals, 0) = 0 THEN 0.0 ELSE a.won / a.deals END AS observed
+FROM funnel f LEFT JOIN agg a ON a.stage = f.stage WHERE f.rnk BETWEEN 0 AND 6"""
+
+TRANSITION_KINDS_SQL = f"""
+WITH {sql.clean_cte(fields=_STAGE)}
+SELECT r.history_id, r.opportunity_id, r.old_value, r.new_value, CAST(r.old_rank AS INTEGER) AS old_rank,
+       CAST(r.new_rank AS INTEGER) AS new_rank,
+       CASE WHEN r.new_value IN ('Closed Lost', 'Closed Deferred') THEN 'lost'
+            WHEN r.old_rank IS NULL OR r.new_rank IS NULL THEN 'other'
+            WHEN r.new_rank = r.old_rank + 1 THEN 'advance' WHEN r.new_rank > r.old_rank + 1 THEN 'skip'
+            WHEN r.new_rank < r.old_rank THEN 'regress' ELSE 'same' END AS kind,
+       CAST(p.prob AS INTEGER) AS new_probability, fl.label AS label
+FROM ranked r LEFT JOIN probs p ON p.stage = r.new_value
+LEFT JOIN funnel fl ON fl.stage = r.old_value AND fl.rnk BETWEEN 1 AND 6"""
+
+STAGE_SKIP_EXPANSION_SQL = f"""
+WITH {sql.clean_cte(f"h.edit_ts >= CAST(DATE '{_T}' - INTERVAL 12 MONTH AS TIMESTAMP) AND h.edit_ts <= CAST(DATE '{_T}' AS TIMESTAMP)")},
+sk AS (SELECT r.*, unnest(range(r.old_rank, r.new_rank)) AS m FROM ranked r
+       WHERE r.old_rank >= 1 AND r.new_rank >= r.old_rank + 2)
+SELECT opportunity_id, history_id, event, field, old_value, new_value, edit_ts, account_country,
+       CAST(NULL AS INTEGER) AS days_in_stage, false AS added FROM ranked
+UNION ALL
+SELECT sk.opportunity_id, CAST(NULL AS BIGINT), 'skipped', 'stage_skipped', f1.stage, f2.stage,
+       CAST(NULL AS TIMESTAMP), sk.account_country, 0, true
+FROM sk JOIN funnel f1 ON f1.rnk = sk.m JOIN funnel f2 ON f2.rnk = sk.m + 1"""
+
+STAGE_TRANSITION_MATRIX_SQL = f"""
+WITH {sql.clean_cte(fields=_STAGE)}
+SELECT CAST(year(edit_date + INTERVAL 3 MONTH) AS INTEGER) AS fiscal_year, old_value, new_value,
+       CAST(COUNT(*) AS BIGINT) AS transitions, CAST(COUNT(DISTINCT opportunity_id) AS BIGINT) AS deals
+FROM ranked GROUP BY ALL"""
+
+_A = defaults.SWEEP_AS_OF.isoformat()
+CONVERSION_SWEEP_SQL = f"""
+WITH {sql.clean_cte()},
+d AS (SELECT *, {_DAYS} AS days FROM ranked),
+inp AS (SELECT * FROM d WHERE edit_ts <= CAST(DATE '{_A}' AS TIMESTAMP)),
+stats AS (
+  SELECT f.stage, f.rnk, CAST(floor(a.s / a.n) AS INTEGER) AS avg,
+         CASE WHEN a.n >= 2 THEN CAST(floor(round(a.sd, 6)) AS INTEGER) END AS stdev
+  FROM funnel f LEFT JOIN (SELECT old_value, COUNT(*) AS n, SUM(days) AS s, stddev_samp(days) AS sd
+                           FROM inp GROUP BY 1) a ON a.old_value = f.stage
+  WHERE f.rnk BETWEEN 1 AND 6),
+grid AS (SELECT * FROM (VALUES {", ".join(f"({n})" for n in defaults.SWEEP_LENGTHS)}) l(length)
+         JOIN (VALUES {", ".join(f"({k})" for k in defaults.SWEEP_KS)}) k(k) ON TRUE),
+win AS (
+  SELECT s.*, g.length, g.k,
+         CAST(DATE '{_A}' - to_days(CAST(s.avg + g.k * s.stdev AS INTEGER)) AS DATE) AS mid_date,
+         CAST(DATE '{_A}' - to_days(CAST(s.avg + g.k * s.stdev AS INTEGER)) - to_days(g.length) AS DATE)
+           AS end_date
+  FROM stats s JOIN grid g ON TRUE),
+den AS (SELECT DISTINCT w.stage, w.length, w.k, i.opportunity_id FROM win w JOIN inp i
+        ON (i.old_value = w.stage OR i.new_value = w.stage) AND i.edit_date BETWEEN w.end_date AND w.mid_date),
+num AS (SELECT DISTINCT w.stage, w.length, w.k, i.opportunity_id FROM win w JOIN inp i
+        ON i.old_value = w.stage AND i.new_rank > i.old_rank
+        AND i.edit_ts >= CAST(w.end_date AS TIMESTAMP)),
+c AS (SELECT d.stage, d.length, d.k, COUNT(*) AS den, COUNT(n.opportunity_id) AS num FROM den d
+      LEFT JOIN num n ON n.stage = d.stage AND n.length = d.length AND n.k = d.k
+                     AND n.opportunity_id = d.opportunity_id
+      GROUP BY ALL)
+SELECT w.stage, CAST(w.length AS INTEGER) AS length, CAST(w.k AS INTEGER) AS k,
+       CASE WHEN COALESCE(c.den, 0) = 0 THEN 0.0 ELSE c.num / c.den END AS conv_rate,
+       CAST(COALESCE(c.num, 0) AS BIGINT) AS nominator, CAST(COALESCE(c.den, 0) AS BIGINT) AS denominator,
+       w.avg, w.stdev, w.mid_date, w.end_date
+FROM win w LEFT JOIN c ON c.stage = w.stage AND c.length = w.length AND c.k = w.k"""

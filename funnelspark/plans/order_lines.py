@@ -17,6 +17,7 @@ from funnelspark.funnel import DEFAULT_FUNNEL, Funnel
 from funnelspark.functions.numeric import safe_ratio
 from funnelspark.operators.rates import (collect_touches, evaluate_windows, membership_counts,
                                          stage_touches)
+from funnelspark.plans import clean_sql as sql
 from funnelspark.plans import defaults
 from funnelspark.plans.conversion import _grid, filled_counts, report_windows, scan_bounds
 from funnelspark.sources.tables import read_table
@@ -73,3 +74,46 @@ def order_lines_funnel_report(spark: SparkSession, data_dir: str,
     return counts.select(F.col("stage").alias("FromStage"), F.col("numerator").alias("Numerator"),
                          F.col("denominator").alias("Denominator"),
                          safe_ratio(F.col("numerator"), F.col("denominator")).alias("ConversionRate"))
+
+
+# ---- SQL statement of the default job (an independent reference for tests) ------------------
+_STEP = ("CASE l_partkey % 10 WHEN 6 THEN 2 WHEN 7 THEN 3 WHEN 8 THEN -1 WHEN 9 THEN 0 ELSE 1 END")
+_ORDER = "PARTITION BY l_orderkey ORDER BY l_linenumber, l_shipdate, l_partkey, l_suppkey, l_extendedprice"
+_A = defaults.ORDER_LINES_AS_OF.isoformat()
+ORDER_LINES_FUNNEL_REPORT_SQL = f"""
+WITH {sql.FUNNEL_VALUES_SQL.strip()},
+lines AS (
+  SELECT l.l_orderkey, l.l_partkey, l.l_suppkey, o.o_orderdate, o.o_orderpriority,
+         row_number() OVER (w) AS seq,
+         sum({_STEP}) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS rs,
+         sum(l_quantity) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS qty
+  FROM lineitem l JOIN orders o ON o.o_orderkey = l.l_orderkey
+  WINDOW w AS ({_ORDER})),
+staged AS (
+  SELECT lines.*, CASE WHEN l_partkey % 20 = 9 THEN 'Closed Lost'
+                       WHEN l_partkey % 20 = 19 THEN 'Closed Deferred' ELSE f.stage END AS new_value
+  FROM lines JOIN funnel f ON f.rnk = greatest(least(rs, 7), 0)),
+log AS (
+  SELECT CAST(l_orderkey AS VARCHAR) AS opportunity_id, o_orderpriority,
+         COALESCE(lag(new_value) OVER (PARTITION BY l_orderkey ORDER BY seq), 'Prospect') AS old_value,
+         new_value,
+         o_orderdate + to_days(CAST(3 * qty AS INTEGER)) + to_hours(CAST(l_suppkey % 24 AS INTEGER)) AS edit_ts
+  FROM staged),
+r AS (
+  SELECT log.*, CAST(edit_ts AS DATE) AS edit_date, fo.rnk AS old_rank, fn.rnk AS new_rank
+  FROM log LEFT JOIN funnel fo ON fo.stage = log.old_value LEFT JOIN funnel fn ON fn.stage = log.new_value
+  WHERE old_value <> new_value AND o_orderpriority <> '5-LOW'
+    AND edit_ts >= CAST(DATE '{_A}' - INTERVAL 12 MONTH AS TIMESTAMP)
+    AND edit_ts <= CAST(DATE '{_A}' AS TIMESTAMP)),
+stages AS (SELECT * FROM funnel WHERE rnk BETWEEN 1 AND 6),
+den AS (SELECT DISTINCT s.stage, r.opportunity_id FROM stages s JOIN r
+        ON (r.old_value = s.stage OR r.new_value = s.stage)
+        WHERE r.edit_date BETWEEN CAST(DATE '{_A}' - INTERVAL 12 MONTH AS DATE)
+                              AND CAST(DATE '{_A}' - INTERVAL 3 MONTH AS DATE)),
+num AS (SELECT DISTINCT old_value AS stage, opportunity_id FROM r WHERE new_rank > old_rank),
+c AS (SELECT d.stage, COUNT(*) AS den, COUNT(n.opportunity_id) AS num FROM den d
+      LEFT JOIN num n ON n.stage = d.stage AND n.opportunity_id = d.opportunity_id GROUP BY d.stage)
+SELECT s.stage AS FromStage, CAST(COALESCE(c.num, 0) AS BIGINT) AS Numerator,
+       CAST(COALESCE(c.den, 0) AS BIGINT) AS Denominator,
+       CASE WHEN COALESCE(c.den, 0) = 0 THEN 0.0 ELSE c.num / c.den END AS ConversionRate
+FROM stages s LEFT JOIN c ON c.stage = s.stage"""

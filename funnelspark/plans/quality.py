@@ -140,3 +140,53 @@ def monthly_active_deals_approx(spark: SparkSession, data_dir: str, rsd: float =
     return (history.groupBy(F.year("edit_ts").alias("year"), F.month("edit_ts").alias("month"))
             .agg(F.approx_count_distinct("opportunity_id", rsd).cast("bigint").alias("approx_deals"),
                  F.count_distinct("history_id").alias("rows")))
+
+
+# ---- SQL statements of the default jobs (independent references for tests) ----------------
+HISTORY_DEDUP_SQL = "SELECT DISTINCT * FROM stage_history"
+
+_FLAGS = """
+WITH rows AS (
+  SELECT history_id, COUNT(*) AS copies, any_value(opportunity_id) AS opportunity_id,
+         any_value(edit_ts) AS edit_ts, any_value(field) AS field, any_value(old_value) AS old_value,
+         any_value(new_value) AS new_value, any_value(synced_ts) AS synced_ts
+  FROM stage_history GROUP BY history_id),
+allowed(v) AS (VALUES ('Prospect'), ('Qualified'), ('Buying Process id.'), ('Short List'),
+  ('Chosen Vendor'), ('Negotiation/Review'), ('PO In Progress'), ('Closed Won'), ('Closed Lost'),
+  ('Closed Deferred'), ('Qualification'), ('Prospecting')),
+flags AS (
+  SELECT r.*,
+    o.opportunity_id IS NULL AS missing_deal,
+    o.opportunity_id IS NOT NULL AND u.user_id IS NULL AS missing_owner,
+    r.field = 'StageName' AND (
+      (r.old_value IS NOT NULL AND r.old_value NOT IN (SELECT v FROM allowed)) OR
+      (r.new_value IS NOT NULL AND r.new_value NOT IN (SELECT v FROM allowed))) AS bad_stage,
+    r.field = 'StageName' AND r.new_value IS NULL AS null_stage,
+    r.field = 'StageName' AND (r.old_value IN ('Qualification', 'Prospecting')
+                               OR r.new_value IN ('Qualification', 'Prospecting')) AS alias_value,
+    r.synced_ts > r.edit_ts + INTERVAL 30 DAY AS late_row
+  FROM rows r LEFT JOIN opportunities o ON o.opportunity_id = r.opportunity_id
+  LEFT JOIN sales_users u ON u.user_id = o.owner_id)"""
+
+HISTORY_QUARANTINE_SQL = _FLAGS + """
+SELECT history_id, CAST(copies AS BIGINT) AS copies, missing_deal, bad_stage, null_stage,
+       NOT (missing_deal OR bad_stage OR null_stage) AS valid
+FROM flags"""
+
+HISTORY_QUALITY_SUMMARY_SQL = _FLAGS + """,
+t AS (SELECT COUNT(*) AS n, SUM(copies) - COUNT(*) AS duplicate_rows,
+        COUNT(*) FILTER (WHERE missing_deal) AS missing_deal, COUNT(*) FILTER (WHERE bad_stage) AS bad_stage,
+        COUNT(*) FILTER (WHERE null_stage) AS null_stage, COUNT(*) FILTER (WHERE missing_owner) AS missing_owner,
+        COUNT(*) FILTER (WHERE alias_value) AS alias_value, COUNT(*) FILTER (WHERE late_row) AS late_rows
+      FROM flags)
+SELECT c AS "check", CAST(v AS BIGINT) AS rows, v / n AS share FROM t,
+  (VALUES ('duplicate_rows', duplicate_rows), ('missing_deal', missing_deal), ('bad_stage', bad_stage),
+          ('null_stage', null_stage), ('missing_owner', missing_owner), ('alias_value', alias_value),
+          ('late_rows', late_rows)) AS x(c, v)"""
+
+EDIT_HOTSPOTS_SQL = """
+WITH per AS (SELECT opportunity_id, COUNT(DISTINCT history_id) AS edits FROM stage_history GROUP BY 1),
+tot AS (SELECT SUM(edits) AS total FROM per)
+SELECT CAST(rank AS INTEGER) AS rank, opportunity_id, CAST(edits AS BIGINT) AS edits, edits / total AS share
+FROM (SELECT per.*, row_number() OVER (ORDER BY edits DESC, opportunity_id) AS rank FROM per), tot
+WHERE rank <= 20"""

@@ -22,6 +22,7 @@ from funnelspark.operators.joins import exclude_deals
 from funnelspark.operators.rates import (collect_touches, evaluate_windows, membership_counts,
                                          stage_touches)
 from funnelspark.operators.sequence import with_previous
+from funnelspark.plans import clean_sql as sql
 from funnelspark.plans import defaults
 from funnelspark.plans.conversion import _grid, filled_counts
 from funnelspark.sources.partner import exclusion_ids
@@ -164,3 +165,50 @@ def monthly_stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return (rows.groupBy(F.year("edit_ts").alias("year"), F.month("edit_ts").alias("month"),
                          F.col("new_value").alias("stage"))
             .agg(F.count(F.lit(1)).alias("count")))
+
+
+# ---- SQL statements of the default jobs (independent references for tests) ----------------
+REPORT_EXPORT_CLEAN_SQL = f"""
+WITH {sql.export_rows_cte(True)}
+SELECT *, struct_pack(old := old_value, new := new_value) AS pair FROM export_clean"""
+
+PARTNER_EXCLUSION_IDS_SQL = f"""
+WITH {sql.PARTNER_IDS_CTE.lstrip(",").split(",\nseg AS")[0]}
+SELECT opportunity_id FROM partner_ids"""
+
+MONTHLY_STAGE_COUNTS_SQL = f"""
+WITH {sql.export_rows_cte(False)}
+SELECT CAST(year(edit_ts) AS INTEGER) AS year, CAST(month(edit_ts) AS INTEGER) AS month,
+       new_value AS stage, CAST(COUNT(*) AS BIGINT) AS count
+FROM export_rows WHERE new_value IS NOT NULL GROUP BY ALL"""
+
+_R = defaults.RANGE_RUN_DATE
+_START = (_R - dt.timedelta(days=30 * defaults.RANGE_OFFSETS[0])).isoformat()
+_END = (_R - dt.timedelta(days=30 * defaults.RANGE_OFFSETS[1])).isoformat()
+CONVERSION_RANGE_TABLE_SQL = f"""
+WITH {sql.FUNNEL_VALUES_SQL.strip()},{sql.export_rows_cte(True)},
+r AS (SELECT e.*, fo.rnk AS old_rank, fn.rnk AS new_rank FROM export_clean e
+      LEFT JOIN funnel fo ON fo.stage = e.old_value LEFT JOIN funnel fn ON fn.stage = e.new_value
+      WHERE e.edit_date BETWEEN DATE '{_START}' AND DATE '{_END}'),
+stages AS (SELECT * FROM funnel WHERE rnk BETWEEN 1 AND 6),
+den AS (SELECT DISTINCT s.stage, r.opportunity_id FROM stages s JOIN r
+        ON (r.old_value = s.stage OR r.new_value = s.stage)),
+num AS (SELECT DISTINCT old_value AS stage, opportunity_id FROM r WHERE new_rank > old_rank),
+c AS (SELECT d.stage, COUNT(*) AS den, COUNT(n.opportunity_id) AS num FROM den d
+      LEFT JOIN num n ON n.stage = d.stage AND n.opportunity_id = d.opportunity_id GROUP BY d.stage)
+SELECT s.stage AS Stage, CASE WHEN COALESCE(c.den, 0) = 0 THEN 0.0 ELSE c.num / c.den END AS conv_rate,
+       CAST(COALESCE(c.num, 0) AS BIGINT) AS nominator, CAST(COALESCE(c.den, 0) AS BIGINT) AS denominator,
+       DATE '{_START}' AS start_date, DATE '{_END}' AS end_date
+FROM stages s LEFT JOIN c ON c.stage = s.stage"""
+
+FISCAL_NON_NULL_COUNTS_SQL = f"""
+WITH {sql.export_rows_cte(False)},
+stage_rows AS (
+  SELECT *, CAST(year(edit_date + INTERVAL 3 MONTH) AS INTEGER) AS fy,
+         {"CAST(year(edit_date + INTERVAL 3 MONTH) AS VARCHAR) || 'Q' || CAST(quarter(edit_date + INTERVAL 3 MONTH) AS VARCHAR)"} AS period
+  FROM export_clean
+  WHERE field IN ('StageName', 'created', 'Created by lead convert', 'opportunityCreatedFromLead'))
+SELECT period, old_value, CAST(COUNT(*) AS BIGINT) AS rows, COUNT(new_value) AS new_value,
+       COUNT(stage_name) AS stage_name, COUNT(owner_name) AS owner_name,
+       COUNT(account_country) AS account_country, COUNT(created_date) AS created_date
+FROM stage_rows WHERE fy IN {tuple(defaults.FISCAL_YEARS)} GROUP BY period, old_value"""

@@ -24,6 +24,7 @@ from funnelspark.funnel import DEFAULT_FUNNEL, Funnel
 from funnelspark.operators.clean import apply_clean_rules, filter_history
 from funnelspark.operators.sequence import first_per_key
 from funnelspark.plans import defaults
+from funnelspark.plans.clean_sql import report_sql
 from funnelspark.operators.rates import stage_touches
 from funnelspark.plans.conversion import (_grid, conversion_counts, deal_groups, filled_counts,
                                           report_rows, report_windows, scan_bounds)
@@ -194,3 +195,26 @@ def conversion_report_stream(spark: SparkSession, landing_dir: str, data_dir: st
     writer = history_stream(spark, landing_dir).writeStream.foreachBatch(process)
     return _start(writer, checkpoint, available_now, trigger_seconds)
 
+
+
+# ---- SQL statements of the final results (independent references for tests) --------------
+HISTORY_DEDUP_STREAM_SQL = "SELECT DISTINCT * FROM stage_history"
+
+MONTHLY_STAGE_COUNTS_STREAM_SQL = """
+SELECT CAST(year(edit_ts) AS INTEGER) AS year, CAST(month(edit_ts) AS INTEGER) AS month, new_value,
+       CAST(COUNT(DISTINCT history_id) AS BIGINT) AS count
+FROM stage_history WHERE field = 'StageName' AND new_value IS NOT NULL GROUP BY ALL"""
+
+WEEKLY_STAGE_ENTRIES_STREAM_SQL = """
+SELECT CAST(date_trunc('week', edit_ts) AS DATE) AS week_start,
+       CASE new_value WHEN 'Qualification' THEN 'Qualified' WHEN 'Prospecting' THEN 'Prospect'
+            ELSE new_value END AS stage,
+       CAST(COUNT(DISTINCT opportunity_id) AS BIGINT) AS entries
+FROM stage_history WHERE field = 'StageName' AND new_value IS NOT NULL GROUP BY ALL"""
+
+DEAL_LATEST_STAGE_STREAM_SQL = """
+SELECT opportunity_id, first(new_value ORDER BY edit_ts DESC, history_id DESC) AS stage,
+       max(edit_ts) AS edit_ts, max_by(history_id, (edit_ts, history_id)) AS history_id
+FROM stage_history WHERE field = 'StageName' GROUP BY opportunity_id"""
+
+CONVERSION_REPORT_STREAM_SQL = report_sql(defaults.AS_OF.isoformat(), defaults.REPORT_DATE.isoformat())
