@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from funnelspark.funnel import DEFAULT_FUNNEL, Funnel
 from funnelspark.functions.dates import as_date, date_lit, midnight
-from funnelspark.operators.joins import broadcast_if_small, owned_deals
+from funnelspark.operators.joins import owned_deals
 
 
 def normalize_columns(df: DataFrame, names: list[str] | None = None) -> DataFrame:
@@ -69,10 +69,11 @@ def scrub_values(df: DataFrame, names: DataFrame, old: str = "old_value",
                  new: str = "new_value", scrub_new: bool = False) -> DataFrame:
     """Null the old value when the old or the new value is a listed name.
 
-    The name in the new value stays unless ``scrub_new``. Two broadcast
-    equi-joins against the (small, size-checked) name list; no shuffle.
+    The name in the new value stays unless ``scrub_new``. Two equi-joins
+    against the name list, which Spark broadcasts by its size (the list is a
+    few user names), so the skewed stage values are never shuffled.
     """
-    names = broadcast_if_small(names.select(F.col("name").alias("_scrub_name")).distinct())
+    names = names.select(F.col("name").alias("_scrub_name")).distinct()
     flagged = (df
                .join(names.withColumn("_old_hit", F.lit(True)),
                      F.col(old) == F.col("_scrub_name"), "left").drop("_scrub_name")

@@ -1,26 +1,19 @@
-"""Join helpers: size-checked broadcasts and the deal/owner enrichment."""
+"""Join helpers: the deal/owner enrichment and deal-set filters.
+
+Broadcast policy. Tables whose size the parameters fix (report windows,
+stage grids, the funnel) are broadcast with an explicit hint. Dimensions that
+grow with the data (deals, partner ids) and the user table are joined without
+hints: Spark broadcasts a side only when its size is known to be small
+(``spark.sql.autoBroadcastJoinThreshold`` against the scan statistics at plan
+time, and again against the measured shuffle size under adaptive execution)
+and otherwise joins by shuffle, splitting skewed partitions.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest row count a dimension may have and still be broadcast by hand.
-# Beyond it the planner (and adaptive execution, which measures the real size
-# at run time) chooses the join strategy.
-BROADCAST_MAX_ROWS = 200_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Hint a broadcast only after checking the side really is small.
-
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap for big
-    inputs; a side over the bound is returned unhinted and joins by shuffle.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
 
 def owned_deals(deals: DataFrame, users: DataFrame, deal_type: str | None = "New Business",
                 extra: tuple[str, ...] = ()) -> DataFrame:
@@ -31,7 +24,7 @@ def owned_deals(deals: DataFrame, users: DataFrame, deal_type: str | None = "New
     """
     if deal_type is not None:
         deals = deals.filter(F.col("type") == F.lit(deal_type))
-    owners = broadcast_if_small(users.select(F.col("user_id"), F.col("name").alias("owner_name")))
+    owners = users.select(F.col("user_id"), F.col("name").alias("owner_name"))
     cols = ["opportunity_id", "owner_id", "stage_name", "created_ts", *extra]
     return (deals.select(*dict.fromkeys(cols))
             .join(owners, F.col("owner_id") == F.col("user_id"), "inner")

@@ -19,13 +19,16 @@ Plan shape (one scan for any number of windows):
 2. touches are reduced to distinct ``(deal, stage, d, due)`` with OR-ed flags.
    This bounds every group by the calendar (at most two entries per day), so a
    deal that floods the log is no longer a hot key;
-3. the reduced rows are joined to the deal attributes and collected per
-   ``(deal, stage)`` into a short array;
-4. every window is tested against that array with higher-order functions and
-   only memberships are emitted; a partial aggregation then reduces them to one
-   row per ``(group, window, stage)`` before the final, tiny shuffle.
-
-The shuffle volume of steps 2-3 does not grow with the number of windows.
+3. the reduced rows are joined to the deal attributes;
+4. a range join against the broadcast window table (its size is set by the
+   parameters, never by the data) pairs each touch with the windows whose
+   extract holds its date, and an aggregation per ``(deal, stage, window)``
+   keeps the cohort memberships with their flags; its keys start with the
+   deal, so it reuses the deal join's partitioning;
+5. a partial aggregation reduces memberships to one row per
+   ``(group, window, stage)`` before the final, tiny shuffle.
+
+The large shuffle (step 2) does not grow with the number of windows.
 """
 
 from __future__ import annotations
@@ -37,9 +40,6 @@ from funnelspark.funnel import DEFAULT_FUNNEL, Funnel
 from funnelspark.functions.numeric import safe_ratio
 from funnelspark.operators.clean import is_midnight
 
-TOUCH_FIELDS = ("d", "due", "touch", "adv", "direct", "reach")
-
-
 def stage_touches(rows: DataFrame, funnel: Funnel = DEFAULT_FUNNEL, end_of_day: bool = False,
                   keep_markers: bool = False) -> DataFrame:
     """Explode cleaned edits into stage touches, reduced to distinct dates.
@@ -84,52 +84,59 @@ def stage_touches(rows: DataFrame, funnel: Funnel = DEFAULT_FUNNEL, end_of_day:
             .agg(*[F.bool_or(c).alias(c) for c in ("touch", "adv", "direct", "reach")]))
 
 
-def collect_touches(touches: DataFrame, group_cols: tuple[str, ...] = ()) -> DataFrame:
-    """One row per ``(group, deal, stage)`` with its touches as an array.
-
-    The array is bounded by the calendar (distinct dates in the scanned range),
-    never by the number of edits.
-    """
-    return (touches.filter(F.col("rank").isNotNull())
-            .groupBy(*group_cols, "opportunity_id", "rank")
-            .agg(F.collect_list(F.struct(*TOUCH_FIELDS)).alias("t")))
+def window_table(spark, windows: Column) -> DataFrame:
+    """One row per window of a window array: ``wid``, ``w`` (the struct) and its fields."""
+    return (spark.range(1).select(F.posexplode(windows).alias("wid", "w"))
+            .select(F.col("wid").cast("int"), "w", "w.*"))
 
 
-def evaluate_windows(per_stage: DataFrame, windows: Column) -> DataFrame:
-    """Test each window against each ``(deal, stage)`` touch array.
+def window_memberships(touched: DataFrame, windows: DataFrame,
+                       group_cols: tuple[str, ...] = ()) -> DataFrame:
+    """Cohort memberships per ``(group, deal, stage, window)`` with their flags.
 
-    ``windows`` is an array of structs with at least ``as_of``, ``start`` and
-    ``cohort_end`` (it may be a literal, or depend on the row's stage). Emits
-    one row per cohort membership with ``converted``, ``won_direct`` and
-    ``won_reached`` flags and the window struct as ``w``.
+    ``touched`` holds reduced touches (see :func:`stage_touches`) with the group
+    columns; ``windows`` has ``wid`` (an integer id), ``w``, ``as_of``,
+    ``start``, ``cohort_end`` and optionally ``rank`` (windows that apply to one
+    stage only). Memberships are keyed by the integer id; the window struct is
+    attached again only to the (small) counts. The window
+    table is bounded by its parameters (a few hundred rows at most) and is
+    broadcast; each touch meets only the windows whose extract holds its date.
+    The aggregation keys start with the deal, so after the deal join it needs
+    no further shuffle.
     """
-    def test(w):
-        t = F.col("t")
-
-        def in_extract(x):
-            return (x["d"] >= w["start"]) & (x["due"] <= w["as_of"])
-
-        return F.struct(
-            w.alias("w"),
-            F.exists(t, lambda x: x["touch"] & (x["d"] >= w["start"]) & (x["d"] <= w["cohort_end"]))
-             .alias("member"),
-            F.exists(t, lambda x: x["adv"] & in_extract(x)).alias("converted"),
-            F.exists(t, lambda x: x["direct"] & in_extract(x)).alias("won_direct"),
-            F.exists(t, lambda x: x["reach"] & in_extract(x)).alias("won_reached"))
-
-    keep = [c for c in per_stage.columns if c not in ("t", "windows")]
-    members = F.filter(F.transform(windows, test), lambda e: e["member"])
-    return (per_stage.select(*keep, F.explode(members).alias("m"))
-            .select(*keep, "m.w", "m.converted", "m.won_direct", "m.won_reached"))
-
-
-def membership_counts(members: DataFrame, group_cols: tuple[str, ...] = ()) -> DataFrame:
-    """Cohort size and converted counts per ``(group, window, stage)``."""
-    return (members.groupBy(*group_cols, "w", "rank")
-            .agg(F.count(F.lit(1)).alias("denominator"),
-                 F.count_if(F.col("converted")).alias("numerator"),
-                 F.count_if(F.col("won_direct")).alias("won_direct"),
-                 F.count_if(F.col("won_reached")).alias("won_reached")))
+    cond = (F.col("d") >= F.col("start")) & (F.col("d") <= F.col("as_of"))
+    keys = ["rank"] if "rank" in windows.columns else []
+    parts = int(touched.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Partition the reduced touches by deal with the configured parallelism: the
+    # range join multiplies rows by the windows per touch, so the shuffle is
+    # sized for that output (adaptive coalescing only sees the smaller input), and
+    # the aggregation below, keyed by deal first, reuses this partitioning.
+    touched = touched.filter(F.col("rank").isNotNull()).repartition(parts, "opportunity_id")
+    joined = touched.join(
+        F.broadcast(windows.withColumnsRenamed({k: f"_w_{k}" for k in keys})),
+        cond if not keys else cond & (F.col("rank") == F.col("_w_rank")))
+    in_extract = F.col("due") <= F.col("as_of")
+    flags = joined.select(
+        *group_cols, "opportunity_id", "rank", "wid",
+        (F.col("touch") & (F.col("d") <= F.col("cohort_end"))).alias("member"),
+        (F.col("adv") & in_extract).alias("converted"),
+        (F.col("direct") & in_extract).alias("won_direct"),
+        (F.col("reach") & in_extract).alias("won_reached"))
+    per = (flags.groupBy("opportunity_id", "rank", "wid", *group_cols)
+           .agg(*[F.bool_or(c).alias(c) for c in ("member", "converted", "won_direct", "won_reached")]))
+    return per.filter("member").drop("member")
+
+
+def membership_counts(members: DataFrame, windows: DataFrame,
+                      group_cols: tuple[str, ...] = ()) -> DataFrame:
+    """Cohort size and converted counts per ``(group, window, stage)``, with the window struct."""
+    counts = (members.groupBy(*group_cols, "wid", "rank")
+              .agg(F.count(F.lit(1)).alias("denominator"),
+                   F.count_if(F.col("converted")).alias("numerator"),
+                   F.count_if(F.col("won_direct")).alias("won_direct"),
+                   F.count_if(F.col("won_reached")).alias("won_reached")))
+    keys = ["wid", "rank"] if "rank" in windows.columns else ["wid"]
+    return counts.join(F.broadcast(windows.select(*keys, "w")), keys).drop("wid")
 
 
 def stage_grid(base: DataFrame, funnel: Funnel = DEFAULT_FUNNEL) -> DataFrame:
@@ -138,11 +145,6 @@ def stage_grid(base: DataFrame, funnel: Funnel = DEFAULT_FUNNEL) -> DataFrame:
                .select(*[c for c in base.columns], "_s.rank", "_s.stage", "_s.label")
 
 
-def window_grid(spark, windows: Column) -> DataFrame:
-    """One row per window of a window array that does not depend on data."""
-    return spark.range(1).select(F.explode(windows).alias("w"))
-
-
 def fill_counts(grid: DataFrame, counts: DataFrame, keys: list[str]) -> DataFrame:
     """Left-join counts onto the full grid; missing cohorts become 0 of 0."""
     out = grid.join(counts, keys, "left")

@@ -18,8 +18,8 @@ from funnelspark.functions.dates import as_date
 from funnelspark.functions.numeric import safe_ratio
 from funnelspark.operators.clean import apply_clean_rules, extract_bounds, filter_history
 from funnelspark.operators.joins import owned_deals
-from funnelspark.operators.rates import (collect_touches, evaluate_windows, membership_counts,
-                                         stage_grid, stage_touches)
+from funnelspark.operators.rates import (membership_counts, stage_grid, stage_touches,
+                                         window_memberships, window_table)
 from funnelspark.plans import clean_sql as sql
 from funnelspark.plans import defaults
 from funnelspark.sources.partner import partner_exclusion_ids
@@ -86,16 +86,16 @@ def deal_groups(tables: Tables, group: str | None, deal_type: str | None = "New
     return owned.select("opportunity_id", *GROUPS[group])
 
 
-def conversion_counts(touches: DataFrame, deals: DataFrame, windows: Column,
+def conversion_counts(touches: DataFrame, deals: DataFrame, windows: DataFrame,
                       group_cols: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
     """Counts per ``(group, window, stage)`` and the membership rows behind them.
 
     ``touches`` come from :func:`stage_touches`; ``deals`` has the deal id and
-    the group columns. Returns ``(counts, members)``.
+    the group columns; ``windows`` is a window table. Returns ``(counts, members)``.
     """
     touched = touches.join(deals, "opportunity_id", "inner")
-    members = evaluate_windows(collect_touches(touched, group_cols), windows)
-    return membership_counts(members, group_cols), members
+    members = window_memberships(touched, windows, group_cols)
+    return membership_counts(members, windows, group_cols), members
 
 
 def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
@@ -138,7 +138,7 @@ def rate_table(spark: SparkSession, data_dir: str, as_of_dates, *, group: str |
     group_cols = GROUPS[group]
     touches = stage_touches(rows, funnel, end_of_day=end_of_day, keep_markers=bool(group_cols))
     deals = deal_groups(tables, group, partner_ids=partner_ids)
-    counts, members = conversion_counts(touches, deals, windows, group_cols)
+    counts, members = conversion_counts(touches, deals, window_table(spark, windows), group_cols)
     if group_cols:
         if group == "segment":
             groups = spark.createDataFrame([("direct",), ("partner",)], "segment string")

@@ -20,8 +20,7 @@ from funnelspark.functions.dates import as_date, fiscal_quarter_label, fiscal_ye
 from funnelspark.functions.numeric import safe_ratio
 from funnelspark.operators.chain import absorbing_chain
 from funnelspark.operators.clean import clean_history, clean_history_columns
-from funnelspark.operators.rates import (collect_touches, evaluate_windows, membership_counts,
-                                         stage_touches)
+from funnelspark.operators.rates import membership_counts, stage_touches, window_memberships
 from funnelspark.operators.sequence import first_per_key, ordered_values, with_previous
 from funnelspark.plans import clean_sql as sql
 from funnelspark.plans import defaults
@@ -364,10 +363,10 @@ def conversion_sweep(spark: SparkSession, data_dir: str, as_of=defaults.SWEEP_AS
 
     Each reported stage's grace is ``avg + k * stdev`` of its days in stage
     (whole days, over edits through ``as_of`` 00:00): ``mid_date = as_of - grace``
-    closes the cohort and ``end_date = mid_date - length`` opens it. The six
-    per-stage window lists are joined to the per-(deal, stage) touch arrays on
-    the stage, and the rate kernel evaluates all (length, k) windows in one
-    pass over one scan.
+    closes the cohort and ``end_date = mid_date - length`` opens it. The
+    per-stage window table (stages x lengths x multipliers rows) joins the
+    reduced touches on the stage, so the rate kernel evaluates all windows in
+    one pass over one scan.
     """
     cut = dt.datetime.combine(as_date(as_of), dt.time())
     rows = days_in_stage_rows(all_clean_rows(spark, data_dir, funnel)).filter(F.col("edit_ts") <= F.lit(cut))
@@ -384,8 +383,9 @@ def conversion_sweep(spark: SparkSession, data_dir: str, as_of=defaults.SWEEP_AS
                         g["length"].alias("length"), g["k"].alias("k"))
 
     windows = stats.select("rank", F.transform(grid, window).alias("windows"))
-    per_stage = collect_touches(stage_touches(rows, funnel)).join(F.broadcast(windows), "rank")
-    counts = membership_counts(evaluate_windows(per_stage, F.col("windows")))
+    table = windows.select("rank", F.posexplode("windows").alias("wid", "w")).select(
+        "rank", F.col("wid").cast("int"), "w", "w.*")
+    counts = membership_counts(window_memberships(stage_touches(rows, funnel), table), table)
     cells = windows.join(stats, "rank").select("rank", "stage", "avg", "stdev",
                                                F.explode("windows").alias("w"))
     out = cells.join(counts, ["w", "rank"], "left")

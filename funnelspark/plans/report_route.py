@@ -19,8 +19,8 @@ from funnelspark.functions.dates import as_date, fiscal_quarter_label, fiscal_ye
 from funnelspark.functions.numeric import safe_ratio
 from funnelspark.operators.clean import apply_clean_rules, date_parts, transition_pair
 from funnelspark.operators.joins import exclude_deals
-from funnelspark.operators.rates import (collect_touches, evaluate_windows, membership_counts,
-                                         stage_touches)
+from funnelspark.operators.rates import (membership_counts, stage_touches, window_memberships,
+                                         window_table)
 from funnelspark.operators.sequence import with_previous
 from funnelspark.plans import clean_sql as sql
 from funnelspark.plans import defaults
@@ -75,8 +75,9 @@ def conversion_range_table(spark: SparkSession, data_dir: str, run_date=defaults
         F.col("edit_date").between(F.lit(start), F.lit(end)))
     windows = F.array(F.struct(F.lit(end).alias("as_of"), F.lit(start).alias("start"),
                                F.lit(end).alias("cohort_end")))
-    members = evaluate_windows(collect_touches(stage_touches(rows, funnel, end_of_day=True)), windows)
-    counts = filled_counts(_grid(spark, windows, funnel), membership_counts(members), ["w", "rank"])
+    table = window_table(spark, windows)
+    members = window_memberships(stage_touches(rows, funnel, end_of_day=True), table)
+    counts = filled_counts(_grid(spark, windows, funnel), membership_counts(members, table), ["w", "rank"])
     return counts.select(F.col("stage").alias("Stage"),
                          safe_ratio(F.col("numerator"), F.col("denominator")).alias("conv_rate"),
                          F.col("numerator").alias("nominator"), F.col("denominator"),

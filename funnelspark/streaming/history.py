@@ -25,7 +25,7 @@ from funnelspark.operators.clean import apply_clean_rules, filter_history
 from funnelspark.operators.sequence import first_per_key
 from funnelspark.plans import defaults
 from funnelspark.plans.clean_sql import report_sql
-from funnelspark.operators.rates import stage_touches
+from funnelspark.operators.rates import stage_touches, window_table
 from funnelspark.plans.conversion import (_grid, conversion_counts, deal_groups, filled_counts,
                                           report_rows, report_windows, scan_bounds)
 from funnelspark.sources.tables import STAGE_HISTORY, Tables
@@ -186,8 +186,8 @@ def conversion_report_stream(spark: SparkSession, landing_dir: str, data_dir: st
                                                    "left_semi")
         publish_batch(touches, state_dir, batch_id)
         seen = spark.read.parquet(state_dir).filter(F.col("batch_id") <= batch_id).drop("batch_id")
-        counts, _ = conversion_counts(seen.distinct(), seen.select("opportunity_id").distinct(),
-                                      windows)
+        counts, _ = conversion_counts(seen, seen.select("opportunity_id").distinct(),
+                                      window_table(spark, windows))
         report = report_rows(filled_counts(_grid(spark, windows, funnel), counts, ["w", "rank"]),
                              report_date)
         publish_batch(report, out_dir, batch_id)
