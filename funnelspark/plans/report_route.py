@@ -25,6 +25,7 @@ from funnelspark.operators.sequence import with_previous
 from funnelspark.plans import clean_sql as sql
 from funnelspark.plans import defaults
 from funnelspark.plans.conversion import _grid, filled_counts
+from funnelspark.sources.csv import sink_csv
 from funnelspark.sources.partner import exclusion_ids
 from funnelspark.sources.report_export import report_data_rows, typed_report_rows
 from funnelspark.sources.tables import Tables
@@ -57,8 +58,7 @@ def report_export_clean(spark: SparkSession, data_dir: str, funnel: Funnel = DEF
 
 def write_clean_export(df: DataFrame, path: str) -> None:
     """Write the clean transitions as CSV with a header, the pair flattened."""
-    flat = df.withColumns({"pair_old": F.col("pair.old"), "pair_new": F.col("pair.new")}).drop("pair")
-    flat.write.mode("overwrite").option("header", True).csv(path)
+    sink_csv(df, path)
 
 
 def conversion_range_table(spark: SparkSession, data_dir: str, run_date=defaults.RANGE_RUN_DATE,
@@ -131,7 +131,8 @@ def setback_report(spark: SparkSession, data_dir: str, years=defaults.FISCAL_YEA
 
 def write_setback_report(df: DataFrame, path: str) -> None:
     """Write both groupings as CSV with a header, one folder per grain."""
-    df.write.mode("overwrite").partitionBy("grain").option("header", True).csv(path)
+    sink_csv(df.filter(F.col("grain") == "year"), f"{path.rstrip('/')}/year")
+    sink_csv(df.filter(F.col("grain") == "quarter"), f"{path.rstrip('/')}/quarter")
 
 
 def fiscal_stage_totals(spark: SparkSession, data_dir: str, years=defaults.FISCAL_YEARS) -> DataFrame:

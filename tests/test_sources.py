@@ -182,3 +182,24 @@ def test_clean_export_csv_round_trip(spark, data_root, tmp_path):
     back = spark.read.option("header", True).csv(out)
     assert back.count() == df.count()
     assert "pair_old" in back.columns and "pair" not in back.columns
+
+
+def test_partner_csv_with_footer(spark, tmp_path):
+    from funnelspark.sources.csv import scan_csv
+    from funnelspark.sources.partner import exclusion_ids
+    from funnelspark.sources.tables import PARTNER_REPORT
+    # a made-up partner export: quoted commas, a deal listed twice, an empty cell, a blank row
+    # and footer rows that fill only the first cell, with CRLF line ends
+    text = ("opportunity_id,opportunity_name,partner,partner_role,account_name,billing_country,created_date\r\n"
+            'P-1,"Acme, Inc - Suite",Reseller One,Referral,"Acme, Inc",USA,1/2/2016\r\n'
+            "P-1,Acme Suite,Reseller Two,Distributor,Acme,USA,1/2/2016\r\n"
+            "P-2,Beta,Reseller One,,Beta,UK,3/4/2015\r\n"
+            ",,,,,,\r\n"
+            "Deals Sold With Partners,,,,,,\r\n"
+            "Made-up footer notice,,,,,,\r\n")
+    path = tmp_path / "partners.csv"
+    path.write_bytes(text.encode("utf-8"))
+    rows = scan_csv(spark, str(path), PARTNER_REPORT)
+    assert rows.count() == 6
+    assert rows.filter("opportunity_id = 'P-1'").first().account_name == "Acme, Inc"
+    assert sorted(r.opportunity_id for r in exclusion_ids(rows).collect()) == ["P-1"]
