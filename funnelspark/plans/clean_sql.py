@@ -23,9 +23,11 @@ probs(stage, prob) AS (VALUES
   ('Closed Won', 100), ('Closed Lost', 0), ('Closed Deferred', 0))"""
 
 
-def clean_cte(time_filter: str = "TRUE", fields: str | None = None) -> str:
+def clean_cte(time_filter: str = "TRUE", fields: str | None = None,
+              deal_type: str | None = "New Business") -> str:
     """CTEs ``sdr``, ``hist``, ``cleaned`` (one row per history id) and the funnel."""
     fields = fields or "('StageName', 'created', 'Created by lead convert', 'opportunityCreatedFromLead')"
+    type_filter = f" AND o.type = '{deal_type}'" if deal_type else ""
     return f"""
 {FUNNEL_VALUES_SQL.strip()},
 sdr AS (SELECT DISTINCT name FROM sales_users WHERE role = 'SDR'),
@@ -34,9 +36,9 @@ hist AS (
   FROM stage_history h
   WHERE h.field IN {fields} AND ({time_filter})),
 joined AS (
-  SELECT h.*, o.stage_name, o.created_ts, o.owner_id, o.account_country, u.name AS owner_name
+  SELECT h.*, o.stage_name, o.created_ts, o.owner_id, o.account_country, o.type, u.name AS owner_name
   FROM hist h
-  JOIN opportunities o ON o.opportunity_id = h.opportunity_id AND o.type = 'New Business'
+  JOIN opportunities o ON o.opportunity_id = h.opportunity_id{type_filter}
   JOIN sales_users u ON u.user_id = o.owner_id),
 scrubbed AS (
   SELECT j.* REPLACE (
@@ -74,7 +76,8 @@ def month_end_as_of(first_month: str, months: int) -> str:
 
 
 def rate_sql(asof_sql: str, final_select: str, end_of_day: bool = False,
-             group_cols: tuple[str, ...] = (), extra_ctes: str = "") -> str:
+             group_cols: tuple[str, ...] = (), extra_ctes: str = "",
+             deal_type: str | None = "New Business") -> str:
     """Cohort counts for every as-of date (and group), then ``final_select`` over ``result``.
 
     ``result`` has ``as_of, start, cohort_end, <group_cols>, stage, label, rnk, den, num,
@@ -89,7 +92,7 @@ def rate_sql(asof_sql: str, final_select: str, end_of_day: bool = False,
     grid_g = "".join(f" AND c.{c} IS NOT DISTINCT FROM g.{c}" for c in group_cols)
     grp_sel = "".join(f", g.{c}" for c in group_cols)
     return f"""
-WITH {clean_cte()}{extra_ctes},
+WITH {clean_cte(deal_type=deal_type)}{extra_ctes},
 as_of_dates AS ({asof_sql}),
 win AS (SELECT as_of, CAST(as_of - INTERVAL 12 MONTH AS DATE) AS start,
                CAST(as_of - INTERVAL 3 MONTH AS DATE) AS cohort_end FROM as_of_dates),

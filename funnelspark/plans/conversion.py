@@ -33,6 +33,7 @@ GROUPS = {
     "owner": ("owner_id", "owner_name"),
     "country": ("account_country",),
     "segment": ("segment",),
+    "type": ("type",),
 }
 
 
@@ -78,7 +79,8 @@ def cleaned_stage_rows(tables: Tables, funnel: Funnel, start_ts, end_ts, end_exc
 def deal_groups(tables: Tables, group: str | None, deal_type: str | None = "New Business",
                 partner_ids: DataFrame | None = None) -> DataFrame:
     """Deals of the extract (type and owner checked) with their group columns."""
-    owned = owned_deals(tables.opportunities, tables.sales_users, deal_type, extra=("account_country",))
+    owned = owned_deals(tables.opportunities, tables.sales_users, deal_type,
+                        extra=("account_country", "type"))
     if group == "segment":
         ids = partner_ids.select("opportunity_id").distinct().withColumn("segment", F.lit("partner"))
         owned = owned.join(ids, "opportunity_id", "left") \
@@ -137,7 +139,8 @@ def rate_table(spark: SparkSession, data_dir: str, as_of_dates, *, group: str |
     rows = cleaned_stage_rows(tables, funnel, start_ts, end_ts, excl)
     group_cols = GROUPS[group]
     touches = stage_touches(rows, funnel, end_of_day=end_of_day, keep_markers=bool(group_cols))
-    deals = deal_groups(tables, group, partner_ids=partner_ids)
+    deals = deal_groups(tables, group, deal_type=None if group == "type" else "New Business",
+                        partner_ids=partner_ids)
     counts, members = conversion_counts(touches, deals, window_table(spark, windows), group_cols)
     if group_cols:
         if group == "segment":
@@ -245,6 +248,16 @@ def conversion_by_country(spark: SparkSession, data_dir: str, as_of=defaults.AS_
     return _split_rows(rate_table(spark, data_dir, [as_of], group="country"), GROUPS["country"])
 
 
+def conversion_by_deal_type(spark: SparkSession, data_dir: str, as_of=defaults.AS_OF) -> DataFrame:
+    """The six-stage report per deal type as stored (New Business, Renewal, Upsell, ...).
+
+    The same cohorts and conversions as the report, over deals of every type;
+    type values are compared exactly and a missing type is a group of its own.
+    The New Business rows equal the report.
+    """
+    return _split_rows(rate_table(spark, data_dir, [as_of], group="type"), GROUPS["type"])
+
+
 def partner_conversion_split(spark: SparkSession, data_dir: str, as_of=defaults.AS_OF) -> DataFrame:
     """The six-stage report for partner deals and for direct deals (twelve rows)."""
     ids = partner_exclusion_ids(spark, data_dir)
@@ -353,6 +366,8 @@ CONVERSION_BY_OWNER_SQL = sql.rate_sql(sql.single_as_of(_T), _SPLIT.format(cols=
                                        group_cols=("owner_id", "owner_name"))
 CONVERSION_BY_COUNTRY_SQL = sql.rate_sql(sql.single_as_of(_T), _SPLIT.format(cols="account_country"),
                                          group_cols=("account_country",))
+CONVERSION_BY_DEAL_TYPE_SQL = sql.rate_sql(sql.single_as_of(_T), _SPLIT.format(cols="type"),
+                                           group_cols=("type",), deal_type=None)
 PARTNER_CONVERSION_SPLIT_SQL = sql.rate_sql(sql.single_as_of(_T), _SPLIT.format(cols="segment"),
                                             group_cols=("segment",), extra_ctes=sql.PARTNER_IDS_CTE)
 TOP_CONVERTING_OWNERS_SQL = sql.rate_sql(sql.single_as_of(_T), """

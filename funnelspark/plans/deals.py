@@ -24,6 +24,7 @@ from funnelspark.operators.rates import membership_counts, stage_touches, window
 from funnelspark.operators.sequence import first_per_key, ordered_values, with_previous
 from funnelspark.plans import clean_sql as sql
 from funnelspark.plans import defaults
+from funnelspark.session import checkpoint_dir
 from funnelspark.sources.tables import Tables
 
 
@@ -159,9 +160,12 @@ def weekly_stage_inventory(spark: SparkSession, data_dir: str, as_of=defaults.AS
     dates = [t - dt.timedelta(days=7 * i) for i in range(weeks)][::-1]   # oldest first
     rows = stage_changes(spark, data_dir).filter(
         F.col("edit_ts") <= F.lit(dt.datetime.combine(t, dt.time())))
-    # interval i holds edits in (date_{i-1} 00:00, date_i 00:00]; interval 0 all earlier edits
-    bounds = F.array(*[F.lit(dt.datetime.combine(d, dt.time())) for d in dates])
-    idx = F.size(F.filter(bounds, lambda b: b < F.col("edit_ts")))
+    # interval i holds edits in (date_{i-1} 00:00, date_i 00:00]; interval 0 all earlier
+    # edits. The dates are 7 days apart, so i = ceil(seconds after date_0 / one week),
+    # clamped to [0, weeks): plain arithmetic inside generated code.
+    first = F.lit(dt.datetime.combine(dates[0], dt.time()))
+    seconds = F.unix_timestamp(F.col("edit_ts").cast("timestamp")) - F.unix_timestamp(first.cast("timestamp"))
+    idx = F.least(F.greatest(F.ceil(seconds / F.lit(7 * 86400)), F.lit(0)), F.lit(weeks - 1)).cast("int")
     last = (rows.groupBy("opportunity_id", idx.alias("i"))
             .agg(F.max(F.struct("edit_ts", "history_id", "new_value")).alias("_l")))
     w = Window.partitionBy("opportunity_id").orderBy("i")
@@ -369,8 +373,9 @@ def conversion_sweep(spark: SparkSession, data_dir: str, as_of=defaults.SWEEP_AS
     one pass over one scan.
     """
     cut = dt.datetime.combine(as_date(as_of), dt.time())
-    rows = days_in_stage_rows(all_clean_rows(spark, data_dir, funnel)).filter(F.col("edit_ts") <= F.lit(cut))
-    stats = duration_stats(rows, funnel).select("rank", "stage", F.col("avg_days").alias("avg"),
+    clean = all_clean_rows(spark, data_dir, funnel)
+    days = days_in_stage_rows(clean).filter(F.col("edit_ts") <= F.lit(cut))
+    stats = duration_stats(days, funnel).select("rank", "stage", F.col("avg_days").alias("avg"),
                                                F.col("stdev_days").alias("stdev"))
     a = F.lit(as_date(as_of))
     grid = F.array(*[F.struct(F.lit(n).alias("length"), F.lit(k).alias("k"))
@@ -382,13 +387,17 @@ def conversion_sweep(spark: SparkSession, data_dir: str, as_of=defaults.SWEEP_AS
         return F.struct(a.alias("as_of"), end.alias("start"), mid.alias("cohort_end"),
                         g["length"].alias("length"), g["k"].alias("k"))
 
-    windows = stats.select("rank", F.transform(grid, window).alias("windows"))
-    table = windows.select("rank", F.posexplode("windows").alias("wid", "w")).select(
-        "rank", F.col("wid").cast("int"), "w", "w.*")
-    counts = membership_counts(window_memberships(stage_touches(rows, funnel), table), table)
-    cells = windows.join(stats, "rank").select("rank", "stage", "avg", "stdev",
-                                               F.explode("windows").alias("w"))
-    out = cells.join(counts, ["w", "rank"], "left")
+    # One row per (stage, length, k): tiny, but it depends on a pass over the whole
+    # history, and both the kernel and the output grid use it, so it is
+    # materialised once in the checkpoint folder.
+    checkpoint_dir(spark)
+    table = (stats.select("rank", "stage", "avg", "stdev", F.posexplode(F.transform(grid, window)).alias("wid", "w"))
+             .select("rank", "stage", "avg", "stdev", F.col("wid").cast("int"), "w", "w.*")
+             .checkpoint(eager=True))
+    touches = stage_touches(clean.filter(F.col("edit_ts") <= F.lit(cut)), funnel)
+    counts = membership_counts(window_memberships(touches, table.drop("stage", "avg", "stdev")),
+                               table.select("rank", "wid", "w"))
+    out = table.select("rank", "stage", "avg", "stdev", "w").join(counts, ["w", "rank"], "left")
     num = F.coalesce(F.col("numerator"), F.lit(0)).cast("bigint")
     den = F.coalesce(F.col("denominator"), F.lit(0)).cast("bigint")
     return out.select("stage", F.col("w.length").cast("int").alias("length"),

@@ -52,6 +52,12 @@ def test_splits_sum_to_the_report(spark, sf01):
         assert {r[0]: (r[1], r[2]) for r in sums} == report
 
 
+def test_new_business_rows_of_the_type_split_equal_the_report(spark, sf01):
+    report = {r.FromStage: (r.Numerator, r.Denominator) for r in conversion.conversion_report(spark, sf01).collect()}
+    split = conversion.conversion_by_deal_type(spark, sf01).filter(F.col("type") == "New Business").collect()
+    assert {r.stage: (r.Numerator, r.Denominator) for r in split} == report
+
+
 def test_won_counts_bounded(spark, sf01):
     report = {r.FromStage: r.Numerator for r in conversion.conversion_report(spark, sf01).collect()}
     direct = {r.FromStage: r for r in conversion.closed_won_rate(spark, sf01).collect()}
