@@ -90,6 +90,14 @@ class Funnel:
         """Map old spellings onto current stage names; everything else unchanged."""
         return F.coalesce(F.try_element_at(self._map(self.aliases), col), col)
 
+    def transition_kind(self, old: Column, new: Column) -> Column:
+        """'lost', 'other' (a value outside the funnel), 'advance', 'skip', 'regress' or 'same'."""
+        o, n = self.rank(old), self.rank(new)
+        return (F.when(new.isin(list(self.lost_stages)), F.lit("lost"))
+                .when(o.isNull() | n.isNull(), F.lit("other"))
+                .when(n == o + 1, F.lit("advance")).when(n > o + 1, F.lit("skip"))
+                .when(n < o, F.lit("regress")).otherwise(F.lit("same")))
+
     def stage_name_of_rank(self, rank_col: Column) -> Column:
         return F.element_at(F.array(*[F.lit(s) for s in self.stages]), rank_col + F.lit(1))
 

@@ -60,6 +60,17 @@ def filter_history(history: DataFrame, fields, start_ts=None, end_ts=None,
     return history.filter(cond)
 
 
+def drop_fields(df: DataFrame, fields, col: str = "field") -> DataFrame:
+    """Remove rows of the listed field kinds; rows with a null field stay."""
+    return df.filter(F.col(col).isNull() | ~F.col(col).isin(list(fields)))
+
+
+def enrich_history(history: DataFrame, deals: DataFrame, users: DataFrame,
+                   deal_type: str | None = "New Business", deal_columns: tuple[str, ...] = ()) -> DataFrame:
+    """Join edits to their deal (of one type) and the deal's owner; rows lacking either drop."""
+    return history.join(owned_deals(deals, users, deal_type, extra=deal_columns), "opportunity_id", "inner")
+
+
 def person_names(users: DataFrame, role: str = "SDR") -> DataFrame:
     """Distinct names of users with one role, the values scrubbed from history."""
     return users.filter(F.col("role") == F.lit(role)).select("name").distinct()
@@ -158,8 +169,7 @@ def clean_history(history: DataFrame, deals: DataFrame, users: DataFrame,
     rows = rows.select("history_id", "opportunity_id", "edit_ts", "field", "old_value", "new_value")
     if dedup:
         rows = rows.dropDuplicates(["history_id"])
-    owned = owned_deals(deals, users, deal_type, extra=deal_columns)
-    df = rows.join(owned, "opportunity_id", "inner")
+    df = enrich_history(rows, deals, users, deal_type, deal_columns)
     df = apply_clean_rules(df, users, funnel, scrub_new=scrub_new)
     df = transition_pair(date_parts(df))
     if as_of is not None:

@@ -32,3 +32,21 @@ def order_report(df: DataFrame, stage_col: str = "FromStage", by: tuple[str, ...
     """
     out = df.withColumn("position", funnel.rank(F.col(stage_col)).cast("int"))
     return out.orderBy(*by, "position")
+
+
+def stage_attributes(df: DataFrame, col: str, funnel: Funnel = DEFAULT_FUNNEL, prefix: str = "") -> DataFrame:
+    """Add the stage's funnel rank, win probability and report label (null off the funnel)."""
+    c = F.col(col)
+    return df.withColumns({f"{prefix}rank": funnel.rank(c).cast("int"),
+                           f"{prefix}probability": funnel.probability(c).cast("int"),
+                           f"{prefix}label": funnel.label(c)})
+
+
+def non_null_counts(df: DataFrame, keys: list[str], columns: list[str] | None = None) -> DataFrame:
+    """Per key group: ``rows`` and the non-null count of every other (or listed) column."""
+    columns = columns or [c for c in df.columns if c not in keys]
+    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows"), *[F.count(c).alias(c) for c in columns])
+
+
+def filter_fiscal_years(df: DataFrame, years, col: str = "fiscal_year") -> DataFrame:
+    return df.filter(F.col(col).isin(list(years)))

@@ -22,6 +22,7 @@ from funnelspark.operators.chain import absorbing_chain
 from funnelspark.operators.clean import clean_history, clean_history_columns
 from funnelspark.operators.rates import membership_counts, stage_touches, window_memberships
 from funnelspark.operators.sequence import first_per_key, ordered_values, with_previous
+from funnelspark.operators.transitions import expand_skipped_stages
 from funnelspark.plans import clean_sql as sql
 from funnelspark.plans import defaults
 from funnelspark.session import checkpoint_dir
@@ -241,13 +242,8 @@ def reopened_deals(spark: SparkSession, data_dir: str, funnel: Funnel = DEFAULT_
 def transition_kinds(spark: SparkSession, data_dir: str, funnel: Funnel = DEFAULT_FUNNEL) -> DataFrame:
     """Every cleaned stage change classified as advance, skip, regress, same, lost or other."""
     rows = with_ranks(stage_changes(spark, data_dir, funnel), funnel)
-    o, n = F.col("old_rank"), F.col("new_rank")
-    kind = (F.when(F.col("new_value").isin(list(funnel.lost_stages)), F.lit("lost"))
-            .when(o.isNull() | n.isNull(), F.lit("other"))
-            .when(n == o + 1, F.lit("advance")).when(n > o + 1, F.lit("skip"))
-            .when(n < o, F.lit("regress")).otherwise(F.lit("same")))
     return rows.select("history_id", "opportunity_id", "old_value", "new_value", "old_rank",
-                       "new_rank", kind.alias("kind"),
+                       "new_rank", funnel.transition_kind(F.col("old_value"), F.col("new_value")).alias("kind"),
                        funnel.probability(F.col("new_value")).cast("int").alias("new_probability"),
                        funnel.label(F.col("old_value")).alias("label"))
 
@@ -265,26 +261,17 @@ def stage_skip_expansion(spark: SparkSession, data_dir: str, as_of=defaults.AS_O
     """Cleaned rows plus one added row per adjacent step of every forward skip.
 
     A move from rank ``i >= 1`` to rank ``j >= i + 2`` adds the steps
-    ``m -> m + 1`` for ``m = i .. j - 1`` (event ``skipped``, no time, zero days).
-    The expansion is a generator on each row: no shuffle.
+    ``m -> m + 1`` for ``m = i .. j - 1`` (event ``skipped``, no time, zero days),
+    each carrying its deal's account country. The expansion is a generator on
+    each row: no shuffle.
     """
     t = Tables(spark, data_dir)
-    rows = with_ranks(clean_history(t.stage_history, t.opportunities, t.sales_users, funnel,
-                                    as_of=as_of, deal_columns=("account_country",)), funnel)
-    original = rows.select("opportunity_id", "history_id", "event", "field", "old_value", "new_value",
-                           "edit_ts", "account_country",
-                           F.lit(None).cast("int").alias("days_in_stage"), F.lit(False).alias("added"))
-    skips = rows.filter((F.col("old_rank") >= 1) & (F.col("new_rank") >= F.col("old_rank") + 2))
-    m = F.col("m")
-    added = (skips.select("opportunity_id", "account_country",
-                          F.explode(F.sequence(F.col("old_rank"), F.col("new_rank") - 1)).alias("m"))
-             .select("opportunity_id", F.lit(None).cast("bigint").alias("history_id"),
-                     F.lit("skipped").alias("event"), F.lit("stage_skipped").alias("field"),
-                     funnel.stage_name_of_rank(m).alias("old_value"),
-                     funnel.stage_name_of_rank(m + 1).alias("new_value"),
-                     F.lit(None).cast("timestamp_ntz").alias("edit_ts"), "account_country",
-                     F.lit(0).alias("days_in_stage"), F.lit(True).alias("added")))
-    return original.unionByName(added)
+    rows = clean_history(t.stage_history, t.opportunities, t.sales_users, funnel, as_of=as_of,
+                         deal_columns=("account_country",))
+    cols = ["opportunity_id", "history_id", "event", "field", "old_value", "new_value", "edit_ts",
+            "account_country"]
+    out = expand_skipped_stages(rows.select(*cols), funnel, carry=("account_country",))
+    return out.select(*cols, "days_in_stage", "added")
 
 
 # ---- open deals --------------------------------------------------------------------------

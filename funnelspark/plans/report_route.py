@@ -17,10 +17,11 @@ from pyspark.sql.window import Window
 from funnelspark.funnel import DEFAULT_FUNNEL, Funnel
 from funnelspark.functions.dates import as_date, fiscal_quarter_label, fiscal_year
 from funnelspark.functions.numeric import safe_ratio
-from funnelspark.operators.clean import apply_clean_rules, date_parts, transition_pair
+from funnelspark.operators.clean import apply_clean_rules, date_parts, drop_fields, transition_pair
 from funnelspark.operators.joins import exclude_deals
 from funnelspark.operators.rates import (membership_counts, stage_touches, window_memberships,
                                          window_table)
+from funnelspark.operators.relational import filter_fiscal_years, non_null_counts
 from funnelspark.operators.sequence import with_previous
 from funnelspark.plans import clean_sql as sql
 from funnelspark.plans import defaults
@@ -94,7 +95,7 @@ def export_stage_rows(spark: SparkSession, data_dir: str, funnel: Funnel = DEFAU
     """
     t = Tables(spark, data_dir)
     rows = clean_export_rows(t.history_report, t.sales_users, None, funnel)
-    rows = rows.filter(F.col("field").isNull() | (F.col("field") != F.lit(drop_field)))
+    rows = drop_fields(rows, [drop_field])
     rows = rows.filter(F.col("field").isin(list(funnel.history_fields)))
     rows = with_previous(rows, ("edit_date",), ts="edit_ts", tiebreak="row_seq")
     rows = rows.withColumn("days_in_stage", F.coalesce(
@@ -103,10 +104,16 @@ def export_stage_rows(spark: SparkSession, data_dir: str, funnel: Funnel = DEFAU
                              "fiscal_quarter": fiscal_quarter_label(F.col("edit_date"))})
 
 
-def setback_rows(rows: DataFrame, funnel: Funnel = DEFAULT_FUNNEL,
-                 regressions=(("Buying Process id.", "Qualified"),)) -> DataFrame:
-    """Moves into a lost stage, or listed moves back (by default Buying Process id. to Qualified)."""
-    cond = F.col("new_value").isin(list(funnel.lost_stages))
+def filter_setbacks(rows: DataFrame, funnel: Funnel = DEFAULT_FUNNEL,
+                    regressions=(("Buying Process id.", "Qualified"),), funnel_only: bool = False) -> DataFrame:
+    """Moves into a lost stage, or listed moves back (by default Buying Process id. to Qualified).
+
+    With ``funnel_only`` a loss counts only when it leaves a funnel stage.
+    """
+    lost = F.col("new_value").isin(list(funnel.lost_stages))
+    if funnel_only:
+        lost = lost & funnel.rank(F.col("old_value")).isNotNull()
+    cond = lost
     for old, new in regressions:
         cond = cond | ((F.col("old_value") == old) & (F.col("new_value") == new))
     return rows.filter(cond)
@@ -115,8 +122,7 @@ def setback_rows(rows: DataFrame, funnel: Funnel = DEFAULT_FUNNEL,
 def setback_report(spark: SparkSession, data_dir: str, years=defaults.FISCAL_YEARS,
                    funnel: Funnel = DEFAULT_FUNNEL) -> DataFrame:
     """Setbacks per fiscal year and per fiscal quarter in one pass (grouping sets)."""
-    rows = setback_rows(export_stage_rows(spark, data_dir, funnel), funnel).filter(
-        F.col("fiscal_year").isin(list(years)))
+    rows = filter_fiscal_years(filter_setbacks(export_stage_rows(spark, data_dir, funnel), funnel), years)
     rows = rows.withColumn("fy_text", F.col("fiscal_year").cast("string"))
     agg = (rows.groupingSets([["fy_text", "old_value", "new_value"],
                               ["fiscal_quarter", "old_value", "new_value"]],
@@ -137,17 +143,16 @@ def write_setback_report(df: DataFrame, path: str) -> None:
 
 def fiscal_stage_totals(spark: SparkSession, data_dir: str, years=defaults.FISCAL_YEARS) -> DataFrame:
     """Per fiscal quarter and stage left: stage changes and the days spent before them."""
-    rows = export_stage_rows(spark, data_dir).filter(F.col("fiscal_year").isin(list(years)))
+    rows = filter_fiscal_years(export_stage_rows(spark, data_dir), years)
     return (rows.groupBy(F.col("fiscal_quarter").alias("period"), "old_value")
             .agg(F.count(F.lit(1)).alias("count"), F.sum("days_in_stage").cast("bigint").alias("days")))
 
 
 def fiscal_non_null_counts(spark: SparkSession, data_dir: str, years=defaults.FISCAL_YEARS) -> DataFrame:
     """Per fiscal quarter and stage left: rows and non-null values of each column."""
-    rows = export_stage_rows(spark, data_dir).filter(F.col("fiscal_year").isin(list(years)))
+    rows = filter_fiscal_years(export_stage_rows(spark, data_dir), years)
     cols = ["new_value", "stage_name", "owner_name", "account_country", "created_date"]
-    return (rows.groupBy(F.col("fiscal_quarter").alias("period"), "old_value")
-            .agg(F.count(F.lit(1)).alias("rows"), *[F.count(c).alias(c) for c in cols]))
+    return non_null_counts(rows.withColumnRenamed("fiscal_quarter", "period"), ["period", "old_value"], cols)
 
 
 def setback_share(spark: SparkSession, data_dir: str, years=defaults.FISCAL_YEARS) -> DataFrame:

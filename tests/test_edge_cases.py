@@ -13,7 +13,7 @@ from funnelspark.operators.clean import (canonicalize_stages, fill_missing_stage
                                          scrub_values)
 from funnelspark.plans import conversion
 from funnelspark.plans.deals import stage_skip_expansion
-from funnelspark.plans.report_route import setback_rows
+from funnelspark.plans.report_route import filter_setbacks
 
 AS_OF = dt.date(2016, 9, 1)
 
@@ -89,7 +89,7 @@ def test_skip_expansion_adds_one_row_per_step(spark, edge_dir):
 
 def test_setback_filter(spark):
     df = spark.createDataFrame([(o, n) for _, _, _, o, n in EDGE_HISTORY], "old_value string, new_value string")
-    kept = {(r.old_value, r.new_value) for r in setback_rows(df).collect()}
+    kept = {(r.old_value, r.new_value) for r in filter_setbacks(df).collect()}
     assert kept == {("Buying Process id.", "Qualified"), ("Short List", "Closed Lost")}
 
 
