@@ -49,9 +49,16 @@ def filter_history(history: DataFrame, fields, start_ts=None, end_ts=None,
     """Keep listed field kinds within ``[start_ts, end_ts]`` (or ``< end_ts``).
 
     Bounds are compared on the raw timestamp column so Parquet can skip row
-    groups by their statistics.
+    groups by their statistics. When the log is stored partitioned by
+    ``edit_month`` (``yyyy-MM``, see :func:`funnelspark.sources.tables.write_history`)
+    the same bounds also prune whole partitions.
     """
     cond = F.col("field").isin(list(fields))
+    if "edit_month" in history.columns:
+        if start_ts is not None:
+            cond = cond & (F.col("edit_month") >= F.lit(start_ts.strftime("%Y-%m")))
+        if end_ts is not None:
+            cond = cond & (F.col("edit_month") <= F.lit(end_ts.strftime("%Y-%m")))
     if start_ts is not None:
         cond = cond & (F.col("edit_ts") >= F.lit(start_ts))
     if end_ts is not None:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from funnelspark.funnel import DEFAULT_FUNNEL, Funnel
-from funnelspark.sources.tables import STAGE_HISTORY, Tables
+from funnelspark.sources.tables import STAGE_HISTORY, Tables, write_history
 
 HISTORY_COLUMNS = STAGE_HISTORY.fieldNames()
 
@@ -27,8 +27,9 @@ def history_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return dedup_history(Tables(spark, data_dir).stage_history)
 
 
-def write_table(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").parquet(path)
+def write_history_dedup(spark: SparkSession, data_dir: str, path: str) -> None:
+    """Write the de-duplicated log, partitioned by edit month."""
+    write_history(history_dedup(spark, data_dir), path)
 
 
 def allowed_stage_values(funnel: Funnel = DEFAULT_FUNNEL) -> list[str]:

@@ -98,3 +98,17 @@ class Tables:
         if name in SCHEMAS:
             return read_table(self.spark, self.data_dir, name)
         raise AttributeError(name)
+
+
+def write_history(history: DataFrame, path: str, mode: str = "overwrite") -> None:
+    """Store a history log partitioned by edit month (``edit_month=yyyy-MM``).
+
+    Readers get the partition column back through partition discovery, and
+    every time filter of the jobs then skips the months outside its range.
+    Rows are clustered by month before writing so each task writes few files.
+    """
+    from pyspark.sql import functions as F
+
+    month = F.date_format(F.col("edit_ts"), "yyyy-MM")
+    (history.withColumn("edit_month", month).repartition("edit_month")
+     .write.mode(mode).partitionBy("edit_month").parquet(path))

@@ -203,3 +203,23 @@ def test_partner_csv_with_footer(spark, tmp_path):
     assert rows.count() == 6
     assert rows.filter("opportunity_id = 'P-1'").first().account_name == "Acme, Inc"
     assert sorted(r.opportunity_id for r in exclusion_ids(rows).collect()) == ["P-1"]
+
+
+def test_month_partitioned_history_prunes_and_matches(spark, data_root, tmp_path):
+    import contextlib
+    import io
+
+    from funnelspark.plans.conversion import conversion_report
+    from funnelspark.plans.quality import write_history_dedup
+    src = os.path.join(data_root, "sf0.001")
+    folder = tmp_path / "crm"
+    write_history_dedup(spark, src, str(folder / "stage_history.parquet"))
+    for name in ("opportunities", "sales_users"):
+        spark.read.parquet(os.path.join(src, f"{name}.parquet")).write.parquet(str(folder / f"{name}.parquet"))
+    a = conversion_report(spark, src)
+    b = conversion_report(spark, str(folder))
+    assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        b.explain("formatted")
+    assert "PartitionFilters: [isnotnull(edit_month" in buf.getvalue()
