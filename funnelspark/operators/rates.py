@@ -90,6 +90,20 @@ def window_table(spark, windows: Column) -> DataFrame:
             .select(F.col("wid").cast("int"), "w", "w.*"))
 
 
+def by_deal(touches: DataFrame) -> DataFrame:
+    """Reduced touches hash-partitioned by deal with the configured parallelism.
+
+    The range join after it multiplies rows by the windows per touch, so the
+    partition count is fixed from ``spark.sql.shuffle.partitions`` rather than
+    left to adaptive coalescing (which only sees the smaller input). A shuffle
+    join to the deals then reuses this partitioning, and so does the
+    aggregation keyed by deal in :func:`window_memberships`. Reduced touches are
+    bounded per deal by the calendar, so the busiest deal stays a bounded partition.
+    """
+    parts = int(touches.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return touches.repartition(parts, "opportunity_id")
+
+
 def window_memberships(touched: DataFrame, windows: DataFrame,
                        group_cols: tuple[str, ...] = ()) -> DataFrame:
     """Cohort memberships per ``(group, deal, stage, window)`` with their flags.
@@ -101,17 +115,12 @@ def window_memberships(touched: DataFrame, windows: DataFrame,
     attached again only to the (small) counts. The window
     table is bounded by its parameters (a few hundred rows at most) and is
     broadcast; each touch meets only the windows whose extract holds its date.
-    The aggregation keys start with the deal, so after the deal join it needs
-    no further shuffle.
+    The aggregation keys start with the deal, so on touches partitioned by
+    :func:`by_deal` it needs no further shuffle.
     """
     cond = (F.col("d") >= F.col("start")) & (F.col("d") <= F.col("as_of"))
     keys = ["rank"] if "rank" in windows.columns else []
-    parts = int(touched.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # Partition the reduced touches by deal with the configured parallelism: the
-    # range join multiplies rows by the windows per touch, so the shuffle is
-    # sized for that output (adaptive coalescing only sees the smaller input), and
-    # the aggregation below, keyed by deal first, reuses this partitioning.
-    touched = touched.filter(F.col("rank").isNotNull()).repartition(parts, "opportunity_id")
+    touched = touched.filter(F.col("rank").isNotNull())
     joined = touched.join(
         F.broadcast(windows.withColumnsRenamed({k: f"_w_{k}" for k in keys})),
         cond if not keys else cond & (F.col("rank") == F.col("_w_rank")))

@@ -18,7 +18,7 @@ from funnelspark.functions.dates import as_date
 from funnelspark.functions.numeric import safe_ratio
 from funnelspark.operators.clean import apply_clean_rules, extract_bounds, filter_history
 from funnelspark.operators.joins import owned_deals
-from funnelspark.operators.rates import (membership_counts, stage_grid, stage_touches,
+from funnelspark.operators.rates import (by_deal, membership_counts, stage_grid, stage_touches,
                                          window_memberships, window_table)
 from funnelspark.plans import clean_sql as sql
 from funnelspark.plans import defaults
@@ -95,7 +95,7 @@ def conversion_counts(touches: DataFrame, deals: DataFrame, windows: DataFrame,
     ``touches`` come from :func:`stage_touches`; ``deals`` has the deal id and
     the group columns; ``windows`` is a window table. Returns ``(counts, members)``.
     """
-    touched = touches.join(deals, "opportunity_id", "inner")
+    touched = by_deal(touches).join(deals, "opportunity_id", "inner")
     members = window_memberships(touched, windows, group_cols)
     return membership_counts(members, windows, group_cols), members
 
@@ -294,28 +294,21 @@ def approx_weekly_cohort_sizes(spark: SparkSession, data_dir: str, as_of=default
                                funnel: Funnel = DEFAULT_FUNNEL) -> DataFrame:
     """Estimated numerators and denominators of the weekly backfill from day sketches.
 
-    One pass builds a HyperLogLog sketch of deals per (stage, day) for cohort
-    touches and per (stage, day, due day) for forward moves; there is no
-    per-deal state, and the shuffle carries one sketch per (stage, day) per
-    task. Each window unions the sketches of its days:
+    The edits are reduced to distinct stage touches (as in the exact kernel);
+    then a HyperLogLog sketch of deals per (stage, day) for cohort touches and
+    per (stage, day, due day) for forward moves replaces the per-deal window
+    tests: the shuffle after it carries one sketch per (stage, day) per task,
+    whatever the number of deals. Each window unions the sketches of its days:
     ``denominator ~ |X|`` and ``numerator ~ |X| + |Y| - |X u Y|`` where ``X`` is the
     cohort and ``Y`` the deals that moved forward inside the window.
     """
     tables = Tables(spark, data_dir)
     dates = weekly_as_of_dates(as_of, weeks)
     start_ts, end_ts, excl = scan_bounds(dates)
-    rows = cleaned_stage_rows(tables, funnel, start_ts, end_ts, excl).join(
-        deal_groups(tables, None), "opportunity_id", "left_semi")
-    old_rank, new_rank = funnel.rank(F.col("old_value")), funnel.rank(F.col("new_value"))
-    d = F.to_date("edit_ts")
-    due = F.when(F.col("edit_ts") == F.to_timestamp_ntz(F.date_format(d, "yyyy-MM-dd")), d) \
-           .otherwise(F.date_add(d, 1))
-    touch = rows.select("opportunity_id", d.alias("d"), F.explode(F.array(
-        F.struct(old_rank.alias("rank"), F.coalesce(new_rank > old_rank, F.lit(False)).alias("adv")),
-        F.struct(new_rank.alias("rank"), F.lit(False).alias("adv")))).alias("t"), due.alias("due")) \
-        .select("opportunity_id", "d", "due", "t.rank", "t.adv") \
-        .filter(F.col("rank").isin(list(funnel.reported_ranks)))
-    cohort_days = touch.groupBy("rank", "d").agg(
+    rows = cleaned_stage_rows(tables, funnel, start_ts, end_ts, excl)
+    # reduce to distinct touches first: the deal filter then never meets raw rows
+    touch = stage_touches(rows, funnel).join(deal_groups(tables, None), "opportunity_id", "left_semi")
+    cohort_days = touch.filter("touch").groupBy("rank", "d").agg(
         F.hll_sketch_agg("opportunity_id", lg_config_k).alias("s"))
     adv_days = touch.filter("adv").groupBy("rank", "d", "due").agg(
         F.hll_sketch_agg("opportunity_id", lg_config_k).alias("s"))

@@ -20,7 +20,7 @@ from funnelspark.functions.dates import as_date, fiscal_quarter_label, fiscal_ye
 from funnelspark.functions.numeric import safe_ratio
 from funnelspark.operators.chain import absorbing_chain
 from funnelspark.operators.clean import clean_history, clean_history_columns
-from funnelspark.operators.rates import membership_counts, stage_touches, window_memberships
+from funnelspark.operators.rates import by_deal, membership_counts, stage_touches, window_memberships
 from funnelspark.operators.sequence import first_per_key, ordered_values, with_previous
 from funnelspark.operators.transitions import expand_skipped_stages
 from funnelspark.plans import clean_sql as sql
@@ -381,7 +381,7 @@ def conversion_sweep(spark: SparkSession, data_dir: str, as_of=defaults.SWEEP_AS
     table = (stats.select("rank", "stage", "avg", "stdev", F.posexplode(F.transform(grid, window)).alias("wid", "w"))
              .select("rank", "stage", "avg", "stdev", F.col("wid").cast("int"), "w", "w.*")
              .checkpoint(eager=True))
-    touches = stage_touches(clean.filter(F.col("edit_ts") <= F.lit(cut)), funnel)
+    touches = by_deal(stage_touches(clean.filter(F.col("edit_ts") <= F.lit(cut)), funnel))
     counts = membership_counts(window_memberships(touches, table.drop("stage", "avg", "stdev")),
                                table.select("rank", "wid", "w"))
     out = table.select("rank", "stage", "avg", "stdev", "w").join(counts, ["w", "rank"], "left")

@@ -15,8 +15,8 @@ from pyspark.sql.window import Window
 
 from funnelspark.funnel import DEFAULT_FUNNEL, Funnel
 from funnelspark.functions.numeric import safe_ratio
-from funnelspark.operators.rates import (membership_counts, stage_touches, window_memberships,
-                                         window_table)
+from funnelspark.operators.rates import (by_deal, membership_counts, stage_touches,
+                                         window_memberships, window_table)
 from funnelspark.plans import clean_sql as sql
 from funnelspark.plans import defaults
 from funnelspark.plans.conversion import _grid, filled_counts, report_windows, scan_bounds
@@ -69,7 +69,7 @@ def order_lines_funnel_report(spark: SparkSession, data_dir: str,
                       & (F.col("edit_ts") <= F.lit(end_ts)))
     windows = report_windows([as_of])
     table = window_table(spark, windows)
-    members = window_memberships(stage_touches(rows, funnel), table)
+    members = window_memberships(by_deal(stage_touches(rows, funnel)), table)
     counts = filled_counts(_grid(spark, windows, funnel), membership_counts(members, table),
                            ["w", "rank"])
     return counts.select(F.col("stage").alias("FromStage"), F.col("numerator").alias("Numerator"),

@@ -19,8 +19,8 @@ from funnelspark.functions.dates import as_date, fiscal_quarter_label, fiscal_ye
 from funnelspark.functions.numeric import safe_ratio
 from funnelspark.operators.clean import apply_clean_rules, date_parts, drop_fields, transition_pair
 from funnelspark.operators.joins import exclude_deals
-from funnelspark.operators.rates import (membership_counts, stage_touches, window_memberships,
-                                         window_table)
+from funnelspark.operators.rates import (by_deal, membership_counts, stage_touches,
+                                         window_memberships, window_table)
 from funnelspark.operators.relational import filter_fiscal_years, non_null_counts
 from funnelspark.operators.sequence import with_previous
 from funnelspark.plans import clean_sql as sql
@@ -77,7 +77,7 @@ def conversion_range_table(spark: SparkSession, data_dir: str, run_date=defaults
     windows = F.array(F.struct(F.lit(end).alias("as_of"), F.lit(start).alias("start"),
                                F.lit(end).alias("cohort_end")))
     table = window_table(spark, windows)
-    members = window_memberships(stage_touches(rows, funnel, end_of_day=True), table)
+    members = window_memberships(by_deal(stage_touches(rows, funnel, end_of_day=True)), table)
     counts = filled_counts(_grid(spark, windows, funnel), membership_counts(members, table), ["w", "rank"])
     return counts.select(F.col("stage").alias("Stage"),
                          safe_ratio(F.col("numerator"), F.col("denominator")).alias("conv_rate"),
