@@ -26,6 +26,8 @@ def with_previous(df: DataFrame, carry: tuple[str, ...], key: str = "opportunity
     df = df.withColumns({
         "_seq_first": F.row_number().over(within) == 1,
         **{f"_seq_lag_{c}": F.lag(c).over(within) for c in carry}})
+    # The per-day summary is taken from the rows already partitioned by (key, day),
+    # so it needs no shuffle of its own and shares the input's exchange.
     last_of_day = (df.groupBy(key, day)
                    .agg(F.max_by(F.struct(*[F.col(c).alias(c) for c in carry]),
                                  F.struct(ts, tiebreak)).alias("_seq_last")))

@@ -89,15 +89,18 @@ def deal_groups(tables: Tables, group: str | None, deal_type: str | None = "New
 
 
 def conversion_counts(touches: DataFrame, deals: DataFrame, windows: DataFrame,
-                      group_cols: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
-    """Counts per ``(group, window, stage)`` and the membership rows behind them.
+                      group_cols: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Counts per ``(group, window, stage)``, the membership rows behind them and
+    the distinct groups of the deals that have any row.
 
     ``touches`` come from :func:`stage_touches`; ``deals`` has the deal id and
-    the group columns; ``windows`` is a window table. Returns ``(counts, members)``.
+    the group columns; ``windows`` is a window table. The groups come from the
+    same joined touches as the counts, so both share one scan and one shuffle.
     """
     touched = by_deal(touches).join(deals, "opportunity_id", "inner")
     members = window_memberships(touched, windows, group_cols)
-    return membership_counts(members, windows, group_cols), members
+    groups = touched.select(*group_cols).distinct()
+    return membership_counts(members, windows, group_cols), members, groups
 
 
 def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
@@ -141,13 +144,10 @@ def rate_table(spark: SparkSession, data_dir: str, as_of_dates, *, group: str |
     touches = stage_touches(rows, funnel, end_of_day=end_of_day, keep_markers=bool(group_cols))
     deals = deal_groups(tables, group, deal_type=None if group == "type" else "New Business",
                         partner_ids=partner_ids)
-    counts, members = conversion_counts(touches, deals, window_table(spark, windows), group_cols)
+    counts, members, groups = conversion_counts(touches, deals, window_table(spark, windows), group_cols)
     if group_cols:
         if group == "segment":
             groups = spark.createDataFrame([("direct",), ("partner",)], "segment string")
-        else:
-            groups = touches.select("opportunity_id").distinct().join(deals, "opportunity_id") \
-                            .select(*group_cols).distinct()
         grid = _grid(spark, windows, funnel, groups, group_cols)
     else:
         grid = _grid(spark, windows, funnel)

@@ -48,7 +48,7 @@ def flagged_history(spark: SparkSession, data_dir: str, funnel: Funnel = DEFAULT
     rows = (t.stage_history.groupBy("history_id")
             .agg(F.count(F.lit(1)).alias("copies"),
                  *[F.any_value(c).alias(c) for c in HISTORY_COLUMNS if c != "history_id"]))
-    deal_ids = t.stage_history.select("opportunity_id").distinct()
+    deal_ids = rows.select("opportunity_id").distinct()
     users = t.sales_users.select(F.col("user_id").alias("owner_id"), F.lit(True).alias("_owner_known"))
     deals = (t.opportunities.select("opportunity_id", "owner_id", F.lit(True).alias("_deal_known"))
              .join(users, "owner_id", "left"))

@@ -186,7 +186,7 @@ def conversion_report_stream(spark: SparkSession, landing_dir: str, data_dir: st
                                                    "left_semi")
         publish_batch(touches, state_dir, batch_id)
         seen = spark.read.parquet(state_dir).filter(F.col("batch_id") <= batch_id).drop("batch_id")
-        counts, _ = conversion_counts(seen, seen.select("opportunity_id").distinct(),
+        counts, _, _ = conversion_counts(seen, seen.select("opportunity_id").distinct(),
                                       window_table(spark, windows))
         report = report_rows(filled_counts(_grid(spark, windows, funnel), counts, ["w", "rank"]),
                              report_date)

@@ -11,7 +11,7 @@ from builders import EDGE_HISTORY, write_tables
 from funnelspark.plans import publish
 from funnelspark.plans.conversion import conversion_report, weekly_as_of_dates
 from funnelspark.plans.report_route import write_clean_export
-from funnelspark.sources.records import FileTransport, flatten_record_pages, page_chains, sink_records
+from funnelspark.sources.records import FileTransport, flatten_record_pages, page_chains
 from funnelspark.sources.tables import RATE_RECORD_PAGES
 from funnelspark.sources.workbooks import read_first_sheet, report_workbook_rows, scan_workbooks
 
