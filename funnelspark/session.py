@@ -42,17 +42,19 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """Shared folder for checkpoints and intermediate tables.
 
     A cluster names it in ``spark.checkpoint.dir``; that setting always wins.
-    Only when it is unset (local runs and tests) a fresh folder is created and
-    recorded in the session so that later calls agree.
+    Only when it is unset (local runs and tests) a fresh local folder is
+    created once per application and registered as the context's checkpoint
+    folder, so that later calls agree.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
-        spark.sparkContext.setCheckpointDir(configured)
         return configured
+    current = spark.sparkContext.getCheckpointDir()
+    if current:
+        return current
     local = tempfile.mkdtemp(prefix="funnelspark-ckpt-")
-    spark.conf.set("spark.checkpoint.dir", local)
     spark.sparkContext.setCheckpointDir(local)
-    return local
+    return spark.sparkContext.getCheckpointDir() or local
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
