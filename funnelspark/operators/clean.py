@@ -91,17 +91,22 @@ def scrub_values(df: DataFrame, names: DataFrame, old: str = "old_value",
     against the name list, which Spark broadcasts by its size (the list is a
     few user names), so the skewed stage values are never shuffled.
     """
-    names = names.select(F.col("name").alias("_scrub_name")).distinct()
-    flagged = (df
-               .join(names.withColumn("_old_hit", F.lit(True)),
-                     F.col(old) == F.col("_scrub_name"), "left").drop("_scrub_name")
-               .join(names.withColumn("_new_hit", F.lit(True)),
-                     F.col(new) == F.col("_scrub_name"), "left").drop("_scrub_name"))
     hit = F.coalesce(F.col("_old_hit"), F.lit(False)) | F.coalesce(F.col("_new_hit"), F.lit(False))
-    out = flagged.withColumn(old, F.when(hit, F.lit(None).cast("string")).otherwise(F.col(old)))
-    if scrub_new:
-        out = out.withColumn(new, F.when(hit, F.lit(None).cast("string")).otherwise(F.col(new)))
-    return out.drop("_old_hit", "_new_hit")
+    return _scrubbed(df, names, old, new, {old: F.when(hit, F.lit(None).cast("string")).otherwise(F.col(old)),
+                                          **({new: F.when(hit, F.lit(None).cast("string"))
+                                                   .otherwise(F.col(new))} if scrub_new else {})})
+
+
+def _scrubbed(df: DataFrame, names: DataFrame, old: str, new: str, replace: dict) -> DataFrame:
+    """Join the name flags and project ``replace`` over the original columns in one step."""
+    names = names.select(F.col("name").alias("_scrub_name")).distinct()
+    flagged = (df.join(names.select("_scrub_name", F.lit(True).alias("_old_hit")),
+                       F.col(old) == F.col("_scrub_name"), "left").drop("_scrub_name")
+                 .join(names.select("_scrub_name", F.lit(True).alias("_new_hit")),
+                       F.col(new) == F.col("_scrub_name"), "left"))
+    return flagged.select(*[replace.get(c, F.col(c)).alias(c) if c in replace else F.col(c)
+                            for c in df.columns],
+                          *[v.alias(k) for k, v in replace.items() if k not in df.columns])
 
 
 def fill_missing_stage(df: DataFrame, fill: str = "Created",
@@ -131,12 +136,18 @@ def transition_pair(df: DataFrame) -> DataFrame:
 
 
 def apply_clean_rules(df: DataFrame, users: DataFrame, funnel: Funnel = DEFAULT_FUNNEL,
-                      scrub_new: bool = False) -> DataFrame:
-    """Scrub, fill, canonicalise and classify, in that order."""
-    df = scrub_values(df, person_names(users), scrub_new=scrub_new)
-    df = fill_missing_stage(df, funnel.fill_value)
-    df = canonicalize_stages(df, funnel)
-    return classify_event(df, funnel)
+                      scrub_new: bool = False, old: str = "old_value", new: str = "new_value") -> DataFrame:
+    """Scrub, fill, canonicalise and classify, in that order, as one projection."""
+    hit = F.coalesce(F.col("_old_hit"), F.lit(False)) | F.coalesce(F.col("_new_hit"), F.lit(False))
+    old_v = F.when(hit, F.lit(None).cast("string")).otherwise(F.col(old))
+    new_v = F.when(hit, F.lit(None).cast("string")).otherwise(F.col(new)) if scrub_new else F.col(new)
+    replace = {
+        old: funnel.canonical(F.coalesce(old_v, F.lit(funnel.fill_value))),
+        new: funnel.canonical(F.coalesce(new_v, F.lit(funnel.fill_value))),
+        "event": F.when(F.col("field").isin(list(funnel.opp_created_events)), F.lit("opp_created"))
+                  .otherwise(F.lit("stage_change")),
+    }
+    return _scrubbed(df, person_names(users), old, new, replace)
 
 
 def extract_bounds(as_of, lookback_months: int = 12, end_of_day: bool = False):
