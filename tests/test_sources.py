@@ -223,3 +223,14 @@ def test_month_partitioned_history_prunes_and_matches(spark, data_root, tmp_path
     with contextlib.redirect_stdout(buf):
         b.explain("formatted")
     assert "PartitionFilters: [isnotnull(edit_month" in buf.getvalue()
+
+
+def test_records_written_with_spark_writer(spark, tmp_path):
+    folder = write_tables(spark, str(tmp_path / "t"), EDGE_HISTORY)
+    d = dt.date(2016, 9, 1)
+    out = str(tmp_path / "records")
+    statuses = publish.conversion_report_crm(spark, folder, d, d, path=out)
+    assert statuses.count() == 6 and statuses.filter("status != 'success'").count() == 0
+    lines = [json.loads(r.value) for r in spark.read.text(out).collect()]
+    assert sorted(x["FromStage__c"] for x in lines) == sorted(r.FromStage for r in statuses.collect())
+    assert all(x["type"] == "Conversion_Rate__c" for x in lines)
