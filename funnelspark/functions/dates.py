@@ -16,6 +16,16 @@ def as_date(value) -> dt.date:
     return dt.date.fromisoformat(str(value))
 
 
+def shift_months(value, months: int) -> dt.date:
+    """Calendar-month offset of a date, the day clamped to the end of shorter months
+    (the same rule as Spark's ``add_months``)."""
+    d = as_date(value)
+    y, m = divmod(d.month - 1 + months, 12)
+    y, m = d.year + y, m + 1
+    nxt = dt.date(y + (m // 12), m % 12 + 1, 1)
+    return dt.date(y, m, min(d.day, (nxt - dt.timedelta(days=1)).day))
+
+
 def date_lit(value) -> Column:
     return F.lit(as_date(value))
 

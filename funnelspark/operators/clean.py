@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from funnelspark.funnel import DEFAULT_FUNNEL, Funnel
-from funnelspark.functions.dates import as_date, date_lit, midnight
+from funnelspark.functions.dates import as_date, date_lit, midnight, shift_months
 from funnelspark.operators.joins import owned_deals
 
 
@@ -157,10 +157,7 @@ def extract_bounds(as_of, lookback_months: int = 12, end_of_day: bool = False):
     ``end_of_day`` the whole day ``as_of`` is kept (``< as_of + 1 day``).
     """
     t = as_date(as_of)
-    y, m = divmod(t.month - 1 - lookback_months, 12)
-    start_month = dt.date(t.year + y, m + 1, 1)
-    nxt = dt.date(start_month.year + (start_month.month // 12), start_month.month % 12 + 1, 1)
-    start = dt.date(start_month.year, start_month.month, min(t.day, (nxt - dt.timedelta(days=1)).day))
+    start = shift_months(t, -lookback_months)
     if end_of_day:
         return dt.datetime.combine(start, dt.time()), dt.datetime.combine(t + dt.timedelta(days=1), dt.time()), True
     return dt.datetime.combine(start, dt.time()), dt.datetime.combine(t, dt.time()), False

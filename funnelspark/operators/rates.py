@@ -40,14 +40,14 @@ from funnelspark.funnel import DEFAULT_FUNNEL, Funnel
 from funnelspark.functions.numeric import safe_ratio
 from funnelspark.operators.clean import is_midnight
 
-def stage_touches(rows: DataFrame, funnel: Funnel = DEFAULT_FUNNEL, end_of_day: bool = False,
-                  keep_markers: bool = False) -> DataFrame:
-    """Explode cleaned edits into stage touches, reduced to distinct dates.
+def touch_rows(rows: DataFrame, funnel: Funnel = DEFAULT_FUNNEL, end_of_day: bool = False,
+               keep_markers: bool = False) -> DataFrame:
+    """Explode cleaned edits into stage touches, one output row per touch (no reduction).
 
     ``rows`` needs ``opportunity_id, old_value, new_value, edit_ts`` with cleaned
-    values. Returns ``opportunity_id, rank, d, due, touch, adv, direct, reach``.
-    With ``keep_markers`` every deal also gets one row with a null rank, so that
-    callers can tell which deals had any row at all.
+    values. Returns ``opportunity_id, d, due, rank, touch, adv, direct, reach``.
+    With ``keep_markers`` touches outside the reported stages become marker
+    rows with a null rank, so that callers can tell which deals had any row.
     """
     old_rank = funnel.rank(F.col("old_value"))
     new_rank = funnel.rank(F.col("new_value"))
@@ -80,6 +80,18 @@ def stage_touches(rows: DataFrame, funnel: Funnel = DEFAULT_FUNNEL, end_of_day:
               for c in ("touch", "adv", "direct", "reach")])
     else:
         exploded = exploded.filter(in_report)
+    return exploded
+
+
+def stage_touches(rows: DataFrame, funnel: Funnel = DEFAULT_FUNNEL, end_of_day: bool = False,
+                  keep_markers: bool = False) -> DataFrame:
+    """Stage touches reduced to distinct ``(deal, stage, d, due)`` with OR-ed flags.
+
+    See :func:`touch_rows` for the columns. The aggregation combines map-side
+    and hashes on the whole key, so a deal that floods the log is spread over
+    the tasks and leaves at most two rows per stage and day.
+    """
+    exploded = touch_rows(rows, funnel, end_of_day, keep_markers)
     return (exploded.groupBy("opportunity_id", "rank", "d", "due")
             .agg(*[F.bool_or(c).alias(c) for c in ("touch", "adv", "direct", "reach")]))
 

@@ -25,9 +25,10 @@ from funnelspark.operators.clean import apply_clean_rules, filter_history
 from funnelspark.operators.sequence import first_per_key
 from funnelspark.plans import defaults
 from funnelspark.plans.clean_sql import report_sql
-from funnelspark.operators.rates import stage_touches, window_table
-from funnelspark.plans.conversion import (_grid, conversion_counts, deal_groups, filled_counts,
-                                          report_rows, report_windows, scan_bounds)
+from funnelspark.functions.dates import shift_months
+from funnelspark.operators.rates import touch_rows
+from funnelspark.plans.conversion import _grid, deal_groups, report_rows, report_windows, scan_bounds
+from funnelspark.session import checkpoint_dir
 from funnelspark.sources.tables import STAGE_HISTORY, Tables
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -161,42 +162,91 @@ def read_deal_latest_stage(spark: SparkSession, out_dir: str) -> DataFrame:
     return rows.select("opportunity_id", "stage", "edit_ts", "history_id")
 
 
+REPORT_DELTA_SCHEMA = "rank int, d_den long, d_num long"
+REPORT_STATE_SCHEMA = "member boolean, converted boolean"
+
+
+def _flag_changes(key, batches, state):
+    """Per (deal, stage): OR the new touches into the stored flags and emit the change.
+
+    A deal enters the stage's cohort once and converts once; the flags never
+    turn off, so each key contributes +1 to a count at most once, whatever the
+    order or repetition of its rows.
+    """
+    import pandas as pd
+
+    member, converted = state.get if state.exists else (False, False)
+    new_member, new_converted = member, converted
+    for pdf in batches:
+        new_member = new_member or bool(pdf["member"].any())
+        new_converted = new_converted or bool(pdf["converted"].any())
+    state.update((new_member, new_converted))
+    d_den = int(new_member) - int(member)
+    d_num = int(new_member and new_converted) - int(member and converted)
+    if d_den or d_num:
+        yield pd.DataFrame({"rank": [int(key[1])], "d_den": [d_den], "d_num": [d_num]})
+
+
 def conversion_report_stream(spark: SparkSession, landing_dir: str, data_dir: str, out_dir: str,
                              checkpoint: str, as_of=defaults.AS_OF, report_date=defaults.REPORT_DATE,
                              funnel: Funnel = DEFAULT_FUNNEL, available_now: bool = True,
                              trigger_seconds: int = 60) -> StreamingQuery:
     """Keep the six-row report for a fixed as-of date current as history arrives.
 
-    Each batch reduces its rows to distinct stage touches of New Business deals
-    (deals and users are static tables under ``data_dir``) and stores them under
-    ``<checkpoint>/touches/batch_id=<n>``; the report is then recomputed from
-    all stored touches up to that batch and published. Touches form a set, so
-    late rows count whenever they come and repeated ids change nothing.
+    Every arriving edit of the extract (deals and users are static tables
+    under ``data_dir``) becomes stage touches, each already known to fall in
+    the fixed cohort period or to be a forward move. The streaming state keeps
+    two flags per (deal, stage), cohort member and converted, and emits a
+    count change only when a flag turns on. Each micro-batch adds its changes
+    to the previous counts and publishes the six rows under
+    ``<out>/batch_id=<n>``; a replayed batch recomputes the same changes from
+    the committed state, so nothing is lost or counted twice. Late rows count
+    when they arrive and repeated ids change nothing. Work per batch grows with
+    the batch, not with the history.
     """
+    use_rocksdb_state(spark)
     tables = Tables(spark, data_dir)
     start_ts, end_ts, excl = scan_bounds([as_of])
-    windows = report_windows([as_of])
-    state_dir = f"{checkpoint.rstrip('/')}/touches"
+    start, cohort_end = start_ts.date(), shift_months(as_of, -3)
+    rows = filter_history(history_stream(spark, landing_dir), funnel.history_fields, start_ts, end_ts, excl)
+    rows = apply_clean_rules(rows.select("opportunity_id", "edit_ts", "field", "old_value", "new_value"),
+                             tables.sales_users, funnel)
+    rows = rows.join(deal_groups(tables, None), "opportunity_id", "left_semi")
+    touches = touch_rows(rows, funnel).select(
+        "opportunity_id", "rank",
+        (F.col("touch") & F.col("d").between(F.lit(start), F.lit(cohort_end))).alias("member"),
+        F.col("adv").alias("converted"))
+    changes = touches.groupBy("opportunity_id", "rank").applyInPandasWithState(
+        _flag_changes, REPORT_DELTA_SCHEMA, REPORT_STATE_SCHEMA, "append", "NoTimeout")
+    grid = _grid(spark, report_windows([as_of]), funnel).select("w", "rank", "stage", "label")
+    checkpoint_dir(spark)
+
+    counts_dir = f"{checkpoint.rstrip('/')}/counts"
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        rows = filter_history(batch, funnel.history_fields, start_ts, end_ts, excl)
-        rows = apply_clean_rules(rows.select("opportunity_id", "edit_ts", "field", "old_value",
-                                             "new_value"), tables.sales_users, funnel)
-        touches = stage_touches(rows, funnel).join(deal_groups(tables, None), "opportunity_id",
-                                                   "left_semi")
-        publish_batch(touches, state_dir, batch_id)
-        seen = spark.read.parquet(state_dir).filter(F.col("batch_id") <= batch_id).drop("batch_id")
-        counts, _, _ = conversion_counts(seen, seen.select("opportunity_id").distinct(),
-                                      window_table(spark, windows))
-        report = report_rows(filled_counts(_grid(spark, windows, funnel), counts, ["w", "rank"]),
-                             report_date)
-        publish_batch(report, out_dir, batch_id)
-
-    writer = history_stream(spark, landing_dir).writeStream.foreachBatch(process)
+        delta = batch.groupBy("rank").agg(F.sum("d_den").alias("d_den"), F.sum("d_num").alias("d_num"))
+        try:
+            earlier = spark.read.parquet(counts_dir).filter(F.col("batch_id") < batch_id)
+            newest = earlier.agg(F.max("batch_id").alias("batch_id"))
+            prev = earlier.join(newest, "batch_id").select("rank", "denominator", "numerator")
+        except Exception as exc:
+            if "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
+                raise
+            prev = spark.createDataFrame([], "rank int, denominator long, numerator long")
+        counts = (grid.join(prev, "rank", "left").join(delta, "rank", "left")
+                  .select("w", "rank", "stage", "label",
+                          (F.coalesce("denominator", F.lit(0)) + F.coalesce("d_den", F.lit(0)))
+                          .cast("bigint").alias("denominator"),
+                          (F.coalesce("numerator", F.lit(0)) + F.coalesce("d_num", F.lit(0)))
+                          .cast("bigint").alias("numerator")))
+        counts = counts.checkpoint(eager=True)
+        publish_batch(counts.select("rank", "denominator", "numerator"), counts_dir, batch_id)
+        publish_batch(report_rows(counts, report_date), out_dir, batch_id)
+
+    writer = changes.writeStream.outputMode("append").foreachBatch(process)
     return _start(writer, checkpoint, available_now, trigger_seconds)
 
 
-
 # ---- SQL statements of the final results (independent references for tests) --------------
 HISTORY_DEDUP_STREAM_SQL = "SELECT DISTINCT * FROM stage_history"
 
