@@ -30,6 +30,21 @@ def date_lit(value) -> Column:
     return F.lit(as_date(value))
 
 
+def ts_lit(value) -> Column:
+    """A zone-less timestamp literal (``TIMESTAMP_NTZ``).
+
+    Python datetimes given to ``F.lit`` become zone-aware timestamps, and
+    comparing those with zone-less columns would shift the bound by the
+    session's zone offset; this literal compares wall-clock values exactly
+    and still reaches the Parquet scan as a pushed filter.
+    """
+    if isinstance(value, dt.datetime):
+        moment = value
+    else:
+        moment = dt.datetime.combine(as_date(value), dt.time())
+    return F.expr(f"TIMESTAMP_NTZ '{moment.isoformat(sep=' ')}'")
+
+
 def midnight(date_col: Column) -> Column:
     """Zone-less timestamp at 00:00 of a date."""
     return F.to_timestamp_ntz(F.date_format(date_col, "yyyy-MM-dd"))
@@ -63,14 +78,48 @@ def fiscal_quarter_label(date_col: Column, year_end_month: int = 9) -> Column:
 REPORT_TIMESTAMP_FORMATS = ("M/d/yyyy h:mm a", "yyyy-MM-dd HH:mm:ss")
 REPORT_DATE_FORMATS = ("M/d/yyyy", "yyyy-MM-dd")
 
+# The same formats as patterns of their fields: (regex, year, month, day, hour,
+# minute, second or None, am/pm or None), group numbers of each field.
+_TIMESTAMP_PATTERNS = {
+    "M/d/yyyy h:mm a": (r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2}) ([AaPp][Mm])$",
+                        3, 1, 2, 4, 5, None, 6),
+    "yyyy-MM-dd HH:mm:ss": (r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$",
+                            1, 2, 3, 4, 5, 6, None),
+}
+
+
+def _pattern_timestamp(col: Column, spec) -> Column:
+    regex, y, mo, d, h, mi, sec, ampm = spec
+
+    def part(i):
+        return F.regexp_extract(col, regex, i).cast("int")
+
+    hour = part(h)
+    if ampm is not None:
+        pm = F.upper(F.regexp_extract(col, regex, ampm)) == F.lit("PM")
+        hour = F.pmod(hour, F.lit(12)) + F.when(pm, F.lit(12)).otherwise(F.lit(0))
+    seconds = part(sec) if sec is not None else F.lit(0)
+    matched = col.rlike(regex)
+    return F.when(matched, F.try_make_timestamp_ntz(part(y), part(mo), part(d), hour, part(mi),
+                                                    seconds.cast("decimal(8,6)")))
+
 
 def parse_timestamp(col: Column, formats=REPORT_TIMESTAMP_FORMATS) -> Column:
-    """First format that parses wins; null when none does (never raises)."""
-    return F.coalesce(*[F.try_to_timestamp(col, F.lit(f)) for f in formats]).cast("timestamp_ntz")
+    """Wall-clock timestamp (``TIMESTAMP_NTZ``) of the first format that parses; null
+    when none does (never raises).
+
+    The known report formats are read field by field, so no time zone is
+    involved (a time inside a daylight-saving gap of the session's zone keeps
+    its wall clock); other patterns go through ``try_to_timestamp``.
+    """
+    parsed = [_pattern_timestamp(col, _TIMESTAMP_PATTERNS[f]) if f in _TIMESTAMP_PATTERNS
+              else F.try_to_timestamp(col, F.lit(f)).cast("timestamp_ntz") for f in formats]
+    return F.coalesce(*parsed)
 
 
 def parse_date(col: Column, formats=REPORT_DATE_FORMATS) -> Column:
-    return F.coalesce(*[F.to_date(F.try_to_timestamp(col, F.lit(f))) for f in formats])
+    """Date of the first format that parses; null when none does."""
+    return F.coalesce(*[F.try_to_date(col, f) for f in formats])
 
 
 def weekly_dates(as_of, n: int) -> Column:

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from funnelspark.funnel import DEFAULT_FUNNEL, Funnel
-from funnelspark.functions.dates import as_date, date_lit, midnight, shift_months
+from funnelspark.functions.dates import as_date, date_lit, midnight, shift_months, ts_lit
 from funnelspark.operators.joins import owned_deals
 
 
@@ -60,10 +60,10 @@ def filter_history(history: DataFrame, fields, start_ts=None, end_ts=None,
         if end_ts is not None:
             cond = cond & (F.col("edit_month") <= F.lit(end_ts.strftime("%Y-%m")))
     if start_ts is not None:
-        cond = cond & (F.col("edit_ts") >= F.lit(start_ts))
+        cond = cond & (F.col("edit_ts") >= ts_lit(start_ts))
     if end_ts is not None:
-        cond = cond & ((F.col("edit_ts") < F.lit(end_ts)) if end_exclusive
-                       else (F.col("edit_ts") <= F.lit(end_ts)))
+        cond = cond & ((F.col("edit_ts") < ts_lit(end_ts)) if end_exclusive
+                       else (F.col("edit_ts") <= ts_lit(end_ts)))
     return history.filter(cond)
 
 

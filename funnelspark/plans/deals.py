@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from funnelspark.funnel import DEFAULT_FUNNEL, Funnel
-from funnelspark.functions.dates import as_date, fiscal_quarter_label, fiscal_year
+from funnelspark.functions.dates import as_date, fiscal_quarter_label, fiscal_year, ts_lit
 from funnelspark.functions.numeric import safe_ratio
 from funnelspark.operators.chain import absorbing_chain
 from funnelspark.operators.clean import clean_history, clean_history_columns
@@ -137,7 +137,7 @@ def first_funnel_entry(spark: SparkSession, data_dir: str, funnel: Funnel = DEFA
 
 
 def snapshot_rows(rows: DataFrame, at) -> DataFrame:
-    last = first_per_key(rows.filter(F.col("edit_ts") <= F.lit(at)), ("new_value",), last=True)
+    last = first_per_key(rows.filter(F.col("edit_ts") <= ts_lit(at)), ("new_value",), last=True)
     return last.select("opportunity_id", F.col("new_value").alias("stage"),
                        F.col("edit_ts").alias("since_ts"))
 
@@ -160,12 +160,14 @@ def weekly_stage_inventory(spark: SparkSession, data_dir: str, as_of=defaults.AS
     t = as_date(as_of)
     dates = [t - dt.timedelta(days=7 * i) for i in range(weeks)][::-1]   # oldest first
     rows = stage_changes(spark, data_dir).filter(
-        F.col("edit_ts") <= F.lit(dt.datetime.combine(t, dt.time())))
+        F.col("edit_ts") <= ts_lit(t))
     # interval i holds edits in (date_{i-1} 00:00, date_i 00:00]; interval 0 all earlier
     # edits. The dates are 7 days apart, so i = ceil(seconds after date_0 / one week),
     # clamped to [0, weeks): plain arithmetic inside generated code.
-    first = F.lit(dt.datetime.combine(dates[0], dt.time()))
-    seconds = F.unix_timestamp(F.col("edit_ts").cast("timestamp")) - F.unix_timestamp(first.cast("timestamp"))
+    # (days and time of day, so no time zone enters the arithmetic)
+    ts = F.col("edit_ts")
+    seconds = (F.datediff(F.to_date(ts), F.lit(dates[0])).cast("long") * 86400
+               + F.hour(ts) * 3600 + F.minute(ts) * 60 + F.second(ts))
     idx = F.least(F.greatest(F.ceil(seconds / F.lit(7 * 86400)), F.lit(0)), F.lit(weeks - 1)).cast("int")
     last = (rows.groupBy("opportunity_id", idx.alias("i"))
             .agg(F.max(F.struct("edit_ts", "history_id", "new_value")).alias("_l")))
@@ -302,8 +304,8 @@ def stalled_open_deals(spark: SparkSession, data_dir: str, at=defaults.STALL_DAT
     """Open New Business deals whose stage has not changed for more than ``idle_days``."""
     t = Tables(spark, data_dir)
     cut = dt.datetime.combine(as_date(at), dt.time())
-    deals = open_deals(t.opportunities, funnel).filter(F.col("created_ts") < F.lit(cut))
-    last = (t.stage_history.filter((F.col("field") == funnel.stage_field) & (F.col("edit_ts") < F.lit(cut)))
+    deals = open_deals(t.opportunities, funnel).filter(F.col("created_ts") < ts_lit(cut))
+    last = (t.stage_history.filter((F.col("field") == funnel.stage_field) & (F.col("edit_ts") < ts_lit(cut)))
             .groupBy("opportunity_id").agg(F.max("edit_ts").alias("last_edit")))
     j = deals.join(last, "opportunity_id", "left").withColumn(
         "last_change", F.coalesce(F.col("last_edit"), F.col("created_ts")))
@@ -361,7 +363,7 @@ def conversion_sweep(spark: SparkSession, data_dir: str, as_of=defaults.SWEEP_AS
     """
     cut = dt.datetime.combine(as_date(as_of), dt.time())
     clean = all_clean_rows(spark, data_dir, funnel)
-    days = days_in_stage_rows(clean).filter(F.col("edit_ts") <= F.lit(cut))
+    days = days_in_stage_rows(clean).filter(F.col("edit_ts") <= ts_lit(cut))
     stats = duration_stats(days, funnel).select("rank", "stage", F.col("avg_days").alias("avg"),
                                                F.col("stdev_days").alias("stdev"))
     a = F.lit(as_date(as_of))
@@ -381,7 +383,7 @@ def conversion_sweep(spark: SparkSession, data_dir: str, as_of=defaults.SWEEP_AS
     table = (stats.select("rank", "stage", "avg", "stdev", F.posexplode(F.transform(grid, window)).alias("wid", "w"))
              .select("rank", "stage", "avg", "stdev", F.col("wid").cast("int"), "w", "w.*")
              .checkpoint(eager=True))
-    touches = by_deal(stage_touches(clean.filter(F.col("edit_ts") <= F.lit(cut)), funnel))
+    touches = by_deal(stage_touches(clean.filter(F.col("edit_ts") <= ts_lit(cut)), funnel))
     counts = membership_counts(window_memberships(touches, table.drop("stage", "avg", "stdev")),
                                table.select("rank", "wid", "w"))
     out = table.select("rank", "stage", "avg", "stdev", "w").join(counts, ["w", "rank"], "left")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from funnelspark.funnel import DEFAULT_FUNNEL, Funnel
+from funnelspark.functions.dates import ts_lit
 from funnelspark.functions.numeric import safe_ratio
 from funnelspark.operators.rates import (by_deal, membership_counts, stage_touches,
                                          window_memberships, window_table)
@@ -65,8 +66,8 @@ def order_lines_funnel_report(spark: SparkSession, data_dir: str,
     log = order_line_stage_log(read_table(spark, data_dir, "orders"),
                                read_table(spark, data_dir, "lineitem"), funnel)
     start_ts, end_ts, _ = scan_bounds([as_of])
-    rows = log.filter((F.col("type") == "New Business") & (F.col("edit_ts") >= F.lit(start_ts))
-                      & (F.col("edit_ts") <= F.lit(end_ts)))
+    rows = log.filter((F.col("type") == "New Business") & (F.col("edit_ts") >= ts_lit(start_ts))
+                      & (F.col("edit_ts") <= ts_lit(end_ts)))
     windows = report_windows([as_of])
     table = window_table(spark, windows)
     members = window_memberships(by_deal(stage_touches(rows, funnel)), table)

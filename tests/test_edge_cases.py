@@ -131,3 +131,21 @@ def test_aliases_and_unknown_values(spark):
     assert tuple(out[1]) == ("Re-Qualify", "Short List ")
     ranks = df.select(DEFAULT_FUNNEL.rank(F.col("new_value"))).collect()
     assert ranks[1][0] is None
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark, data_root):
+    import os
+
+    from funnelspark.plans import deals, report_route
+    from support import assert_same, duck
+    data_dir = os.path.join(data_root, "sf0.01")
+    con = duck(data_dir)
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")   # has daylight-saving gaps
+    try:
+        for job, statement in [(conversion.conversion_report, conversion.CONVERSION_REPORT_SQL),
+                               (deals.weekly_stage_inventory, deals.WEEKLY_STAGE_INVENTORY_SQL),
+                               (report_route.report_export_clean, report_route.REPORT_EXPORT_CLEAN_SQL)]:
+            assert_same(job(spark, data_dir), con, statement)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
