@@ -77,9 +77,13 @@ def month_end_as_of(first_month: str, months: int) -> str:
 
 def rate_sql(asof_sql: str, final_select: str, end_of_day: bool = False,
              group_cols: tuple[str, ...] = (), extra_ctes: str = "",
-             deal_type: str | None = "New Business") -> str:
+             deal_type: str | None = "New Business", groups_per_window: bool = True) -> str:
     """Cohort counts for every as-of date (and group), then ``final_select`` over ``result``.
 
+    Groups are those with a row in each window's extract, or, with
+    ``groups_per_window=False``, those with a row in any window's extract
+    (then repeated for every window).
+
     ``result`` has ``as_of, start, cohort_end, <group_cols>, stage, label, rnk, den, num,
     direct, reach`` on the full zero-filled grid.
     """
@@ -91,6 +95,13 @@ def rate_sql(asof_sql: str, final_select: str, end_of_day: bool = False,
     using_g = "".join(f" AND n.{c} IS NOT DISTINCT FROM d.{c}" for c in group_cols)
     grid_g = "".join(f" AND c.{c} IS NOT DISTINCT FROM g.{c}" for c in group_cols)
     grp_sel = "".join(f", g.{c}" for c in group_cols)
+    if not group_cols:
+        groups_sql = "SELECT DISTINCT as_of FROM win"
+    elif groups_per_window:
+        groups_sql = f"SELECT DISTINCT as_of{g} FROM ext"
+    else:
+        groups_sql = (f"SELECT w.as_of{''.join(f', x.{c}' for c in group_cols)} FROM win w JOIN "
+                      f"(SELECT DISTINCT {', '.join(group_cols)} FROM ext) x ON TRUE")
     return f"""
 WITH {clean_cte(deal_type=deal_type)}{extra_ctes},
 as_of_dates AS ({asof_sql}),
@@ -116,7 +127,7 @@ counts AS (
   LEFT JOIN direct x ON x.as_of = d.as_of AND x.stage = d.stage AND x.opportunity_id = d.opportunity_id
   LEFT JOIN reach r ON r.as_of = d.as_of AND r.opportunity_id = d.opportunity_id
   GROUP BY ALL),
-groups AS (SELECT DISTINCT as_of{g} FROM {'ext' if group_cols else 'win'}),
+groups AS ({groups_sql}),
 grid AS (SELECT w.as_of, w.start, w.cohort_end{grp_sel}, s.stage, s.label, s.rnk
          FROM groups g JOIN win w ON w.as_of = g.as_of JOIN stages s ON s.rnk BETWEEN 1 AND 6),
 result AS (

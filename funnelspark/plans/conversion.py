@@ -248,6 +248,23 @@ def conversion_by_country(spark: SparkSession, data_dir: str, as_of=defaults.AS_
     return _split_rows(rate_table(spark, data_dir, [as_of], group="country"), GROUPS["country"])
 
 
+def conversion_backfill_by_owner(spark: SparkSession, data_dir: str, as_of=defaults.AS_OF,
+                                 weeks: int = defaults.WEEKS) -> DataFrame:
+    """The weekly backfill split by deal owner, for per-rep trend dashboards.
+
+    Every owner with a row in any week's extract gets all weeks and stages
+    (0 of 0 where the owner's deals had no cohort); per week and stage the
+    owners sum to the backfill. One scan and one kernel pass for all weeks
+    and owners.
+    """
+    counts = rate_table(spark, data_dir, weekly_as_of_dates(as_of, weeks), group="owner")
+    return counts.select(
+        "owner_id", "owner_name", F.col("w.start").alias("FromDate"), F.col("w.as_of").alias("ToDate"),
+        F.col("stage").alias("FromStage"), F.col("numerator").alias("Numerator"),
+        F.col("denominator").alias("Denominator"),
+        safe_ratio(F.col("numerator"), F.col("denominator")).alias("ConversionRate"))
+
+
 def conversion_by_deal_type(spark: SparkSession, data_dir: str, as_of=defaults.AS_OF) -> DataFrame:
     """The six-stage report per deal type as stored (New Business, Renewal, Upsell, ...).
 
@@ -361,6 +378,10 @@ CONVERSION_BY_COUNTRY_SQL = sql.rate_sql(sql.single_as_of(_T), _SPLIT.format(col
                                          group_cols=("account_country",))
 CONVERSION_BY_DEAL_TYPE_SQL = sql.rate_sql(sql.single_as_of(_T), _SPLIT.format(cols="type"),
                                            group_cols=("type",), deal_type=None)
+CONVERSION_BACKFILL_BY_OWNER_SQL = sql.rate_sql(sql.weekly_as_of(_T, defaults.WEEKS), """
+SELECT owner_id, owner_name, start AS FromDate, as_of AS ToDate, stage AS FromStage, num AS Numerator,
+       den AS Denominator, CASE WHEN den = 0 THEN 0.0 ELSE num / den END AS ConversionRate
+FROM result""", group_cols=("owner_id", "owner_name"), groups_per_window=False)
 PARTNER_CONVERSION_SPLIT_SQL = sql.rate_sql(sql.single_as_of(_T), _SPLIT.format(cols="segment"),
                                             group_cols=("segment",), extra_ctes=sql.PARTNER_IDS_CTE)
 TOP_CONVERTING_OWNERS_SQL = sql.rate_sql(sql.single_as_of(_T), """

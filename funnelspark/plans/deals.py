@@ -113,6 +113,23 @@ def stage_duration_quantiles(spark: SparkSession, data_dir: str, accuracy: int =
                       F.col("q")[0].cast("int").alias("p50"), F.col("q")[1].cast("int").alias("p90"))
 
 
+def stage_velocity_by_quarter(spark: SparkSession, data_dir: str, accuracy: int = 10_000,
+                              funnel: Funnel = DEFAULT_FUNNEL) -> DataFrame:
+    """Approximate median and 90th percentile of days in each reported stage, per
+    fiscal quarter of the move out of it, to see whether deals speed up or slow down.
+
+    One mergeable quantile sketch per (quarter, stage); ``rows`` is exact.
+    """
+    rows = days_in_stage_rows(all_clean_rows(spark, data_dir, funnel)).filter(
+        F.col("old_value").isin(funnel.reported_stages))
+    q = (rows.groupBy(fiscal_quarter_label(F.col("edit_date")).alias("fiscal_quarter"),
+                      F.col("old_value").alias("stage"))
+         .agg(F.count(F.lit(1)).alias("rows"),
+              F.percentile_approx("days_in_stage", [0.5, 0.9], accuracy).alias("q")))
+    return q.select("fiscal_quarter", "stage", "rows", F.col("q")[0].cast("int").alias("p50"),
+                    F.col("q")[1].cast("int").alias("p90"))
+
+
 # ---- paths, entries, snapshots -------------------------------------------------------------
 def deal_stage_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each deal's ordered path of stage values, with its first value and time span."""

@@ -98,6 +98,29 @@ def test_quantiles_within_rank_error(spark, sf01):
             assert np.mean(values <= v) >= q - 0.01 and np.mean(values < v) <= q + 0.01
 
 
+def test_velocity_by_quarter_within_rank_error(spark, sf01):
+    from funnelspark.functions.dates import fiscal_quarter_label
+    days = (deals.days_in_stage(spark, sf01)
+            .withColumn("fq", fiscal_quarter_label(F.to_date("edit_ts")))
+            .select("fq", "old_value", "days_in_stage").toPandas())
+    rows = deals.stage_velocity_by_quarter(spark, sf01).collect()
+    assert rows
+    for r in rows:
+        values = np.sort(days.loc[(days.fq == r.fiscal_quarter) & (days.old_value == r.stage),
+                                  "days_in_stage"].to_numpy())
+        assert r.rows == len(values)
+        for q, v in ((0.5, r.p50), (0.9, r.p90)):
+            assert np.mean(values <= v) >= q - 0.01 and np.mean(values < v) <= q + 0.01
+
+
+def test_owner_backfill_sums_to_backfill(spark, sf01):
+    weekly = {(r.ToDate, r.FromStage): (r.Numerator, r.Denominator)
+              for r in conversion.conversion_backfill_weekly(spark, sf01).collect()}
+    sums = (conversion.conversion_backfill_by_owner(spark, sf01).groupBy("ToDate", "FromStage")
+            .agg(F.sum("Numerator"), F.sum("Denominator")).collect())
+    assert {(r[0], r[1]): (r[2], r[3]) for r in sums} == weekly
+
+
 def _value_iteration(moves, won, lost, rounds=20000):
     states = sorted(set(moves.old_value) | set(moves.new_value) | {won, *lost})
     out = {s: sum(n for o, _, n in moves.itertuples(index=False) if o == s) for s in states}

@@ -26,6 +26,7 @@ CASES = [
     (conversion.conversion_by_owner, conversion.CONVERSION_BY_OWNER_SQL),
     (conversion.conversion_by_country, conversion.CONVERSION_BY_COUNTRY_SQL),
     (conversion.conversion_by_deal_type, conversion.CONVERSION_BY_DEAL_TYPE_SQL),
+    (conversion.conversion_backfill_by_owner, conversion.CONVERSION_BACKFILL_BY_OWNER_SQL),
     (conversion.partner_conversion_split, conversion.PARTNER_CONVERSION_SPLIT_SQL),
     (conversion.top_converting_owners, conversion.TOP_CONVERTING_OWNERS_SQL),
     (conversion.rate_drift_weekly, conversion.RATE_DRIFT_WEEKLY_SQL),
