@@ -78,43 +78,25 @@ def fiscal_quarter_label(date_col: Column, year_end_month: int = 9) -> Column:
 REPORT_TIMESTAMP_FORMATS = ("M/d/yyyy h:mm a", "yyyy-MM-dd HH:mm:ss")
 REPORT_DATE_FORMATS = ("M/d/yyyy", "yyyy-MM-dd")
 
-# The same formats as patterns of their fields: (regex, year, month, day, hour,
-# minute, second or None, am/pm or None), group numbers of each field.
-_TIMESTAMP_PATTERNS = {
-    "M/d/yyyy h:mm a": (r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2}) ([AaPp][Mm])$",
-                        3, 1, 2, 4, 5, None, 6),
-    "yyyy-MM-dd HH:mm:ss": (r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$",
-                            1, 2, 3, 4, 5, 6, None),
-}
+_EPOCH_NTZ = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 
-def _pattern_timestamp(col: Column, spec) -> Column:
-    regex, y, mo, d, h, mi, sec, ampm = spec
+def _wall_clock(col: Column, fmt: str) -> Column:
+    """Parse ``col`` as a wall-clock time without consulting any time zone.
 
-    def part(i):
-        return F.regexp_extract(col, regex, i).cast("int")
-
-    hour = part(h)
-    if ampm is not None:
-        pm = F.upper(F.regexp_extract(col, regex, ampm)) == F.lit("PM")
-        hour = F.pmod(hour, F.lit(12)) + F.when(pm, F.lit(12)).otherwise(F.lit(0))
-    seconds = part(sec) if sec is not None else F.lit(0)
-    matched = col.rlike(regex)
-    return F.when(matched, F.try_make_timestamp_ntz(part(y), part(mo), part(d), hour, part(mi),
-                                                    seconds.cast("decimal(8,6)")))
+    The text gets an explicit ``+0000`` offset, so the parser reads it as UTC
+    whatever the session's zone is (a time inside a daylight-saving gap keeps
+    its wall clock), and the zone-less value is rebuilt from the epoch seconds.
+    Unparseable text gives null.
+    """
+    instant = F.try_to_timestamp(F.concat(col, F.lit(" +0000")), F.lit(f"{fmt} Z"))
+    return F.timestamp_add("SECOND", F.unix_seconds(instant), F.expr(_EPOCH_NTZ))
 
 
 def parse_timestamp(col: Column, formats=REPORT_TIMESTAMP_FORMATS) -> Column:
     """Wall-clock timestamp (``TIMESTAMP_NTZ``) of the first format that parses; null
-    when none does (never raises).
-
-    The known report formats are read field by field, so no time zone is
-    involved (a time inside a daylight-saving gap of the session's zone keeps
-    its wall clock); other patterns go through ``try_to_timestamp``.
-    """
-    parsed = [_pattern_timestamp(col, _TIMESTAMP_PATTERNS[f]) if f in _TIMESTAMP_PATTERNS
-              else F.try_to_timestamp(col, F.lit(f)).cast("timestamp_ntz") for f in formats]
-    return F.coalesce(*parsed)
+    when none does (never raises)."""
+    return F.coalesce(*[_wall_clock(col, f) for f in formats])
 
 
 def parse_date(col: Column, formats=REPORT_DATE_FORMATS) -> Column:

@@ -19,26 +19,47 @@ def with_previous(df: DataFrame, carry: tuple[str, ...], key: str = "opportunity
     """Add ``prev_<c>``: the value of ``c`` on the preceding row of the same key.
 
     Rows are ordered by ``(ts, tiebreak)``. The first row of a key gets nulls.
+    Inside ``(key, day)`` partitions a window gives the previous row of the
+    same day and marks each day's first and last rows; the last rows (one per
+    key and day, bounded by the calendar) are then ordered across days per
+    key, and the first row of each day takes the previous day's last row.
     """
     day = "_seq_day"
     df = df.withColumn(day, F.to_date(F.col(ts)))
     within = Window.partitionBy(key, day).orderBy(ts, tiebreak)
+    backwards = Window.partitionBy(key, day).orderBy(F.col(ts).desc(), F.col(tiebreak).desc())
     df = df.withColumns({
         "_seq_first": F.row_number().over(within) == 1,
+        "_seq_last": F.row_number().over(backwards) == 1,
         **{f"_seq_lag_{c}": F.lag(c).over(within) for c in carry}})
-    # The per-day summary is taken from the rows already partitioned by (key, day),
-    # so it needs no shuffle of its own and shares the input's exchange.
-    last_of_day = (df.groupBy(key, day)
-                   .agg(F.max_by(F.struct(*[F.col(c).alias(c) for c in carry]),
-                                 F.struct(ts, tiebreak)).alias("_seq_last")))
+    last_of_day = df.filter("_seq_last").select(key, day, F.struct(*carry).alias("_seq_row"))
     across = Window.partitionBy(key).orderBy(day)
-    prev_day = last_of_day.select(key, day, F.lag("_seq_last").over(across).alias("_seq_prev"))
+    prev_day = last_of_day.select(key, day, F.lag("_seq_row").over(across).alias("_seq_prev"))
     out = df.join(prev_day, [key, day], "left")
     out = out.withColumns({
         f"{prefix}{c}": F.when(F.col("_seq_first"), F.col("_seq_prev")[c])
                          .otherwise(F.col(f"_seq_lag_{c}"))
         for c in carry})
-    return out.drop(day, "_seq_first", "_seq_prev", *[f"_seq_lag_{c}" for c in carry])
+    return out.drop(day, "_seq_first", "_seq_last", "_seq_prev", *[f"_seq_lag_{c}" for c in carry])
+
+
+def previous_edit_date(df: DataFrame, key: str = "opportunity_id", ts: str = "edit_ts",
+                       tiebreak: str = "history_id", date_col: str = "edit_date") -> DataFrame:
+    """Add ``prev_edit_date``: the date of the preceding row of the same key (null on the first).
+
+    Only dates are needed, so the preceding row of a day's first row is simply
+    the key's previous active day: a distinct (key, day) table, combined
+    map-side and bounded by the calendar per key, ordered per key. Later rows of
+    a day follow a row of the same day.
+    """
+    within = Window.partitionBy(key, date_col).orderBy(ts, tiebreak)
+    marked = df.withColumn("_seq_first", F.row_number().over(within) == 1)
+    days = df.select(key, date_col).distinct()
+    prev = days.select(key, date_col,
+                       F.lag(date_col).over(Window.partitionBy(key).orderBy(date_col)).alias("_seq_prev"))
+    out = marked.join(prev, [key, date_col], "left")
+    return out.withColumn("prev_edit_date", F.when(F.col("_seq_first"), F.col("_seq_prev"))
+                          .otherwise(F.col(date_col))).drop("_seq_first", "_seq_prev")
 
 
 def first_per_key(df: DataFrame, value_cols: tuple[str, ...], key: str = "opportunity_id",

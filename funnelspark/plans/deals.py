@@ -21,7 +21,7 @@ from funnelspark.functions.numeric import safe_ratio
 from funnelspark.operators.chain import absorbing_chain
 from funnelspark.operators.clean import clean_history, clean_history_columns
 from funnelspark.operators.rates import by_deal, membership_counts, stage_touches, window_memberships
-from funnelspark.operators.sequence import first_per_key, ordered_values, with_previous
+from funnelspark.operators.sequence import first_per_key, ordered_values, previous_edit_date
 from funnelspark.operators.transitions import expand_skipped_stages
 from funnelspark.plans import clean_sql as sql
 from funnelspark.plans import defaults
@@ -62,7 +62,7 @@ def with_ranks(df: DataFrame, funnel: Funnel = DEFAULT_FUNNEL) -> DataFrame:
 # ---- time in stage ----------------------------------------------------------------------
 def days_in_stage_rows(rows: DataFrame) -> DataFrame:
     """Days since the deal's previous row (by edit time, then id); 0 on the first."""
-    prev = with_previous(rows, ("edit_date",))
+    prev = previous_edit_date(rows)
     return prev.withColumn("days_in_stage", F.coalesce(
         F.datediff(F.col("edit_date"), F.col("prev_edit_date")), F.lit(0)).cast("int")).drop(
         "prev_edit_date")

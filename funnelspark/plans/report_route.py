@@ -22,7 +22,7 @@ from funnelspark.operators.joins import exclude_deals
 from funnelspark.operators.rates import (by_deal, membership_counts, stage_touches,
                                          window_memberships, window_table)
 from funnelspark.operators.relational import filter_fiscal_years, non_null_counts
-from funnelspark.operators.sequence import with_previous
+from funnelspark.operators.sequence import previous_edit_date
 from funnelspark.plans import clean_sql as sql
 from funnelspark.plans import defaults
 from funnelspark.plans.conversion import _grid, filled_counts
@@ -97,7 +97,7 @@ def export_stage_rows(spark: SparkSession, data_dir: str, funnel: Funnel = DEFAU
     rows = clean_export_rows(t.history_report, t.sales_users, None, funnel)
     rows = drop_fields(rows, [drop_field])
     rows = rows.filter(F.col("field").isin(list(funnel.history_fields)))
-    rows = with_previous(rows, ("edit_date",), ts="edit_ts", tiebreak="row_seq")
+    rows = previous_edit_date(rows, tiebreak="row_seq")
     rows = rows.withColumn("days_in_stage", F.coalesce(
         F.datediff(F.col("edit_date"), F.col("prev_edit_date")), F.lit(0)).cast("bigint"))
     return rows.withColumns({"fiscal_year": fiscal_year(F.col("edit_date")),
