@@ -54,4 +54,4 @@ def test_previous_row_lookups_split_deals_by_day(spark, data_dir):
     assert windows, text
     # the ordered look-back over raw rows is partitioned by deal and day; only the per-day
     # summary (bounded by the calendar) is partitioned by deal alone
-    assert any("_seq_day" in w and "opportunity_id" in w for w in windows)
+    assert any("edit_date" in w and "opportunity_id" in w for w in windows)
