@@ -158,10 +158,22 @@ def deal_latest_stage_stream(spark: SparkSession, landing_dir: str, out_dir: str
 
 
 def read_deal_latest_stage(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The keyed table of latest stages: the newest upsert per deal over all batches."""
     rows = read_upserted(spark, out_dir, "opportunity_id", ("edit_ts", "history_id"), ("stage",))
     return rows.select("opportunity_id", "stage", "edit_ts", "history_id")
 
 
+def compact_deal_latest_stage(spark: SparkSession, out_dir: str, target: str) -> DataFrame:
+    """Merge all upsert batches into one keyed table written as a new version at ``target``.
+
+    Readers of the compacted table no longer scan every batch; the merge is one
+    map-side-combined aggregation per deal. ``target`` must be a new path.
+    """
+    merged = read_deal_latest_stage(spark, out_dir)
+    merged.write.mode("errorifexists").parquet(target)
+    return spark.read.parquet(target)
+
+
 REPORT_DELTA_SCHEMA = "rank int, d_den long, d_num long"
 REPORT_STATE_SCHEMA = "member boolean, converted boolean"
 

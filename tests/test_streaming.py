@@ -67,6 +67,8 @@ def test_latest_stage_ignores_older_late_rows(spark, tmp_path):
     streams.deal_latest_stage_stream(spark, landing, out, ckpt)
     got = {r.opportunity_id: (r.stage, r.history_id) for r in streams.read_deal_latest_stage(spark, out).collect()}
     assert got == {"s1": ("Buying Process id.", 2), "s2": ("Short List", 4)}
+    compacted = streams.compact_deal_latest_stage(spark, out, str(tmp_path / "latest"))
+    assert {r.opportunity_id: (r.stage, r.history_id) for r in compacted.collect()} == got
 
 
 def test_report_stream_equals_batch_report(spark, tmp_path):
