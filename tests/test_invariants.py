@@ -164,3 +164,33 @@ def test_propensity_beats_chance_on_held_out_deals(spark, sf01):
     scores = propensity.win_propensity_model(spark, sf01)
     assert scores.count() == feats.filter(~F.col("closed")).count()
     assert scores.filter((F.col("win_probability") < 0) | (F.col("win_probability") > 1)).count() == 0
+
+
+def test_upsert_against_pandas(spark, sf01):
+    import datetime as dt
+
+    import pyarrow.parquet as pq
+
+    from funnelspark.plans import defaults, publish
+    stored = pq.read_table(os.path.join(sf01, "rate_records.parquet")).to_pandas()
+    report = conversion.conversion_report(spark, sf01).toPandas()
+    out = publish.stored_rates_upsert(spark, sf01).toPandas()
+    keys = set(zip(report["ToDate"], report["FromStage"]))
+    untouched = stored[[k not in keys for k in zip(stored["to_date"], stored["from_stage"])]]
+    # every untouched record is kept as it was
+    assert len(out) == len(untouched) + len(report)
+    merged = out.merge(untouched[["id"]], on="id", how="inner")
+    assert len(merged) == len(untouched)
+    # each report key appears once, with the smallest matched id or a fresh unique one
+    for r in report.itertuples():
+        rows = out[(out["to_date"] == r.ToDate) & (out["from_stage"] == r.FromStage)]
+        assert len(rows) == 1
+        row = rows.iloc[0]
+        matched = stored[(stored["to_date"] == r.ToDate) & (stored["from_stage"] == r.FromStage)]
+        if len(matched):
+            assert row["id"] == matched["id"].min()
+        else:
+            assert row["id"] not in set(stored["id"])
+        assert (row["numerator"], row["denominator"]) == (r.Numerator, r.Denominator)
+        assert row["created_ts"] == dt.datetime.combine(defaults.REPORT_DATE, dt.time())
+    assert out["id"].is_unique or len(untouched["id"]) != untouched["id"].nunique()
