@@ -37,7 +37,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from funnelspark.funnel import DEFAULT_FUNNEL, Funnel
-from funnelspark.functions.numeric import safe_ratio
 from funnelspark.operators.clean import is_midnight
 
 def touch_rows(rows: DataFrame, funnel: Funnel = DEFAULT_FUNNEL, end_of_day: bool = False,
@@ -164,14 +163,3 @@ def stage_grid(base: DataFrame, funnel: Funnel = DEFAULT_FUNNEL) -> DataFrame:
     """Every row of ``base`` repeated once per reported stage (rank, stage, label)."""
     return base.select("*", F.explode(funnel.reported_array()).alias("_s")) \
                .select(*[c for c in base.columns], "_s.rank", "_s.stage", "_s.label")
-
-
-def fill_counts(grid: DataFrame, counts: DataFrame, keys: list[str]) -> DataFrame:
-    """Left-join counts onto the full grid; missing cohorts become 0 of 0."""
-    out = grid.join(counts, keys, "left")
-    out = out.withColumns({c: F.coalesce(F.col(c), F.lit(0).cast("bigint"))
-                           for c in ("denominator", "numerator", "won_direct", "won_reached")})
-    return out.withColumns({
-        "rate": safe_ratio(F.col("numerator"), F.col("denominator")),
-        "won_direct_rate": safe_ratio(F.col("won_direct"), F.col("denominator")),
-        "won_reached_rate": safe_ratio(F.col("won_reached"), F.col("denominator"))})
