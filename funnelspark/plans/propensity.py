@@ -5,7 +5,8 @@ first close so that a closed deal is described as it looked while still open:
 moves, forward skips, regressions, highest and latest funnel rank, days in the
 funnel, plus its owner and account country. Closed deals train a logistic
 regression (Spark ML, distributed); a deterministic hash of the deal id holds
-out a share of them for evaluation; open deals are scored.
+out a share of them for evaluating the method; the published model is fitted on
+every closed deal and scores the open ones.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 from funnelspark.funnel import DEFAULT_FUNNEL, Funnel
 from funnelspark.operators.sequence import first_per_key
 from funnelspark.plans.deals import stage_changes, with_ranks
+from funnelspark.session import checkpoint_dir
 
 NUMERIC_FEATURES = ["moves", "skips", "regressions", "max_rank", "last_rank", "funnel_days",
                     "stages_seen"]
@@ -65,26 +67,39 @@ def propensity_pipeline() -> Pipeline:
 
 
 def held_out(df: DataFrame, share: float = 0.2) -> F.Column:
-    """Deterministic held-out flag from the deal id (stable across runs and data order)."""
+    """Deterministic evaluation flag from the deal id (stable across runs and data order)."""
     return (F.abs(F.xxhash64("opportunity_id")) % 1000) < int(share * 1000)
 
 
+def held_out_auc(spark: SparkSession, data_dir: str, share: float = 0.2,
+                 funnel: Funnel = DEFAULT_FUNNEL) -> float:
+    """Area under the ROC curve on a held-out share of closed deals, fitting on the rest.
+
+    An evaluation of the method only; the published scores come from a model
+    fitted on every closed deal (:func:`win_propensity_model`).
+    """
+    closed = deal_features(spark, data_dir, funnel).filter("closed")
+    model = propensity_pipeline().fit(closed.filter(~held_out(closed, share)))
+    return BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction",
+                                         metricName="areaUnderROC").evaluate(
+        model.transform(closed.filter(held_out(closed, share))))
+
+
 def train_propensity(spark: SparkSession, data_dir: str, funnel: Funnel = DEFAULT_FUNNEL
-                     ) -> tuple[PipelineModel, DataFrame, float]:
-    """Fit on closed deals outside the held-out share; returns (model, features, held-out AUC)."""
-    feats = deal_features(spark, data_dir, funnel).cache()
-    closed = feats.filter("closed")
-    train = closed.filter(~held_out(closed))
-    test = closed.filter(held_out(closed))
-    model = propensity_pipeline().fit(train)
-    auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction",
-                                        metricName="areaUnderROC").evaluate(model.transform(test))
-    return model, feats, auc
+                     ) -> tuple[PipelineModel, DataFrame]:
+    """Fit the pipeline on every closed deal; returns (model, features of all deals).
+
+    The features are checkpointed once: the fit passes over them many times and
+    scoring reads them again.
+    """
+    checkpoint_dir(spark)
+    feats = deal_features(spark, data_dir, funnel).checkpoint(eager=True)
+    return propensity_pipeline().fit(feats.filter("closed")), feats
 
 
 def win_propensity_model(spark: SparkSession, data_dir: str, funnel: Funnel = DEFAULT_FUNNEL) -> DataFrame:
     """Scores of every open deal: the modelled chance of reaching Closed Won."""
-    model, feats, _ = train_propensity(spark, data_dir, funnel)
+    model, feats = train_propensity(spark, data_dir, funnel)
     scored = model.transform(feats.filter(~F.col("closed")))
     return scored.select("opportunity_id", "owner_id", "account_country",
                          F.col("last_rank").cast("int").alias("last_rank"),

@@ -159,8 +159,8 @@ def test_expected_steps_on_a_closed_chain():
 
 
 def test_propensity_beats_chance_on_held_out_deals(spark, sf01):
-    _, feats, auc = propensity.train_propensity(spark, sf01)
-    assert auc > 0.7
+    assert propensity.held_out_auc(spark, sf01) > 0.7
+    _, feats = propensity.train_propensity(spark, sf01)
     scores = propensity.win_propensity_model(spark, sf01)
     assert scores.count() == feats.filter(~F.col("closed")).count()
     assert scores.filter((F.col("win_probability") < 0) | (F.col("win_probability") > 1)).count() == 0
