@@ -82,13 +82,45 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet`` with its declared schema."""
+class JdbcSource:
+    """The tables of a SQL database, read through Spark's JDBC source.
+
+    Any job accepts a ``JdbcSource`` wherever it takes a data folder. Tables
+    listed in ``partitions`` (name -> (column, lower, upper, parts)) are read
+    with that many parallel range queries; filters and column selections of
+    the jobs are pushed into the queries. Timestamps are read zone-less and
+    every column is cast to its declared type.
+    """
+
+    def __init__(self, url: str, properties: dict | None = None,
+                 partitions: dict[str, tuple] | None = None, names: dict[str, str] | None = None):
+        self.url = url
+        self.properties = dict(properties or {})
+        self.partitions = dict(partitions or {})
+        self.names = dict(names or {})
+
+    def read(self, spark: SparkSession, name: str) -> DataFrame:
+        from pyspark.sql import functions as F
+
+        from funnelspark.sources.jdbc import scan_jdbc
+        column, lower, upper, parts = self.partitions.get(name, (None, None, None, None))
+        props = {"preferTimestampNTZ": "true", **self.properties}
+        df = scan_jdbc(spark, self.url, self.names.get(name, name), column, lower, upper, parts, props)
+        by_lower = {c.lower(): c for c in df.columns}
+        return df.select(*[F.col(f"`{by_lower[f.name.lower()]}`").cast(f.dataType).alias(f.name)
+                           for f in SCHEMAS[name].fields])
+
+
+def read_table(spark: SparkSession, data_dir, name: str) -> DataFrame:
+    """Read table ``name`` with its declared schema: ``<data_dir>/<name>.parquet`` for a
+    folder, or the database table for a :class:`JdbcSource`."""
+    if isinstance(data_dir, JdbcSource):
+        return data_dir.read(spark, name)
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
 class Tables:
-    """Lazy accessors for the tables of one data folder."""
+    """Lazy accessors for the tables of one data folder (or one :class:`JdbcSource`)."""
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
@@ -100,6 +132,33 @@ class Tables:
         raise AttributeError(name)
 
 
+def write_jdbc_tables(spark: SparkSession, data_dir: str, url: str, names, properties: dict | None = None) -> None:
+    """Copy tables of a folder into a SQL database (strings as bounded VARCHARs so the
+    database can compare them in pushed filters; zone-less times as TIMESTAMP).
+
+    Some drivers reject the null text cells Spark binds with its default string
+    type (Derby does); fill or drop them first for such databases.
+    """
+    from pyspark.sql import functions as F
+    from pyspark.sql.types import StringType
+
+    declared = {StringType: "VARCHAR(4000)", TimestampNTZType: "TIMESTAMP", DateType: "DATE"}
+    for name in names:
+        schema = SCHEMAS[name]
+        types = ", ".join(f"{f.name} {declared[type(f.dataType)]}" for f in schema.fields
+                          if type(f.dataType) in declared)
+        df = read_table(spark, data_dir, name)
+        # JDBC drivers bind timestamps as java.sql.Timestamp; the session zone (UTC in
+        # build_session) turns the wall clock into that value and back on reading.
+        df = df.select(*[F.col(f.name).cast("timestamp") if isinstance(f.dataType, TimestampNTZType)
+                         else F.col(f.name) for f in schema.fields])
+        writer = df.write.format("jdbc").mode("overwrite") \
+            .option("url", url).option("dbtable", name).option("createTableColumnTypes", types)
+        for k, v in (properties or {}).items():
+            writer = writer.option(k, v)
+        writer.save()
+
+
 def write_history(history: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Store a history log partitioned by edit month (``edit_month=yyyy-MM``).
 

@@ -234,3 +234,24 @@ def test_records_written_with_spark_writer(spark, tmp_path):
     lines = [json.loads(r.value) for r in spark.read.text(out).collect()]
     assert sorted(x["FromStage__c"] for x in lines) == sorted(r.FromStage for r in statuses.collect())
     assert all(x["type"] == "Conversion_Rate__c" for x in lines)
+
+
+def test_jobs_read_a_sql_database(spark, data_root, tmp_path):
+    from funnelspark.plans import conversion, deals
+    from funnelspark.sources.tables import JdbcSource, read_table, write_jdbc_tables
+    src = os.path.join(data_root, "sf0.001")
+    folder = str(tmp_path / "copy")
+    # a copy whose empty text cells hold a made-up placeholder: the embedded test
+    # database cannot store null text the way Spark binds it
+    for name in ("stage_history", "opportunities", "sales_users"):
+        df = read_table(spark, src, name)
+        text = [f.name for f in df.schema.fields if f.dataType.simpleString() == "string"]
+        df.na.fill("(none)", subset=text).write.parquet(f"{folder}/{name}.parquet")
+    url = "jdbc:derby:memory:funnelspark_source;create=true"
+    write_jdbc_tables(spark, folder, url, ["stage_history", "opportunities", "sales_users"])
+    source = JdbcSource(url, partitions={"stage_history": ("history_id", 0, 10**12, 4)})
+    assert read_table(spark, source, "stage_history").count() == read_table(spark, folder, "stage_history").count()
+    for job in (conversion.conversion_report, conversion.conversion_backfill_weekly, deals.days_in_stage):
+        a = sorted(map(tuple, job(spark, folder).collect()))
+        b = sorted(map(tuple, job(spark, source).collect()))
+        assert a == b, job.__name__
