@@ -14,6 +14,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql.types import ArrayType, BinaryType, LongType, StringType, StructField, StructType
 
 from funnelspark.llm.texts import text_slices
 from funnelspark.session import scratch_path
@@ -205,14 +206,16 @@ def merge_spans(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.nd
     return starts[new], reach[np.append(new[1:], True)] if len(starts) else reach
 
 
-def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", window: int = WINDOW) -> DataFrame:
+def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", window: int = WINDOW,
+                   carry: str | None = None, as_text: bool = False) -> DataFrame:
     """Remove every byte covered by a string of ``window`` bytes that also starts earlier.
 
     Earlier means a smaller key, or a smaller start in the same text; strings are judged on
     the texts as they came and never cross them. One row per row of ``docs``: ``key``,
     ``n_bytes``, ``spans`` (start and end of each removed stretch, in bytes of UTF-8) and
-    ``kept`` (the other bytes). ``key`` must be an integer. A null text is empty. Rows that
-    repeat a key count as one text with the spans found in any of them.
+    ``kept`` (the other bytes; ``as_text`` makes it a string without the remains of characters
+    cut in two). ``key`` must be an integer. A null text is empty. Rows that repeat a key
+    count as one text with the spans found in any of them. ``carry`` names a column to return, too.
     """
     spark, path = docs.sparkSession, scratch_path(docs.sparkSession, "repeats")
     source = docs.select(F.col(key).cast("long").alias("doc"), F.col(text).alias("text"))
@@ -236,7 +239,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", win
         for batch in batches:
             for part in text_slices(batch, 1, 1 << 22):
                 sizes, spans, kept = [], [], []
-                for doc_text, starts, windows in zip(*(c.to_pylist() for c in part.columns[1:])):
+                for doc_text, starts, windows in zip(*(c.to_pylist() for c in part.columns[1:4])):
                     data = (doc_text or "").encode()
                     starts = np.array(starts or [], np.int64)
                     first, last = merge_spans(starts, np.minimum(starts + np.array(windows or [], np.int64) + window - 1, len(data)))
@@ -245,12 +248,18 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", win
                     spans.append([{"start": a, "end": b} for a, b in zip(edges[1:-1:2], edges[2:-1:2])])
                     kept.append(b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2])))
                 span = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
+                left = pa.array([k.decode("utf-8", "ignore") for k in kept], pa.string()) if as_text else pa.array(kept, pa.binary())
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0), pa.array(sizes, pa.int64()), pa.array(spans, span), pa.array(kept, pa.binary())],
-                    names=[key, "n_bytes", "spans", "kept"])
-
-    return source.join(repeats, "doc", "left").select("doc", "text", "starts", "windows").mapInArrow(
-        cut, f"`{key}` long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary")
+                    [part.column(0), pa.array(sizes, pa.int64()), pa.array(spans, span), left, *part.columns[4:]],
+                    names=schema.names)
+
+    carried = [F.col(carry)] if carry else []
+    whole = docs.select(F.col(key).cast("long").alias("doc"), F.col(text).alias("text"), *carried).join(repeats, "doc", "left")
+    whole = whole.select("doc", "text", "starts", "windows", *carried)
+    span = StructType([StructField("start", LongType()), StructField("end", LongType())])
+    schema = StructType([StructField(key, LongType()), StructField("n_bytes", LongType()), StructField("spans", ArrayType(span)),
+                         StructField("kept", StringType() if as_text else BinaryType()), *whole.schema.fields[4:]])
+    return whole.mapInArrow(cut, schema)
 
 
 def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:

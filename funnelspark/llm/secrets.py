@@ -230,6 +230,19 @@ class Tagger:
         return tags[::-1]
 
 
+def find_secrets(text: str, tagger: Tagger) -> list[tuple[str, int, int]]:
+    """Spans of all secrets, by start and then by kind in the order of ``KINDS``."""
+    spans = pattern_spans(text)
+    found = tagger.secrets(TOKEN.findall(text))
+    if found:
+        at = [m.span() for m in TOKEN.finditer(text)]
+        for first, last in found:
+            start, end = at[first][0], at[last][1]
+            if all(end <= s or e <= start for _, s, e in spans):
+                spans.append(("model", start, end))
+    return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0])))
+
+
 def scan_secrets(docs: DataFrame, keep: list[str], text: str = "text") -> DataFrame:
     """Add ``spans``, the secrets of every whole text, to the columns ``keep``.
 
@@ -240,34 +253,17 @@ def scan_secrets(docs: DataFrame, keep: list[str], text: str = "text") -> DataFr
     """
     field = fit_field()
     span = StructType([StructField("kind", StringType()), StructField("start", LongType()), StructField("end", LongType())])
-    added = StructType([StructField("spans", ArrayType(span))])
 
     def prepare():
         tagger = Tagger(*field)
+        return lambda texts: {"spans": [[{"kind": k, "start": s, "end": e} for k, s, e in find_secrets(t or "", tagger)]
+                                        for t in texts]}
+
+    return map_texts(docs, keep, text, StructType([StructField("spans", ArrayType(span))]), prepare)
 
-        def scan(texts):
-            out = []
-            for text in texts:
-                spans = pattern_spans(text or "")
-                found = tagger.secrets(TOKEN.findall(text or ""))
-                if found:
-                    at = [m.span() for m in TOKEN.finditer(text)]
-                    for first, last in found:
-                        start, end = at[first][0], at[last][1]
-                        if all(end <= s or e <= start for _, s, e in spans):
-                            spans.append(("model", start, end))
-                spans.sort(key=lambda s: (s[1], KINDS.index(s[0])))
-                out.append([{"kind": k, "start": s, "end": e} for k, s, e in spans])
-            return {"spans": out}
-        return scan
-
-    return map_texts(docs, keep, text, added, prepare)
-
-
-def redact(text: str | None, spans: list[tuple[int, int]], mark: str = "[secret]") -> str | None:
+
+def redact(text: str, spans: list[tuple[int, int]], mark: str = "[secret]") -> str:
     """The text with every span replaced by ``mark``; overlapping spans become one."""
-    if not text or not spans:
-        return text
     out, at = [], 0
     for start, end in sorted(spans):
         if start >= at:
@@ -276,6 +272,17 @@ def redact(text: str | None, spans: list[tuple[int, int]], mark: str = "[secret]
     return "".join(out) + text[at:]
 
 
+def redact_secrets(docs: DataFrame, keep: list[str], text: str = "text") -> DataFrame:
+    """Add ``clean``, every whole text with its secrets replaced, to the columns ``keep``; null stays null."""
+    field = fit_field()
+
+    def prepare():
+        tagger = Tagger(*field)
+        return lambda texts: {"clean": [t and redact(t, [s[1:] for s in find_secrets(t, tagger)]) for t in texts]}
+
+    return map_texts(docs, keep, text, StructType([StructField("clean", StringType())]), prepare)
+
+
 def _written(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
