@@ -135,7 +135,8 @@ def assemble_transactions(records: DataFrame) -> DataFrame:
     Requests and metadata name the capture they belong to in ``concurrent_to``; the three
     meet by grouping on that identifier. Of several requests or metadata records for one
     capture, the one with the smallest record id is taken. Records without a capture give
-    a row whose ``response`` fields are null. The payload takes part only if it is used.
+    a row whose ``response`` fields are null. Records without the column ``payload`` give
+    captures without it, which spares moving the payloads.
     """
     kind = F.col("record_type")
     main = kind.isin("response", "revisit")
@@ -143,7 +144,8 @@ def assemble_transactions(records: DataFrame) -> DataFrame:
     def one(column):
         return F.min(F.when(main, F.col(column))).alias(column)
 
-    kept = ["record_type", "target_uri", "refers_to", "payload_digest", "payload_bytes", "payload"]
+    kept = ["record_type", "target_uri", "refers_to", "payload_digest", "payload_bytes"]
+    kept += [c for c in records.columns if c == "payload"]
     note = F.struct("record_id", F.map_entries("fields").alias("fields"))
     grouped = records.groupBy(F.coalesce("concurrent_to", "record_id").alias("capture_id")).agg(
         *map(one, kept), F.min(F.when(kind == "request", F.struct("record_id", "target_uri"))).alias("request"),
@@ -157,7 +159,7 @@ def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive every page, read the archives back, and report how each page was stored."""
     path = scratch_path(spark, "archives")
     write_archives(spark.read.parquet(f"{data_dir}/pages.parquet"), path)
-    stored = assemble_transactions(read_records(spark, path))
+    stored = assemble_transactions(read_records(spark, path).drop("payload"))
     note = F.col("metadata.fields")
     return stored.select(note["page-id"].cast("long").alias("page_id"), "response.payload_bytes", "response.payload_digest",
                          "response.record_type", note["same-as-page"].cast("long").alias("refers_to"))
