@@ -26,56 +26,52 @@ DOCS_PER_SHARD = 4_096
 QUERY_TERMS = 16                # terms of the seed with the highest weight that other documents share
 K1, B = 1.2, 0.75
 CHUNK = re.compile(r"[^\x20\x09-\x0D]+")
-REMEMBERED_CHUNKS = 1_000_000   # per Python worker; the memory starts anew beyond
-MARKS = "!#$%&*+,-./:;<=>?@\\^_|~" + '"()[]{}'    # never part of a word for the tokenizer, whatever stands before
+# In text of code points below 256, what the tokenizer splits off before it merges: letters,
+# single numbers, contractions and runs of other marks.
+LETTERS, NUMBERS, SPACES = "a-zªµºß-öø-ÿ", "0-9²³¹¼-¾", r"\x09-\x0D\x20\x85\xA0"
+PIECE = re.compile(f"[{LETTERS}]+|[{NUMBERS}]|'(?:s|t|re|ve|m|ll|d)|[^{LETTERS}{NUMBERS}{SPACES}]+")
+REMEMBERED_PIECES = 1_000_000   # per Python worker; the memory starts anew beyond
 
 
-class ChunkIds(dict):
-    """Token ids of text between white space, as little-endian unsigned 16-bit or 32-bit numbers.
+class PieceIds(dict):
+    """Token ids of text without white space, as little-endian unsigned 16-bit or 32-bit numbers.
 
-    The tokenizer drops white space and never joins text across it, so a document's ids
-    are those of its chunks in order. It also folds case and separates letters from the
-    marks after them, so most new chunks are a word seen before with other marks.
+    The tokenizer folds case, drops white space and never merges across the pieces it splits
+    off first, so a document's ids are those of its pieces in order. Text with other
+    characters is only split at white space and the tokenizer does the rest.
     """
 
     def __init__(self, path: str):
         super().__init__()
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel
 
         self.tokenizer = Tokenizer.from_file(path)
-        size = self.tokenizer.get_vocab_size()
-        self.dtype = np.dtype("<u2" if size <= 1 << 16 else "<u4")
-        self.ends_word = np.array([(self.tokenizer.id_to_token(i) or "").endswith("</w>") for i in range(size)])
-        self.parts = {"": b""}
-
-    def add(self, chunks: set[str]) -> None:
-        if len(self) > REMEMBERED_CHUNKS:
+        self.merge = self.tokenizer.model.tokenize
+        self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        spelled = ByteLevel(add_prefix_space=False, use_regex=False)
+        self.spelling = {i: spelled.pre_tokenize_str(chr(i))[0][0] for i in range(128, 256)}
+
+    def __missing__(self, piece: str) -> bytes:
+        if piece.isalpha() and max(piece) < "\u0100":       # one piece for certain: straight to the merges
+            ids = [t.id for t in self.merge(piece.lower().translate(self.spelling))]
+        else:
+            ids = self.tokenizer.encode(piece, add_special_tokens=False).ids
+        found = self[piece] = np.array(ids, self.dtype).tobytes()
+        return found
+
+    def pieces(self, text: str) -> list[str]:
+        try:
+            text.encode("latin-1")
+        except UnicodeEncodeError:
+            return CHUNK.findall(text)
+        return PIECE.findall(text.lower()) if "<|" not in text else CHUNK.findall(text)   # may name a special token
+
+    def ids(self, text: str) -> bytes:
+        """Ids of a whole text."""
+        if len(self) > REMEMBERED_PIECES:
             self.clear()
-            self.parts = {"": b""}
-        new = list(chunks.difference(self))
-        words = [c if c.isalpha() else c.rstrip(MARKS) for c in new]
-        words = [w.lower() if w.isascii() and w.isalpha() else w if w.isalpha() and "İ" not in w else c
-                 for w, c in zip(words, new)]               # the lower case of that letter ends in a mark
-        marks = [c[len(w):] for w, c in zip(words, new)]
-        self._add_parts({*words, *marks})
-        find = self.parts.__getitem__
-        self.update(zip(new, map(bytes.__add__, map(find, words), map(find, marks))))
-
-    def _add_parts(self, parts: set[str]) -> None:
-        new = parts.difference(self.parts)
-        words = [p for p in new if p.isalpha()]
-        for start in range(0, len(words), 1000):            # one call for many words: each ends in one token
-            some = words[start:start + 1000]
-            found = self.tokenizer.encode_batch_fast([" ".join(some)], add_special_tokens=False)[0]
-            ids = np.array(found.ids, self.dtype)
-            ends = np.flatnonzero(self.ends_word[ids]) + 1
-            if len(ends) == len(some):
-                data, width = ids.tobytes(), self.dtype.itemsize
-                edges = [0, *(ends * width).tolist()]
-                self.parts.update(zip(some, map(data.__getitem__, map(slice, edges, edges[1:]))))
-        rest = [p for p in new if p not in self.parts]
-        for part, found in zip(rest, self.tokenizer.encode_batch(rest, add_special_tokens=False)):
-            self.parts[part] = np.array(found.ids, self.dtype).tobytes()
+        return b"".join(map(self.__getitem__, self.pieces(text)))
 
 
 def tokenize_windows(docs: DataFrame, tokenizer_file: str, key: str = "doc_id", text: str = "text",
@@ -91,17 +87,15 @@ def tokenize_windows(docs: DataFrame, tokenizer_file: str, key: str = "doc_id",
 
     def run(batches):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"      # Spark already runs one task per core
-        gc.freeze()                                         # the memory of chunks is large and has no cycles
-        known = worker_memory(f"chunks of {tokenizer_file}", lambda: ChunkIds(tokenizer_file))
+        gc.freeze()                                         # the memory of pieces is large and has no cycles
+        known = worker_memory(f"pieces of {tokenizer_file}", lambda: PieceIds(tokenizer_file))
         width = known.dtype.itemsize
         end = np.array([END_OF_DOCUMENT], known.dtype).tobytes()
         for batch in batches:
             for part in text_slices(batch, 1, 1 << 20):
-                chunks = [CHUNK.findall(t or "") for t in part.column(1).to_pylist()]
-                known.add(set().union(*chunks))
                 rows, starts, totals, ids = [], [], [], []
-                for i, found in enumerate(chunks):
-                    data = b"".join(map(known.__getitem__, found)) + end
+                for i, text in enumerate(part.column(1).to_pylist()):
+                    data = known.ids(text or "") + end
                     for start in range(0, len(data), window * width):
                         rows.append(i)
                         starts.append(start // width)
