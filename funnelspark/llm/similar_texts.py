@@ -106,23 +106,28 @@ def region_keys(ngrams: np.ndarray, percent: int, known: dict) -> np.ndarray:
 
 
 def join_region(size: int, distance: Callable[[int, np.ndarray], tuple[np.ndarray, np.ndarray]],
-                reach: float) -> Iterator[tuple[int, np.ndarray]]:
-    """Links that connect whatever is connected in a region, without comparing all pairs.
+                reach: float) -> np.ndarray:
+    """The first member that each member of a region is connected with, without comparing all pairs.
 
     ``distance(pivot, others)`` returns distances and whether each of the others links with
     the pivot; linked members are never more than ``reach`` apart. The pivot's ball is one
-    component through it, so of the ball only members within reach of the rest stay.
+    component through it, so of the ball only members within reach of the rest stay, and
+    nothing is left to do once all that stay are connected.
     """
-    active = np.arange(size)
-    while len(active) > 1:
+    label = np.arange(size)
+    active = label
+    while len(active) > 1 and (label[active] != label[active[0]]).any():
         pivot, others = int(active[0]), active[1:]
         away, linked = distance(pivot, others)
         if linked.any():
-            yield pivot, others[linked]
+            joined = np.unique(label[np.append(others[linked], pivot)])
+            if len(joined) > 1:
+                label[np.isin(label, joined)] = joined[0]
             if linked.all():
-                return
+                break
             linked = linked & (away < away[~linked].min() - reach)
         active = others[~linked]
+    return label
 
 
 def _groups(batches, key: str) -> Iterator[pa.RecordBatch]:
@@ -163,14 +168,15 @@ def _several(rows: np.ndarray) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(r) for r in rows], names=["region", "set_id"])
 
 
-def _edges(pairs: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
-    both = [np.concatenate(side) if pairs else np.zeros(0, np.int64) for side in (zip(*pairs) if pairs else ((), ()))]
-    return pa.RecordBatch.from_arrays([pa.array(side) for side in both], names=["a", "b"])
+def _edges(ids: np.ndarray, label: np.ndarray) -> pa.RecordBatch:
+    """An edge from the first member of each component to each other one."""
+    others = np.flatnonzero(label != np.arange(len(ids)))
+    return pa.RecordBatch.from_arrays([pa.array(ids[label[others]]), pa.array(ids[others])], names=["a", "b"])
 
 
 def _sketch_links(batches, percent: int):
     """Connects sets of a region whose counts don't rule a link out."""
-    pairs, held = [], 0
+    found, held = [], 0
     for rows in _groups(batches, "region"):
         ids, sizes = rows.column("set_id").to_numpy(), rows.column("n_ngrams").to_numpy()
         counts = np.frombuffer(b"".join(rows.column("sketch").to_pylist()), np.uint8).reshape(-1, SKETCH).astype(np.int16)
@@ -180,13 +186,13 @@ def _sketch_links(batches, percent: int):
             near = away * (100 + percent) <= (sizes[others] + sizes[pivot]) * (100 - percent)
             return away, near & (np.minimum(sizes[others], sizes[pivot]) * 100 >= np.maximum(sizes[others], sizes[pivot]) * percent)
 
-        for pivot, others in join_region(len(ids), distance, 2 * sizes.max() * (100 - percent) / (100 + percent)):
-            pairs.append((np.full(len(others), ids[pivot]), ids[others]))
-            held += len(others)
-        if held > 100_000:
-            yield _edges(pairs)
-            pairs, held = [], 0
-    yield _edges(pairs)
+        found.append(_edges(ids, join_region(len(ids), distance, 2 * sizes.max() * (100 - percent) / (100 + percent))))
+        held += found[-1].num_rows
+        if held > 100_000 or len(found) > 10_000:
+            yield pa.concat_batches(found)
+            found, held = [], 0
+    if found:
+        yield pa.concat_batches(found)
 
 
 def jaccard(pivot: np.ndarray, flat: np.ndarray, starts: np.ndarray, sizes: np.ndarray, percent: int):
@@ -208,8 +214,7 @@ def _set_links(batches, percent: int):
             starts = np.concatenate([[0], np.cumsum(sizes)[:-1]])
             return jaccard(sets[pivot], np.concatenate([sets[i] for i in others]), starts, sizes, percent)
 
-        found = join_region(len(ids), distance, 1 - percent / 100 + 1e-9)
-        yield _edges([(np.full(len(others), ids[pivot]), ids[others]) for pivot, others in found])
+        yield _edges(ids, join_region(len(ids), distance, 1 - percent / 100 + 1e-9))
 
 
 def _thin_out(sets: DataFrame, percent: int, most: int, save: Callable[[DataFrame, str], DataFrame]):
@@ -288,7 +293,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", ng
                .sortWithinPartitions("region", "set_id").mapInArrow(_shared_regions, "region long, set_id long"))
     sketches = described.select("set_id", "n_ngrams", "sketch").dropDuplicates(["set_id"])
     candidates = (members.join(sketches, "set_id").repartition("region").sortWithinPartitions("region", "set_id")
-                  .mapInArrow(lambda batches: _sketch_links(batches, percent), "a long, b long"))
+                  .mapInArrow(lambda batches: _sketch_links(batches, percent), "a long, b long").distinct())
     regions = connected_components(candidates).select(F.col("node").alias("set_id"), F.col("component").alias("region"))
 
     one_each = described.groupBy("set_id").agg(F.min(key).alias(key)).join(regions, "set_id")
