@@ -114,8 +114,7 @@ def join_region(size: int, distance: Callable[[int, np.ndarray], tuple[np.ndarra
     component through it, so of the ball only members within reach of the rest stay, and
     nothing is left to do once all that stay are connected.
     """
-    label = np.arange(size)
-    active = label
+    label, active = np.arange(size), np.arange(size)
     while len(active) > 1 and (label[active] != label[active[0]]).any():
         pivot, others = int(active[0]), active[1:]
         away, linked = distance(pivot, others)
@@ -130,24 +129,31 @@ def join_region(size: int, distance: Callable[[int, np.ndarray], tuple[np.ndarra
     return label
 
 
-def _groups(batches, key: str) -> Iterator[pa.RecordBatch]:
-    """The rows of each value of ``key`` together; the rows come ordered by it."""
+def _whole_regions(batches) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """Rows of complete regions with the first row of each; the rows come ordered by region."""
     held = []
+
+    def block():
+        rows = pa.concat_batches(held)
+        values = rows.column("region").to_numpy()
+        return rows, np.flatnonzero(np.append(True, values[1:] != values[:-1]))
+
     for batch in batches:
         if not batch.num_rows:
             continue
-        values = batch.column(key).to_numpy()
-        cuts = [0, *(np.flatnonzero(np.diff(values)) + 1), batch.num_rows]
-        if held and held[0].column(key)[0].as_py() != values[0]:
-            yield pa.concat_batches(held)
+        values = batch.column("region").to_numpy()
+        last = int(np.searchsorted(values, values[-1]))
+        if held and (last or held[-1].column("region")[0].as_py() != values[0]):
+            held.append(batch.slice(0, last))
+            yield block()
             held = []
-        for start, end in zip(cuts, cuts[1:]):
-            if start and held:
-                yield pa.concat_batches(held)
-                held = []
-            held.append(batch.slice(start, end - start))
+        elif last:
+            held = [batch.slice(0, last)]
+            yield block()
+            held = []
+        held.append(batch.slice(last))
     if held:
-        yield pa.concat_batches(held)
+        yield block()
 
 
 def _shared_regions(batches):
@@ -175,24 +181,28 @@ def _edges(ids: np.ndarray, label: np.ndarray) -> pa.RecordBatch:
 
 
 def _sketch_links(batches, percent: int):
-    """Connects sets of a region whose counts don't rule a link out."""
-    found, held = [], 0
-    for rows in _groups(batches, "region"):
+    """Connects sets of a region whose counts don't rule a link out.
+
+    The first set of every region is compared with the others for all regions at once; most
+    are settled by that.
+    """
+    for rows, first in _whole_regions(batches):
         ids, sizes = rows.column("set_id").to_numpy(), rows.column("n_ngrams").to_numpy()
         counts = np.frombuffer(b"".join(rows.column("sketch").to_pylist()), np.uint8).reshape(-1, SKETCH).astype(np.int16)
 
-        def distance(pivot, others):
-            away = np.abs(counts[others] - counts[pivot]).sum(1)
-            near = away * (100 + percent) <= (sizes[others] + sizes[pivot]) * (100 - percent)
-            return away, near & (np.minimum(sizes[others], sizes[pivot]) * 100 >= np.maximum(sizes[others], sizes[pivot]) * percent)
+        def compare(a, b, sizes=sizes, counts=counts):
+            away = np.abs(counts[a] - counts[b]).sum(1)
+            small, large = np.minimum(sizes[a], sizes[b]), np.maximum(sizes[a], sizes[b])
+            return away, (away * (100 + percent) <= (small + large) * (100 - percent)) & (small * 100 >= large * percent)
 
-        found.append(_edges(ids, join_region(len(ids), distance, 2 * sizes.max() * (100 - percent) / (100 + percent))))
-        held += found[-1].num_rows
-        if held > 100_000 or len(found) > 10_000:
-            yield pa.concat_batches(found)
-            found, held = [], 0
-    if found:
-        yield pa.concat_batches(found)
+        ends = np.append(first[1:], len(ids))
+        label = np.repeat(first, ends - first)
+        settled = np.logical_and.reduceat(compare(label, np.arange(len(ids)))[1], first)
+        for start, end in zip(first[~settled].tolist(), ends[~settled].tolist()):
+            reach = 2 * sizes[start:end].max() * (100 - percent) / (100 + percent)
+            label[start:end] = start + join_region(
+                end - start, lambda pivot, others, at=start: compare(at + pivot, at + others), reach)
+        yield _edges(ids, label)
 
 
 def jaccard(pivot: np.ndarray, flat: np.ndarray, starts: np.ndarray, sizes: np.ndarray, percent: int):
@@ -205,16 +215,19 @@ def jaccard(pivot: np.ndarray, flat: np.ndarray, starts: np.ndarray, sizes: np.n
 
 def _set_links(batches, percent: int):
     """Connects linked sets of each region."""
-    for rows in _groups(batches, "region"):
-        ids = rows.column("set_id").to_numpy()
-        sets = [np.frombuffer(s, np.uint64) for s in rows.column("ngrams").to_pylist()]
-
-        def distance(pivot, others):
-            sizes = np.array([len(sets[i]) for i in others])
-            starts = np.concatenate([[0], np.cumsum(sizes)[:-1]])
-            return jaccard(sets[pivot], np.concatenate([sets[i] for i in others]), starts, sizes, percent)
-
-        yield _edges(ids, join_region(len(ids), distance, 1 - percent / 100 + 1e-9))
+    for rows, first in _whole_regions(batches):
+        ids, all_sets = rows.column("set_id").to_numpy(), rows.column("ngrams")
+        label = np.arange(len(ids))
+        for start, end in zip(first.tolist(), [*first[1:].tolist(), len(ids)]):
+            sets = [np.frombuffer(s, np.uint64) for s in all_sets.slice(start, end - start).to_pylist()]
+
+            def distance(pivot, others, sets=sets):
+                sizes = np.array([len(sets[i]) for i in others])
+                starts = np.concatenate([[0], np.cumsum(sizes)[:-1]])
+                return jaccard(sets[pivot], np.concatenate([sets[i] for i in others]), starts, sizes, percent)
+
+            label[start:end] = start + join_region(end - start, distance, 1 - percent / 100 + 1e-9)
+        yield _edges(ids, label)
 
 
 def _thin_out(sets: DataFrame, percent: int, most: int, save: Callable[[DataFrame, str], DataFrame]):
