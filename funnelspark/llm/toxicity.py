@@ -64,7 +64,8 @@ def toxic_passages(toxic: list[bytes], grams: dict[bytes, float]) -> list[bytes]
     def inside(word):
         return [word[i:i + GRAM_BYTES] for i in range(len(word) - GRAM_BYTES + 1)]
 
-    weighed = [(sum(grams.get(g, 0.0) for g in inside(b" " + w + b" ")), w) for w, n in words.items() if n > 2]
+    weighed = [(sum(grams.get(g, 0.0) for g in inside(b" " + w + b" ")), w)
+               for w, n in words.items() if 500 * n > len(toxic)]
     covered, passages = set(), []
     for weight, word in sorted(weighed, key=lambda x: (-x[0], x[1])):
         if weight <= 0 or len(passages) >= MAX_PASSAGES:
@@ -121,26 +122,35 @@ def _logistic(features: np.ndarray, targets: np.ndarray, weights: np.ndarray) ->
     return beta
 
 
+def train_dictionaries(toxic: list[bytes], ordinary: list[bytes]) -> tuple[bytes, bytes]:
+    """The toxic and the ordinary dictionary, alike but for the passages that only toxic texts share."""
+    passages = b"".join(reversed(toxic_passages(toxic, distinctive_grams(toxic, ordinary))))
+    common = b" ".join(w for w, _ in reversed(
+        Counter(w for t in ordinary for w in sorted(set(t.split()))).most_common(COMMON_WORDS)))
+    return common + passages + b" " * 8, common + b"\1" * len(passages) + b" " * 8
+
+
 def train_toxicity(texts: list[str], toxic: list[int], prior: float) -> ToxicityModel:
-    """Train on labelled texts: two in three build the dictionaries, the rest calibrate them.
+    """Train on labelled texts; each third is calibrated with dictionaries from the other two.
 
     ``prior`` is the share of toxic texts among all labelled ones, whatever the sample's own share.
     """
     data = [(t.encode(), y) for t, y in zip(texts, toxic) if t]
-    build = [d for i, d in enumerate(data) if i % 3]
-    bad, good = [t for t, y in build if y], [t for t, y in build if not y]
-    held = [d for i, d in enumerate(data) if i % 3 == 0]
-    targets = np.array([y for _, y in held], float)
-    if not bad or not good or not 0 < targets.sum() < len(targets):
+    data = [d for d in data if d[1]] + [d for d in data if not d[1]]        # every third has both kinds
+    n_toxic = sum(bool(y) for _, y in data)
+    if min(n_toxic, len(data) - n_toxic) < 3:
         return ToxicityModel(b"", b"", (), prior)
-    passages = b"".join(reversed(toxic_passages(bad, distinctive_grams(bad, good))))
-    common = b" ".join(w for w, _ in reversed(
-        Counter(w for t in good for w in sorted(set(t.split()))).most_common(COMMON_WORDS)))
-    pair = (common + passages + b" " * 8, common + b"\1" * len(passages) + b" " * 8)
-    share = targets.mean()
-    weights = np.where(targets == 1, prior / share, (1 - prior) / (1 - share))
-    beta = _logistic(_features([t for t, _ in held], *pair), targets, weights)
-    return ToxicityModel(*pair, tuple(beta.tolist()), prior)
+    features, targets = [], []
+    for third in range(3):
+        rest, held = [d for i, d in enumerate(data) if i % 3 != third], data[third::3]
+        pair = train_dictionaries([t for t, y in rest if y], [t for t, y in rest if not y])
+        features.append(_features([t for t, _ in held], *pair))
+        targets += [float(y) for _, y in held]
+    targets = np.array(targets)
+    weights = np.where(targets == 1, prior / targets.mean(), (1 - prior) / (1 - targets.mean()))
+    beta = _logistic(np.concatenate(features), targets, weights)
+    return ToxicityModel(*train_dictionaries(*([t for t, y in data if bool(y) == kind] for kind in (True, False))),
+                         tuple(beta.tolist()), prior)
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text",
