@@ -3,9 +3,9 @@
 Spark does the heavy part: counting moves ``(from, to)`` over the whole log,
 with map-side combining. The result has one row per distinct pair of stage
 values, so its size is bounded by the stage vocabulary, not by the log. The
-linear systems are then solved on that small table in a single pandas task
-(a guarded group of one); a vocabulary larger than ``MAX_STATES`` is refused
-rather than silently approximated.
+linear systems are then solved on that small table in one pandas task by
+eliminating one state after another. Only observed moves are stored, so memory
+follows the table and not the square of the number of states.
 """
 
 from __future__ import annotations
@@ -15,7 +15,6 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_STATES = 20_000
 CHAIN_SCHEMA = "state string, exits long, win_probability double, steps double"
 
 
@@ -25,14 +24,47 @@ def move_counts(rows: DataFrame) -> DataFrame:
             .groupBy("old_value", "new_value").agg(F.count(F.lit(1)).alias("n")))
 
 
-def _reach(adj: np.ndarray, targets: np.ndarray) -> np.ndarray:
-    """States from which some target state is reachable along positive moves."""
-    reach = targets.copy()
-    while True:
-        nxt = reach | (adj[:, reach].sum(axis=1) > 0)
-        if (nxt == reach).all():
-            return reach
-        reach = nxt
+def _reaching(rows: dict[str, dict[str, float]], targets: set[str]) -> set[str]:
+    """States from which some target can be reached, the targets included."""
+    before: dict[str, list[str]] = {}
+    for state, moves in rows.items():
+        for other in moves:
+            before.setdefault(other, []).append(state)
+    found, open_states = set(targets), list(targets)
+    while open_states:
+        new = set(before.get(open_states.pop(), ())) - found
+        found |= new
+        open_states += new
+    return found
+
+
+def _solve(rows: dict[str, dict[str, float]], right: dict[str, float]) -> dict[str, float]:
+    """Solve ``x(a) = right(a) + sum_b rows[a][b] x(b)`` over the keys of ``right``.
+
+    States with few moves go first, which keeps the rows of the others short.
+    """
+    left = {a: {b: w for b, w in rows.get(a, {}).items() if b in right} for a in right}
+    right, entering = dict(right), {a: set() for a in right}
+    for a, moves in left.items():
+        for b in moves:
+            entering[b].add(a)
+    order = sorted(right, key=lambda s: (len(left[s]) * len(entering[s]), s))
+    for s in order:
+        stay = 1.0 - left[s].pop(s, 0.0)
+        left[s] = {b: w / stay for b, w in left[s].items()}
+        right[s] /= stay
+        for b in left[s]:
+            entering[b].discard(s)
+        for a in entering[s] - {s}:
+            weight = left[a].pop(s)
+            right[a] += weight * right[s]
+            for b, w in left[s].items():
+                left[a][b] = left[a].get(b, 0.0) + weight * w
+                entering[b].add(a)
+    solved: dict[str, float] = {}
+    for s in reversed(order):
+        solved[s] = right[s] + sum(w * solved[b] for b, w in left[s].items())
+    return solved
 
 
 def solve_chain(moves: pd.DataFrame, won: str, lost: tuple[str, ...], certain: float = 1e-9) -> pd.DataFrame:
@@ -43,44 +75,24 @@ def solve_chain(moves: pd.DataFrame, won: str, lost: tuple[str, ...], certain: f
     ``steps`` solves ``e(a) = 1 + sum_b P(a, b) e(b)`` over the states from which
     absorption is certain and is null elsewhere.
     """
-    states = sorted(set(moves["old_value"]) | set(moves["new_value"]) | {won, *lost})
-    if len(states) > MAX_STATES:
-        raise ValueError(f"{len(states)} distinct stage values exceed the solver bound {MAX_STATES}")
-    idx = {s: i for i, s in enumerate(states)}
-    n = len(states)
-    counts = np.zeros((n, n))
-    for a, b, c in moves[["old_value", "new_value", "n"]].itertuples(index=False):
-        counts[idx[a], idx[b]] += c
-    exits = counts.sum(axis=1)
-    absorbing = np.zeros(n, bool)
-    for s in (won, *lost):
-        absorbing[idx[s]] = True
-    P = np.divide(counts, exits[:, None], out=np.zeros_like(counts), where=exits[:, None] > 0)
-    P[absorbing] = 0.0
-    adj = P > 0
-
-    def absorption(target_mask: np.ndarray) -> np.ndarray:
-        prob = target_mask.astype(float)
-        live = _reach(adj, target_mask) & ~absorbing
-        if live.any():
-            Q = P[np.ix_(live, live)]
-            r = P[np.ix_(live, target_mask)].sum(axis=1)
-            prob[live] = np.linalg.solve(np.eye(live.sum()) - Q, r)
-        return np.clip(prob, 0.0, 1.0)
-
-    won_mask = np.zeros(n, bool)
-    won_mask[idx[won]] = True
-    p_win = absorption(won_mask)
-    p_any = absorption(absorbing)
-    steps = np.full(n, np.nan)
-    sure = (p_any >= 1.0 - certain) & ~absorbing
-    if sure.any():
-        Q = P[np.ix_(sure, sure)]
-        steps[sure] = np.linalg.solve(np.eye(sure.sum()) - Q, np.ones(sure.sum()))
-    out = pd.DataFrame({"state": states, "exits": exits.astype("int64"), "win_probability": p_win,
-                        "steps": steps})
-    has_exits = out["state"].isin(set(moves["old_value"]))
-    return out[(~pd.Series(absorbing)) & has_exits].reset_index(drop=True)
+    exits = moves.groupby("old_value")["n"].sum().to_dict()
+    closed = {won, *lost}
+    rows: dict[str, dict[str, float]] = {}
+    for a, b, n in moves[["old_value", "new_value", "n"]].itertuples(index=False):
+        if a not in closed:
+            rows.setdefault(a, {})[b] = rows.get(a, {}).get(b, 0.0) + n / exits[a]
+
+    def absorption(targets: set[str]) -> dict[str, float]:
+        live = _reaching(rows, targets) - closed
+        return _solve(rows, {a: sum(w for b, w in rows[a].items() if b in targets) for a in live})
+
+    wins, any_close = absorption({won}), absorption(closed)
+    steps = _solve(rows, {a: 1.0 for a, p in any_close.items() if p >= 1.0 - certain})
+    states = sorted(rows)
+    return pd.DataFrame({
+        "state": states, "exits": np.array([exits[s] for s in states], "int64"),
+        "win_probability": [min(1.0, max(0.0, wins.get(s, 0.0))) for s in states],
+        "steps": np.array([steps.get(s, np.nan) for s in states], float)})
 
 
 def absorbing_chain(rows: DataFrame, won: str, lost: tuple[str, ...]) -> DataFrame:

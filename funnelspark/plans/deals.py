@@ -184,7 +184,7 @@ def weekly_stage_inventory(spark: SparkSession, data_dir: str, as_of=defaults.AS
     # (days and time of day, so no time zone enters the arithmetic)
     ts = F.col("edit_ts")
     seconds = (F.datediff(F.to_date(ts), F.lit(dates[0])).cast("long") * 86400
-               + F.hour(ts) * 3600 + F.minute(ts) * 60 + F.second(ts))
+               + F.hour(ts) * 3600 + F.minute(ts) * 60 + F.extract(F.lit("SECOND"), ts).cast("double"))
     idx = F.least(F.greatest(F.ceil(seconds / F.lit(7 * 86400)), F.lit(0)), F.lit(weeks - 1)).cast("int")
     last = (rows.groupBy("opportunity_id", idx.alias("i"))
             .agg(F.max(F.struct("edit_ts", "history_id", "new_value")).alias("_l")))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from funnelspark.funnel import DEFAULT_FUNNEL, Funnel
+from funnelspark.session import checkpoint_dir
 from funnelspark.sources.tables import STAGE_HISTORY, Tables, write_history
 
 HISTORY_COLUMNS = STAGE_HISTORY.fieldNames()
@@ -82,6 +83,7 @@ def split_quarantine(spark: SparkSession, data_dir: str, clean_path: str, quaran
     """Write valid rows once each to ``clean_path`` and the rest, with reasons, to
     ``quarantine_path``. The flagged rows are checkpointed first so both writes
     read the same result. Returns the per-row validation table."""
+    checkpoint_dir(spark)
     flagged = flagged_history(spark, data_dir).checkpoint()
     flagged.filter("valid").select(*HISTORY_COLUMNS).write.mode("overwrite").parquet(clean_path)
     flagged.filter(~F.col("valid")).select(
@@ -135,12 +137,16 @@ def monthly_active_deals_approx(spark: SparkSession, data_dir: str, rsd: float =
     """Approximate distinct deals with any edit per month, and exact distinct rows.
 
     The deal count is a HyperLogLog++ estimate (``rsd`` relative standard
-    deviation), mergeable across partitions at a fixed size per month.
+    deviation), mergeable across partitions at a fixed size per month. It has an
+    aggregate of its own: beside an exact distinct count, Spark would keep one
+    sketch per history id.
     """
-    history = Tables(spark, data_dir).stage_history
-    return (history.groupBy(F.year("edit_ts").alias("year"), F.month("edit_ts").alias("month"))
-            .agg(F.approx_count_distinct("opportunity_id", rsd).cast("bigint").alias("approx_deals"),
-                 F.count_distinct("history_id").alias("rows")))
+    history = Tables(spark, data_dir).stage_history.withColumns(
+        {"year": F.year("edit_ts"), "month": F.month("edit_ts")})
+    deals = history.groupBy("year", "month").agg(
+        F.approx_count_distinct("opportunity_id", rsd).cast("bigint").alias("approx_deals"))
+    rows = history.groupBy("year", "month").agg(F.count_distinct("history_id").alias("rows"))
+    return deals.join(rows, ["year", "month"])
 
 
 # ---- SQL statements of the default jobs (independent references for tests) ----------------

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -36,6 +37,18 @@ EXPORT_COLUMNS = ["opportunity_id", "event", "field", "old_value", "new_value",
                   "account_country", "pair"]
 
 
+def with_row_order(report: DataFrame) -> DataFrame:
+    """Add ``row_seq``, each row's place in the export: file, then row in it.
+
+    Spark takes large files first, so its own row numbers don't follow the export.
+    They serve only where the rows don't come from files.
+    """
+    try:
+        return report.withColumn("row_seq", F.struct("_metadata.file_path", "_metadata.row_index"))
+    except AnalysisException:
+        return report.withColumn("row_seq", F.monotonically_increasing_id())
+
+
 def clean_export_rows(report: DataFrame, users: DataFrame, partner_ids: DataFrame | None = None,
                       funnel: Funnel = DEFAULT_FUNNEL) -> DataFrame:
     """Export data rows, partner deals removed, cleaned like the history log.
@@ -43,7 +56,7 @@ def clean_export_rows(report: DataFrame, users: DataFrame, partner_ids: DataFram
     Keeps a ``row_seq`` column (load order) as the tie-breaker for rows edited
     in the same minute.
     """
-    rows = typed_report_rows(report.withColumn("row_seq", F.monotonically_increasing_id()))
+    rows = typed_report_rows(with_row_order(report))
     if partner_ids is not None:
         rows = exclude_deals(rows, partner_ids)
     rows = apply_clean_rules(rows, users, funnel)

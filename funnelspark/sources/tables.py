@@ -164,10 +164,11 @@ def write_history(history: DataFrame, path: str, mode: str = "overwrite") -> Non
 
     Readers get the partition column back through partition discovery, and
     every time filter of the jobs then skips the months outside its range.
-    Rows are clustered by month before writing so each task writes few files.
+    Rows are clustered by month before writing so each task writes few files; Spark
+    splits months that are too large for one task.
     """
     from pyspark.sql import functions as F
 
     month = F.date_format(F.col("edit_ts"), "yyyy-MM")
-    (history.withColumn("edit_month", month).repartition("edit_month")
+    (history.withColumn("edit_month", month).hint("rebalance", F.col("edit_month"))
      .write.mode(mode).partitionBy("edit_month").parquet(path))

@@ -42,15 +42,16 @@ def use_rocksdb_state(spark: SparkSession) -> None:
         spark.conf.set(key, ROCKSDB_PROVIDER)
 
 
-def history_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
+def history_stream(spark: SparkSession, landing_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """The landing folder as a stream with the declared history schema.
 
-    Files are taken oldest first, ``files_per_batch`` per micro-batch.
+    Files are taken oldest first, as many per micro-batch as Spark takes by itself
+    unless ``files_per_batch`` says otherwise.
     """
-    return (spark.readStream.schema(STAGE_HISTORY)
-            .option("maxFilesPerTrigger", files_per_batch)
-            .option("latestFirst", "false")
-            .parquet(landing_dir))
+    reader = spark.readStream.schema(STAGE_HISTORY).option("latestFirst", "false")
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(landing_dir)
 
 
 def _batch_path(out_dir: str, batch_id: int) -> str:

@@ -11,7 +11,7 @@ from builders import EDGE_HISTORY, write_tables
 from funnelspark.plans import publish
 from funnelspark.plans.conversion import conversion_report, weekly_as_of_dates
 from funnelspark.plans.report_route import write_clean_export
-from funnelspark.sources.records import FileTransport, flatten_record_pages, page_chains
+from funnelspark.sources.records import FileTransport, flatten_record_pages
 from funnelspark.sources.tables import RATE_RECORD_PAGES
 from funnelspark.sources.workbooks import read_first_sheet, report_workbook_rows, scan_workbooks
 
@@ -83,17 +83,6 @@ def test_report_workbooks_drop_footers(spark, tmp_path):
     assert rows[0].edit_ts == dt.datetime(2014, 4, 21, 7, 42) and rows[0].field == "StageName"
 
 
-def test_every_page_of_every_chain(spark):
-    pages = [(f"a-{i}", f"a-{i + 1}" if i < 3 else None, i == 3, 4, [(f"ra{i}", 0.5, "T")]) for i in range(4)]
-    pages += [("b-1", "b-2", False, 2, [("rb1", None, "T")]), ("b-2", None, True, 2, [("rb2", 1.0, "T")])]
-    df = spark.createDataFrame(pages, RATE_RECORD_PAGES)
-    chains = {r.locator: r.chain for r in page_chains(df).collect()}
-    assert chains == {"a-0": "a-0", "a-1": "a-0", "a-2": "a-0", "a-3": "a-0", "b-1": "b-1", "b-2": "b-1"}
-    flat = flatten_record_pages(df)
-    assert flat.count() == 6
-    assert flat.filter(F.col("Id") == "rb1").first().ConversionRate__c is None
-
-
 def test_jdbc_append_and_skip(spark, tmp_path):
     folder = write_tables(spark, str(tmp_path), EDGE_HISTORY)
     url = "jdbc:derby:memory:funnelspark_test;create=true"
@@ -255,3 +244,22 @@ def test_jobs_read_a_sql_database(spark, data_root, tmp_path):
         a = sorted(map(tuple, job(spark, folder).collect()))
         b = sorted(map(tuple, job(spark, source).collect()))
         assert a == b, job.__name__
+
+
+def test_records_of_every_page(spark):
+    pages = [(f"a-{i}", f"a-{i + 1}" if i < 3 else None, i == 3, 4, [(f"ra{i}", 0.5, "T")]) for i in range(4)]
+    pages += [("b-1", "b-2", False, 2, [("rb1", None, "T")]), ("b-2", None, True, 2, [("rb2", 1.0, "T")])]
+    flat = flatten_record_pages(spark.createDataFrame(pages, RATE_RECORD_PAGES))
+    assert flat.count() == 6
+    assert flat.filter(F.col("Id") == "rb1").first().ConversionRate__c is None
+
+
+def test_chain_with_many_made_up_stage_values():
+    import pandas as pd
+
+    from funnelspark.operators.chain import solve_chain
+
+    moves = [(f"s{i}", f"s{i + 1}", 3) for i in range(30_000)] + [("s30000", "Won", 1), ("s30000", "Lost", 3), ("s0", "s0x", 1)]
+    found = solve_chain(pd.DataFrame(moves, columns=["old_value", "new_value", "n"]), "Won", ("Lost",)).set_index("state")
+    assert abs(found.loc["s1", "win_probability"] - 0.25) < 1e-9 and abs(found.loc["s1", "steps"] - 30_000) < 1e-6
+    assert abs(found.loc["s0", "win_probability"] - 0.1875) < 1e-9 and pd.isna(found.loc["s0", "steps"])
