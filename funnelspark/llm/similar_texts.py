@@ -29,7 +29,7 @@ PERCENT = 85                    # least intersection, in percent of the union
 PREFIX_BELOW = 100              # smaller sets meet in their first hashes, larger ones in ranges
 SKETCH = 64                     # parts of the hash space that are counted
 SETS_PER_TASK = 20_000          # larger regions are first thinned out by pivots across tasks
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 200_000
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -310,8 +310,9 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", ng
     regions = connected_components(candidates).select(F.col("node").alias("set_id"), F.col("component").alias("region"))
 
     one_each = described.groupBy("set_id").agg(F.min(key).alias(key)).join(regions, "set_id")
-    sets = map_texts(docs, [key], text, StructType([StructField("ngrams", BinaryType())]), prepare_sets)
-    sets = save(sets.join(one_each, key).select("region", "set_id", "ngrams").dropDuplicates(["set_id"]), "sets")
+    texts = docs.select(key, F.col(text).alias("_text")).join(one_each, key)    # texts are smaller than their sets
+    sets = map_texts(texts, ["region", "set_id"], "_text", StructType([StructField("ngrams", BinaryType())]), prepare_sets)
+    sets = save(sets.dropDuplicates(["set_id"]), "sets")
     sets, links = _thin_out(sets, percent, sets_per_task, save)
     found = (sets.repartition("region").sortWithinPartitions("region", "set_id")
              .mapInArrow(lambda batches: _set_links(batches, percent), "a long, b long"))
