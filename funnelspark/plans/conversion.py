@@ -155,11 +155,11 @@ def rate_table(spark: SparkSession, data_dir: str, as_of_dates, *, group: str |
     return (out, members) if with_members else out
 
 
-def report_rows(counts: DataFrame, report_date) -> DataFrame:
-    """Counts in the published report layout."""
+def report_rows(counts: DataFrame, report_date, groups=()) -> DataFrame:
+    """Counts in the published report layout, with the columns that split it."""
     return counts.select(
         F.col("w.start").alias("FromDate"), F.col("w.as_of").alias("ToDate"),
-        F.lit(as_date(report_date)).alias("ReportDate"), F.col("stage").alias("FromStage"),
+        F.lit(as_date(report_date)).alias("ReportDate"), *groups, F.col("stage").alias("FromStage"),
         F.col("label").alias("ToStage"),
         safe_ratio(F.col("numerator"), F.col("denominator")).alias("ConversionRate"),
         F.col("numerator").alias("Numerator"), F.col("denominator").alias("Denominator"))
@@ -265,6 +265,16 @@ def conversion_backfill_by_owner(spark: SparkSession, data_dir: str, as_of=defau
         safe_ratio(F.col("numerator"), F.col("denominator")).alias("ConversionRate"))
 
 
+def conversion_backfill_by_country(spark: SparkSession, data_dir: str, as_of=defaults.AS_OF,
+                                   report_date=defaults.REPORT_DATE, weeks: int = defaults.WEEKS) -> DataFrame:
+    """The weekly backfill per account country as stored (null is a group), for trends per market.
+
+    Every country with a row in any week's extract gets all weeks and stages.
+    """
+    counts = rate_table(spark, data_dir, weekly_as_of_dates(as_of, weeks), group="country")
+    return report_rows(counts, report_date, GROUPS["country"])
+
+
 def conversion_by_deal_type(spark: SparkSession, data_dir: str, as_of=defaults.AS_OF) -> DataFrame:
     """The six-stage report per deal type as stored (New Business, Renewal, Upsell, ...).
 
@@ -382,6 +392,9 @@ CONVERSION_BACKFILL_BY_OWNER_SQL = sql.rate_sql(sql.weekly_as_of(_T, defaults.WE
 SELECT owner_id, owner_name, start AS FromDate, as_of AS ToDate, stage AS FromStage, num AS Numerator,
        den AS Denominator, CASE WHEN den = 0 THEN 0.0 ELSE num / den END AS ConversionRate
 FROM result""", group_cols=("owner_id", "owner_name"), groups_per_window=False)
+CONVERSION_BACKFILL_BY_COUNTRY_SQL = sql.rate_sql(
+    sql.weekly_as_of(_T, defaults.WEEKS), _REPORT.replace("stage AS", "account_country, stage AS", 1),
+    group_cols=("account_country",), groups_per_window=False)
 PARTNER_CONVERSION_SPLIT_SQL = sql.rate_sql(sql.single_as_of(_T), _SPLIT.format(cols="segment"),
                                             group_cols=("segment",), extra_ctes=sql.PARTNER_IDS_CTE)
 TOP_CONVERTING_OWNERS_SQL = sql.rate_sql(sql.single_as_of(_T), """

@@ -144,6 +144,23 @@ def deal_stage_paths(spark: SparkSession, data_dir: str) -> DataFrame:
                     F.col("edit_ts").alias("first_ts"), "last_ts"))
 
 
+def deal_stage_path_chunks(spark: SparkSession, data_dir: str, chunk_size: int = 1000) -> DataFrame:
+    """Each deal's whole path, one row for at most ``chunk_size`` moves of one day.
+
+    A deal's paths joined in (edit_date, chunk) order are its path. The order is found within
+    a deal's day, so a busy deal is spread over its days.
+    """
+    order = Window.partitionBy("opportunity_id", "edit_date").orderBy("edit_ts", "history_id")
+    rows = stage_changes(spark, data_dir).withColumn(
+        "chunk", F.floor((F.row_number().over(order) - 1) / chunk_size).cast("int"))
+    chunks = rows.groupBy("opportunity_id", "edit_date", "chunk").agg(
+        F.sort_array(F.collect_list(F.struct("edit_ts", "history_id", "old_value", "new_value"))).alias("moves"))
+    return chunks.select(
+        "opportunity_id", "edit_date", "chunk", F.col("moves")[0]["old_value"].alias("first_value"),
+        F.col("moves.new_value").alias("path"), F.size("moves").cast("bigint").alias("transitions"),
+        F.col("moves")[0]["edit_ts"].alias("first_ts"), F.element_at("moves", -1)["edit_ts"].alias("last_ts"))
+
+
 def first_funnel_entry(spark: SparkSession, data_dir: str, funnel: Funnel = DEFAULT_FUNNEL) -> DataFrame:
     """When and in which stage each deal first entered the measured funnel (rank >= 1)."""
     rows = with_ranks(stage_changes(spark, data_dir, funnel), funnel).filter(
@@ -468,6 +485,16 @@ SELECT opportunity_id, first(old_value ORDER BY edit_ts, history_id) AS first_va
        min(edit_ts) AS first_ts, max(edit_ts) AS last_ts
 FROM ranked GROUP BY opportunity_id"""
 
+DEAL_STAGE_PATH_CHUNKS_SQL = f"""
+WITH {sql.clean_cte(fields=_STAGE)},
+numbered AS (SELECT *, CAST(edit_ts AS DATE) AS day, row_number() OVER (
+  PARTITION BY opportunity_id, CAST(edit_ts AS DATE) ORDER BY edit_ts, history_id) - 1 AS place FROM ranked)
+SELECT opportunity_id, day AS edit_date, CAST(place // 1000 AS INTEGER) AS chunk,
+       first(old_value ORDER BY edit_ts, history_id) AS first_value,
+       list(new_value ORDER BY edit_ts, history_id) AS path, CAST(COUNT(*) AS BIGINT) AS transitions,
+       min(edit_ts) AS first_ts, max(edit_ts) AS last_ts
+FROM numbered GROUP BY opportunity_id, day, place // 1000"""
+
 FIRST_FUNNEL_ENTRY_SQL = f"""
 WITH {sql.clean_cte(fields=_STAGE)}
 SELECT opportunity_id, first(new_value ORDER BY edit_ts, history_id) AS entry_stage,

@@ -85,10 +85,9 @@ def split_quarantine(spark: SparkSession, data_dir: str, clean_path: str, quaran
     read the same result. Returns the per-row validation table."""
     checkpoint_dir(spark)
     flagged = flagged_history(spark, data_dir).checkpoint()
-    flagged.filter("valid").select(*HISTORY_COLUMNS).write.mode("overwrite").parquet(clean_path)
+    flagged.filter("valid").select(*HISTORY_COLUMNS).write.parquet(clean_path)
     flagged.filter(~F.col("valid")).select(
-        *HISTORY_COLUMNS, "copies", "missing_deal", "bad_stage", "null_stage").write.mode(
-        "overwrite").parquet(quarantine_path)
+        *HISTORY_COLUMNS, "copies", "missing_deal", "bad_stage", "null_stage").write.parquet(quarantine_path)
     return flagged.select("history_id", "copies", "missing_deal", "bad_stage", "null_stage", "valid")
 
 

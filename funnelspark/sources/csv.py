@@ -29,6 +29,6 @@ def flatten_structs(df: DataFrame, sep: str = "_") -> DataFrame:
     return df.select(*cols)
 
 
-def sink_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+def sink_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write rows as CSV with a header; structs are flattened first."""
     flatten_structs(df).write.mode(mode).option("header", True).csv(path)

@@ -159,7 +159,7 @@ def write_jdbc_tables(spark: SparkSession, data_dir: str, url: str, names, prope
         writer.save()
 
 
-def write_history(history: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_history(history: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Store a history log partitioned by edit month (``edit_month=yyyy-MM``).
 
     Readers get the partition column back through partition discovery, and

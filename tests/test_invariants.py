@@ -162,7 +162,10 @@ def test_propensity_beats_chance_on_held_out_deals(spark, sf01):
     assert propensity.held_out_auc(spark, sf01) > 0.7
     _, feats = propensity.train_propensity(spark, sf01)
     scores = propensity.win_propensity_model(spark, sf01)
-    assert scores.count() == feats.filter(~F.col("closed")).count()
+    deals = spark.read.parquet(f"{sf01}/opportunities.parquet")
+    still_open = deals.filter(~F.col("stage_name").isin("Closed Won", "Closed Lost", "Closed Deferred"))
+    assert scores.count() == still_open.count() == feats.filter(~F.col("closed")).count()
+    assert scores.join(still_open, "opportunity_id", "left_anti").count() == 0
     assert scores.filter((F.col("win_probability") < 0) | (F.col("win_probability") > 1)).count() == 0
 
 

@@ -27,6 +27,7 @@ CASES = [
     (conversion.conversion_by_country, conversion.CONVERSION_BY_COUNTRY_SQL),
     (conversion.conversion_by_deal_type, conversion.CONVERSION_BY_DEAL_TYPE_SQL),
     (conversion.conversion_backfill_by_owner, conversion.CONVERSION_BACKFILL_BY_OWNER_SQL),
+    (conversion.conversion_backfill_by_country, conversion.CONVERSION_BACKFILL_BY_COUNTRY_SQL),
     (conversion.partner_conversion_split, conversion.PARTNER_CONVERSION_SPLIT_SQL),
     (conversion.top_converting_owners, conversion.TOP_CONVERTING_OWNERS_SQL),
     (conversion.rate_drift_weekly, conversion.RATE_DRIFT_WEEKLY_SQL),
@@ -35,6 +36,7 @@ CASES = [
     (deals.days_in_stage, deals.DAYS_IN_STAGE_SQL),
     (deals.stage_duration_stats, deals.STAGE_DURATION_STATS_SQL),
     (deals.deal_stage_paths, deals.DEAL_STAGE_PATHS_SQL),
+    (deals.deal_stage_path_chunks, deals.DEAL_STAGE_PATH_CHUNKS_SQL),
     (deals.first_funnel_entry, deals.FIRST_FUNNEL_ENTRY_SQL),
     (deals.stage_as_of_snapshot, deals.STAGE_AS_OF_SNAPSHOT_SQL),
     (deals.weekly_stage_inventory, deals.WEEKLY_STAGE_INVENTORY_SQL),
