@@ -34,9 +34,23 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document, the one with the least doc_id, of each group of near-duplicates."""
-    groups = similar_texts.near_duplicates(docs, ngram=5, percent=80)
-    return docs.join(groups.where("component_id = doc_id").select("doc_id"), "doc_id", "left_semi")
+    """One document, the one with the least doc_id, of each group of near-duplicates.
+
+    Documents are told apart by doc_id and text, so a doc_id may be null (it then comes last)
+    or stand for several texts. Of equal documents one stays; those without words all stay.
+    """
+    rows = _with_row(docs).withColumn("id", F.xxhash64("doc_id", "text"))
+    groups = similar_texts.near_duplicates(rows.select("id", "text"), "id", ngram=5, percent=80)
+    ids = rows.groupBy("id").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
+    repeated = (F.col("copies") > 1) & (F.col("n_shingles") > 0)
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "id", repeated.alias("repeated"))
+    path = scratch_path(spark, "first-of-groups")
+    (groups.join(ids, "id").groupBy("component_id").agg(F.min(order).alias("first"))
+     .select("first.id", "first.repeated").write.parquet(path))
+    first = spark.read.parquet(path)
+    single = rows.join(first.where("not repeated"), "id", "left_semi")
+    repeated = rows.join(first.where("repeated"), "id", "left_semi").dropDuplicates(["id"])
+    return single.unionAll(repeated).select("row.*")
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StringType, StructField, StructType
 
 from funnelspark.llm.texts import text_slices
@@ -24,6 +24,7 @@ ANCHOR = 32                     # bytes of text that an anchor stands for
 BLOCK = 1 << 19                 # bytes hashed at once, so that the arrays stay in the processor's cache
 PLACE_BITS = 24                 # of a hash that give way to the position; equal for all blocks, so that ties break alike
 LONGEST = 1 << 23               # bytes; longer texts are hashed in overlapping parts, which only adds runs
+TEXT = ["doc", "text_id"]       # what tells texts apart and orders them: the key, then a hash for texts that share it
 
 
 def _combine(left: np.ndarray, right: np.ndarray, level: int) -> np.ndarray:
@@ -87,9 +88,9 @@ def text_runs(data: np.ndarray, texts: np.ndarray, window: int = WINDOW):
 
 def _describe(batches, window: int):
     for batch in batches:
-        for part in text_slices(batch, 1, BLOCK):
+        for part in text_slices(batch, 2, BLOCK):
             texts, rows, shifts = [], [], []
-            for row, text in enumerate(part.column(1).to_pylist()):
+            for row, text in enumerate(part.column(2).to_pylist()):
                 data = (text or "").encode()
                 for shift in range(0, max(1, len(data) - window + 1), LONGEST):
                     texts.append(data[shift:shift + LONGEST + window - 1])
@@ -103,27 +104,27 @@ def _describe(batches, window: int):
                 blocks[-1].append(i)
                 size += len(text)
             for block in filter(None, blocks):
-                yield _runs_of([texts[i] for i in block], part.column(0).take(pa.array([rows[i] for i in block])),
+                yield _runs_of([texts[i] for i in block], part.select([0, 1]).take(pa.array([rows[i] for i in block])),
                                np.array([shifts[i] for i in block]), window)
 
 
-def _runs_of(texts: list[bytes], keys: pa.Array, shifts: np.ndarray, window: int) -> pa.RecordBatch:
+def _runs_of(texts: list[bytes], keys: pa.RecordBatch, shifts: np.ndarray, window: int) -> pa.RecordBatch:
     bounds = np.concatenate([[0], np.cumsum([len(t) for t in texts])])
     hashes, places = text_runs(np.frombuffer(b"".join(texts), np.uint8), bounds, window)
     owner = np.searchsorted(bounds, places[0], side="right") - 1
     return pa.RecordBatch.from_arrays(
         [pa.array(h.view(np.int64)) for h in hashes]
-        + [keys.take(pa.array(owner)), pa.array(places[0] - bounds[owner] + shifts[owner]), pa.array(places[1])],
-        names=["anchor", "run", "doc", "start", "windows"])
+        + [*keys.take(pa.array(owner)).columns, pa.array(places[0] - bounds[owner] + shifts[owner]), pa.array(places[1])],
+        names=["anchor", "run", *TEXT, "start", "windows"])
 
 
 def _decide(batches):
-    """Of runs ordered by anchor, run, document and start: those to remove and those to look into.
+    """Of runs ordered by anchor, run, text and start: those to remove and those to look into.
 
     Only the first of equal runs can hold a first occurrence, so the others go whole. The
     first ones are looked into where their anchor has other runs, too.
     """
-    left = np.zeros((5, 0), np.int64)
+    left = np.zeros((6, 0), np.int64)
     for batch in batches:
         rows = np.concatenate([left, np.stack([c.to_numpy() for c in batch.columns])], axis=1)
         last = np.searchsorted(rows[0], rows[0, -1]) if rows.shape[1] else 0
@@ -134,6 +135,7 @@ def _decide(batches):
 
 def _split(rows: np.ndarray) -> pa.RecordBatch:
     if rows.shape[1]:
+        rows = rows[:, np.append(True, (rows[:, 1:] != rows[:, :-1]).any(0))]        # equal texts of one key count once
         new_anchor = np.append(True, rows[0, 1:] != rows[0, :-1])
         first = new_anchor | np.append(True, rows[1, 1:] != rows[1, :-1])
         group = np.cumsum(new_anchor) - 1
@@ -142,41 +144,44 @@ def _split(rows: np.ndarray) -> pa.RecordBatch:
         rows, first = rows[:, keep], first[keep]
     else:
         first = np.zeros(0, bool)
-    return pa.RecordBatch.from_arrays([*map(pa.array, rows[[0, 2, 3, 4]]), pa.array(~first)],
-                                      names=["anchor", "doc", "start", "windows", "whole"])
+    return pa.RecordBatch.from_arrays([*map(pa.array, rows[[0, 2, 3, 4, 5]]), pa.array(~first)],
+                                      names=["anchor", *TEXT, "start", "windows", "whole"])
 
 
 def _contexts(batches, window: int):
     """The text of every run to look into, from documents with their list of runs."""
     for batch in batches:
-        for part in text_slices(batch, 1, 1 << 22):
-            columns = [[], [], [], [], []]
-            for doc, text, runs in zip(*(c.to_pylist() for c in part.columns)):
+        for part in text_slices(batch, 2, 1 << 22):
+            columns = [[], [], [], [], [], []]
+            for doc, text_id, text, runs in zip(*(c.to_pylist() for c in part.columns)):
                 data = (text or "").encode()
                 for run in runs:
-                    values = (run["anchor"], doc, run["start"], run["windows"],
+                    values = (run["anchor"], doc, text_id, run["start"], run["windows"],
                               data[run["start"]:run["start"] + run["windows"] + window - 1])
                     for column, value in zip(columns, values):
                         column.append(value)
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, [pa.int64()] * 4 + [pa.binary()])],
-                                             names=["anchor", "doc", "start", "windows", "text"])
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, [pa.int64()] * 5 + [pa.binary()])],
+                                             names=["anchor", *TEXT, "start", "windows", "text"])
 
 
 def _later_windows(batches, window: int):
     """Stretches of windows that an earlier run with the same anchor holds, too.
 
-    The runs come ordered by anchor, document and start. Windows seen are kept as hashes,
-    for the current anchor only.
+    The runs come ordered by anchor, text and start. Windows seen are kept as hashes, for the
+    current anchor only. Equal texts of one key give equal runs, which count once.
     """
-    seen, current = np.zeros(0, np.uint64), None
+    seen, current, before = np.zeros(0, np.uint64), None, None
     for batch in batches:
         for at in range(0, batch.num_rows, 20_000):
             part = batch.slice(at, 20_000)
-            anchors, docs, starts, counts = (part.column(c).to_numpy() for c in ("anchor", "doc", "start", "windows"))
-            texts = part.column("text").to_pylist()
+            places = np.stack([part.column(c).to_numpy() for c in ("anchor", *TEXT, "start")])
+            new = np.append(before is None or (places[:, 0] != before).any(), (places[:, 1:] != places[:, :-1]).any(0))
+            before = places[:, -1]
+            if not new.any():
+                continue
+            part, (anchors, docs, text_ids, starts) = part.filter(pa.array(new)), places[:, new]
+            counts, texts = part.column("windows").to_numpy(), part.column("text").to_pylist()
             lengths = np.array([len(t) for t in texts])
-            if (lengths != counts + window - 1).any():       # a repeated key with another text
-                counts = np.maximum(0, lengths - window + 1)
             _, long = substring_hashes(np.frombuffer(b"".join(texts), np.uint8))
             row = np.repeat(np.arange(len(texts)), counts)
             within = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
@@ -194,8 +199,9 @@ def _later_windows(batches, window: int):
             current = anchors[-1]
             edge = np.flatnonzero(later & ~(np.append(False, later[:-1]) & np.append(False, row[1:] == row[:-1])))
             stop = np.flatnonzero(later & ~(np.append(later[1:], False) & np.append(row[1:] == row[:-1], False)))
-            yield pa.RecordBatch.from_arrays([pa.array(docs[row[edge]]), pa.array(starts[row[edge]] + within[edge]),
-                                              pa.array(stop - edge + 1)], names=["doc", "start", "windows"])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(docs[row[edge]]), pa.array(text_ids[row[edge]]), pa.array(starts[row[edge]] + within[edge]),
+                 pa.array(stop - edge + 1)], names=[*TEXT, "start", "windows"])
 
 
 def merge_spans(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -214,33 +220,37 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", win
     the texts as they came and never cross them. One row per row of ``docs``: ``key``,
     ``n_bytes``, ``spans`` (start and end of each removed stretch, in bytes of UTF-8) and
     ``kept`` (the other bytes; ``as_text`` makes it a string without the remains of characters
-    cut in two). ``key`` must be an integer. A null text is empty. Rows that repeat a key
-    count as one text with the spans found in any of them. ``carry`` names a column to return, too.
+    cut in two). ``key`` must be an integer. A null text is empty. Texts that share a key are
+    ordered by a hash; of rows with equal key and text, one comes first and the others repeat
+    it. ``carry`` names a column to return, too.
     """
     spark, path = docs.sparkSession, scratch_path(docs.sparkSession, "repeats")
-    source = docs.select(F.col(key).cast("long").alias("doc"), F.col(text).alias("text"))
+    columns = [F.col(key).cast("long").alias("doc"), F.xxhash64(text).alias("text_id"), F.col(text).alias("text")]
+    source = docs.select(*columns)
     runs = source.mapInArrow(lambda batches: _describe(batches, window),
-                             "anchor long, run long, doc long, start long, windows long")
-    decided = (runs.repartition("anchor").sortWithinPartitions("anchor", "run", "doc", "start")
-               .mapInArrow(_decide, "anchor long, doc long, start long, windows long, whole boolean"))
+                             "anchor long, run long, doc long, text_id long, start long, windows long")
+    decided = (runs.repartition("anchor").sortWithinPartitions("anchor", "run", *TEXT, "start")
+               .mapInArrow(_decide, "anchor long, doc long, text_id long, start long, windows long, whole boolean"))
     decided.write.parquet(path)
     decided = spark.read.schema(decided.schema).parquet(path)
 
-    open_runs = decided.where("not whole").groupBy("doc").agg(
+    open_runs = decided.where("not whole").groupBy(*TEXT).agg(
         F.collect_list(F.struct("anchor", "start", "windows")).alias("runs"))
-    contexts = source.join(open_runs, "doc").select("doc", "text", "runs").mapInArrow(
-        lambda batches: _contexts(batches, window), "anchor long, doc long, start long, windows long, text binary")
-    single = (contexts.repartition("anchor").sortWithinPartitions("anchor", "doc", "start")
-              .mapInArrow(lambda batches: _later_windows(batches, window), "doc long, start long, windows long"))
-    repeats = decided.where("whole").select("doc", "start", "windows").unionAll(single).groupBy("doc").agg(
+    contexts = source.join(open_runs, TEXT).select(*TEXT, "text", "runs").mapInArrow(
+        lambda batches: _contexts(batches, window), "anchor long, doc long, text_id long, start long, windows long, text binary")
+    single = (contexts.repartition("anchor").sortWithinPartitions("anchor", *TEXT, "start")
+              .mapInArrow(lambda batches: _later_windows(batches, window), "doc long, text_id long, start long, windows long"))
+    repeats = decided.where("whole").select(*TEXT, "start", "windows").unionAll(single).groupBy(*TEXT).agg(
         F.collect_list("start").alias("starts"), F.collect_list("windows").alias("windows"))
 
     def cut(batches):
         for batch in batches:
             for part in text_slices(batch, 1, 1 << 22):
                 sizes, spans, kept = [], [], []
-                for doc_text, starts, windows in zip(*(c.to_pylist() for c in part.columns[1:4])):
+                for doc_text, starts, windows, copy in zip(*(c.to_pylist() for c in part.columns[1:5])):
                     data = (doc_text or "").encode()
+                    if copy > 1 and len(data) >= window:
+                        starts, windows = [0], [len(data) - window + 1]
                     starts = np.array(starts or [], np.int64)
                     first, last = merge_spans(starts, np.minimum(starts + np.array(windows or [], np.int64) + window - 1, len(data)))
                     edges = [0, *np.stack([first, last], 1).ravel().tolist(), len(data)]
@@ -250,15 +260,16 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", win
                 span = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
                 left = pa.array([k.decode("utf-8", "ignore") for k in kept], pa.string()) if as_text else pa.array(kept, pa.binary())
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0), pa.array(sizes, pa.int64()), pa.array(spans, span), left, *part.columns[4:]],
+                    [part.column(0), pa.array(sizes, pa.int64()), pa.array(spans, span), left, *part.columns[5:]],
                     names=schema.names)
 
     carried = [F.col(carry)] if carry else []
-    whole = docs.select(F.col(key).cast("long").alias("doc"), F.col(text).alias("text"), *carried).join(repeats, "doc", "left")
-    whole = whole.select("doc", "text", "starts", "windows", *carried)
+    copy = F.row_number().over(Window.partitionBy(*TEXT).orderBy("doc")).alias("copy")
+    whole = docs.select(*columns, *carried).select("*", copy).join(repeats, TEXT, "left")
+    whole = whole.select("doc", "text", "starts", "windows", "copy", *carried)
     span = StructType([StructField("start", LongType()), StructField("end", LongType())])
     schema = StructType([StructField(key, LongType()), StructField("n_bytes", LongType()), StructField("spans", ArrayType(span)),
-                         StructField("kept", StringType() if as_text else BinaryType()), *whole.schema.fields[4:]])
+                         StructField("kept", StringType() if as_text else BinaryType()), *whole.schema.fields[5:]])
     return whole.mapInArrow(cut, schema)
 
 
