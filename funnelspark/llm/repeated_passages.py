@@ -24,6 +24,7 @@ ANCHOR = 32                     # bytes of text that an anchor stands for
 BLOCK = 1 << 19                 # bytes hashed at once, so that the arrays stay in the processor's cache
 PLACE_BITS = 24                 # of a hash that give way to the position; equal for all blocks, so that ties break alike
 LONGEST = 1 << 23               # bytes; longer texts are hashed in overlapping parts, which only adds runs
+LAST_KEY = (1 << 63) - 1        # stands for a null key while texts are compared
 TEXT = ["doc", "text_id"]       # what tells texts apart and orders them: the key, then a hash for texts that share it
 
 
@@ -220,12 +221,13 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", win
     the texts as they came and never cross them. One row per row of ``docs``: ``key``,
     ``n_bytes``, ``spans`` (start and end of each removed stretch, in bytes of UTF-8) and
     ``kept`` (the other bytes; ``as_text`` makes it a string without the remains of characters
-    cut in two). ``key`` must be an integer. A null text is empty. Texts that share a key are
+    cut in two). ``key`` must be an integer; null comes last. A null text is empty. Texts that share a key are
     ordered by a hash; of rows with equal key and text, one comes first and the others repeat
     it. ``carry`` names a column to return, too.
     """
     spark, path = docs.sparkSession, scratch_path(docs.sparkSession, "repeats")
-    columns = [F.col(key).cast("long").alias("doc"), F.xxhash64(text).alias("text_id"), F.col(text).alias("text")]
+    number = F.col(key).cast("long")
+    columns = [F.coalesce(number, F.lit(LAST_KEY)).alias("doc"), F.xxhash64(text).alias("text_id"), F.col(text).alias("text")]
     source = docs.select(*columns)
     runs = source.mapInArrow(lambda batches: _describe(batches, window),
                              "anchor long, run long, doc long, text_id long, start long, windows long")
@@ -265,8 +267,8 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", win
 
     carried = [F.col(carry)] if carry else []
     copy = F.row_number().over(Window.partitionBy(*TEXT).orderBy("doc")).alias("copy")
-    whole = docs.select(*columns, *carried).select("*", copy).join(repeats, TEXT, "left")
-    whole = whole.select("doc", "text", "starts", "windows", "copy", *carried)
+    whole = docs.select(*columns, number.alias("key"), *carried).select("*", copy).join(repeats, TEXT, "left")
+    whole = whole.select("key", "text", "starts", "windows", "copy", *carried)
     span = StructType([StructField("start", LongType()), StructField("end", LongType())])
     schema = StructType([StructField(key, LongType()), StructField("n_bytes", LongType()), StructField("spans", ArrayType(span)),
                          StructField("kept", StringType() if as_text else BinaryType()), *whole.schema.fields[5:]])

@@ -1,4 +1,4 @@
-"""Stages of the corpus pipeline on rows with repeated keys."""
+"""Stages of the corpus pipeline on rows with repeated and null keys."""
 
 import corpus_pipeline
 
@@ -12,3 +12,10 @@ def test_stages_keep_one_of_equal_documents(spark, texts):
     expected = [(2, long, "b"), (2, texts[6], "c"), (7, "", "d"), (7, "", "d"), (8, None, "e")]
     assert left.columns == docs.columns and sorted(map(tuple, left.collect()), key=str) == sorted(expected, key=str)
     assert sorted(map(tuple, corpus_pipeline.cut_repeats(spark, left, "").collect()), key=str) == sorted(expected, key=str)
+
+
+def test_stages_keep_documents_without_a_key(spark, texts):
+    rows = [(None, texts[5]), (None, texts[6]), (4, texts[6]), (None, None), (None, "one two")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = corpus_pipeline.cut_repeats(spark, corpus_pipeline.drop_near_duplicates(spark, docs, ""), "")
+    assert sorted(map(tuple, left.collect()), key=str) == sorted([rows[0], *rows[2:]], key=str)
