@@ -232,14 +232,12 @@ class Tagger:
 
 def find_secrets(text: str, tagger: Tagger) -> list[tuple[str, int, int]]:
     """Spans of all secrets, by start and then by kind in the order of ``KINDS``."""
-    spans = pattern_spans(text)
+    spans = fixed = pattern_spans(text)
     found = tagger.secrets(TOKEN.findall(text))
     if found:
         at = [m.span() for m in TOKEN.finditer(text)]
-        for first, last in found:
-            start, end = at[first][0], at[last][1]
-            if all(end <= s or e <= start for _, s, e in spans):
-                spans.append(("model", start, end))
+        tagged = [("model", at[first][0], at[last][1]) for first, last in found]
+        spans = fixed + [m for m in tagged if not any(s <= m[1] and m[2] <= e for _, s, e in fixed)]
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
@@ -247,9 +245,9 @@ def scan_secrets(docs: DataFrame, keep: list[str], text: str = "text") -> DataFr
     """Add ``spans``, the secrets of every whole text, to the columns ``keep``.
 
     A span has its kind (``assign``, ``access`` and ``hex`` from the fixed patterns,
-    ``model`` from the field where no pattern matched), start and end in code points, the
-    end exclusive. Spans are ordered by start, then by kind in that order. Spans of
-    different pattern kinds may overlap. A null or empty text has none.
+    ``model`` from the field unless one pattern covers all of it), start and end in code
+    points, the end exclusive. Spans are ordered by start, then by kind in that order. Spans
+    of different kinds may overlap. A null or empty text has none.
     """
     field = fit_field()
     span = StructType([StructField("kind", StringType()), StructField("start", LongType()), StructField("end", LongType())])
