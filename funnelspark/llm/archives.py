@@ -7,7 +7,7 @@ import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 from pyspark.sql.types import BinaryType, LongType, MapType, StringType, StructField, StructType
 
 from funnelspark.session import scratch_path
@@ -25,8 +25,8 @@ RECORD = StructType([
     StructField("fields", MapType(StringType(), StringType()))])
 
 
-def _record_id(page: Column, kind: str) -> Column:
-    digest = F.md5(F.concat_ws("/", F.lit(kind), page.cast("string")))
+def _record_id(capture: Column, kind: str) -> Column:
+    digest = F.md5(F.concat_ws("/", F.lit(kind), capture))
     return F.concat(F.lit("<urn:uuid:"), F.regexp_replace(digest, "^(.{8})(.{4})(.{4})(.{4})(.{12})$", "$1-$2-$3-$4-$5"), F.lit(">"))
 
 
@@ -44,16 +44,21 @@ def write_archives(pages: DataFrame, path: str, date: str = "2024-01-01T00:00:00
 
     Pages with equal payloads of at least ``SMALLEST_REVISITED`` bytes are stored once, as
     the response of the smallest page_id; the others become revisit records without a
-    payload. A null html is an empty payload; white space in a url is written as %20 and a
+    payload. Every row is a capture of its own, also where a page_id is repeated or null (it
+    then comes last and is left out of the metadata). A null html is an empty payload; white space in a url is written as %20 and a
     null url leaves its header out. Files are gzip-compressed and hold whole records.
     """
     page = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html")).withColumn("digest", F.sha2("html", 256))
-    shared = (page.where(F.octet_length("html") >= SMALLEST_REVISITED).groupBy("digest")
-              .agg(F.min("page_id").alias("first_page"), F.count("*").alias("copies"))
-              .where("copies > 1").drop("copies"))
-    page = page.join(shared, "digest", "left")
-    again = F.col("first_page").isNotNull() & (F.col("first_page") != F.col("page_id"))
-    key, first = F.col("page_id"), F.col("first_page")
+    page = page.withColumn("content", F.concat_ws("/", F.col("page_id").cast("string"), "digest"))
+    large = page.where(F.octet_length("html") >= SMALLEST_REVISITED)
+    least = F.min(F.struct(F.col("page_id").isNull().alias("unnamed"), "page_id", "content")).alias("first")
+    shared = large.groupBy("digest").agg(least, F.count("*").alias("copies")).where("copies > 1")
+    shared = large.select("content", "digest").distinct().join(shared, "digest").select(
+        "content", F.col("first.page_id").alias("first_page"), F.col("first.content").alias("first_content"))
+    copy = F.row_number().over(Window.partitionBy("content").orderBy("content"))
+    page = page.withColumn("copy", copy.cast("string")).join(shared, "content", "left")
+    again = F.col("first_content").isNotNull() & ((F.col("first_content") != F.col("content")) | (F.col("copy") != "1"))
+    key, first = F.concat_ws("/", "content", "copy"), F.concat_ws("/", "first_content", F.lit("1"))
     capture = _record_id(key, "response")
     url = ("WARC-Target-URI", F.regexp_replace("url", r"\s", "%20"))
     head = F.concat(F.lit(HTTP_HEAD), F.octet_length("html").cast("string"), F.lit(BREAK + BREAK))
@@ -67,8 +72,8 @@ def write_archives(pages: DataFrame, path: str, date: str = "2024-01-01T00:00:00
     request = _record("request", _record_id(key, "request"), date,
                       [url, ("WARC-Concurrent-To", capture), ("Content-Type", F.lit("application/http; msgtype=request"))],
                       F.lit("GET / HTTP/1.1" + BREAK + BREAK))
-    note = F.concat_ws(BREAK, F.concat(F.lit("page-id: "), key.cast("string")),
-                       F.when(again, F.concat(F.lit("same-as-page: "), first.cast("string"))))
+    note = F.concat_ws(BREAK, F.concat(F.lit("page-id: "), F.col("page_id").cast("string")),
+                       F.when(again, F.concat(F.lit("same-as-page: "), F.col("first_page").cast("string"))))
     metadata = _record("metadata", _record_id(key, "metadata"), date,
                        [url, ("WARC-Concurrent-To", capture), ("Content-Type", F.lit("application/warc-fields"))], note)
     (page.select(F.explode(F.array(request, response, metadata)).alias("value")).write
