@@ -39,14 +39,22 @@ def text_slices(batch: pa.RecordBatch, column: int, limit: int) -> Iterator[pa.R
             yield batch.slice(start, end - start)
 
 
+def without(keep: list[str], added: StructType) -> list[str]:
+    """The columns to keep, less those that share a name with an added one."""
+    names = {name.lower() for name in added.names}
+    return [name for name in keep if name.lower() not in names]
+
+
 def map_texts(docs: DataFrame, keep: list[str], text: str, added: StructType,
               prepare: Callable[[], Callable[[list], dict]], limit: int = BYTES_PER_CALL) -> DataFrame:
     """Add columns computed from ``text`` to the columns ``keep`` of every row.
 
     ``prepare`` runs once per task and returns the function that turns a list of
     texts (None where null) into a dict of equally long columns. Columns of
-    ``docs`` that are not named are not read.
+    ``docs`` that are not named are not read; those of ``keep`` that are named like
+    an added one give way to it.
     """
+    keep = without(keep, added)
     source = docs.select(*keep, text)
     schema = StructType(source.schema.fields[:len(keep)] + added.fields)
     types = to_arrow_schema(added)
