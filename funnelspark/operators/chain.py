@@ -18,10 +18,13 @@ from pyspark.sql import functions as F
 CHAIN_SCHEMA = "state string, exits long, win_probability double, steps double"
 
 
-def move_counts(rows: DataFrame) -> DataFrame:
-    """Counts of moves between different values: ``old_value, new_value, n``."""
+def move_counts(rows: DataFrame, weight: str | None = None) -> DataFrame:
+    """Counts of moves between different values: ``old_value, new_value, n``.
+
+    A row stands for one move, or for as many as its column ``weight`` says.
+    """
     return (rows.filter(F.col("old_value") != F.col("new_value"))
-            .groupBy("old_value", "new_value").agg(F.count(F.lit(1)).alias("n")))
+            .groupBy("old_value", "new_value").agg(F.sum(weight or F.lit(1)).alias("n")))
 
 
 def _reaching(rows: dict[str, dict[str, float]], targets: set[str]) -> set[str]:
@@ -67,13 +70,15 @@ def _solve(rows: dict[str, dict[str, float]], right: dict[str, float]) -> dict[s
     return solved
 
 
-def solve_chain(moves: pd.DataFrame, won: str, lost: tuple[str, ...], certain: float = 1e-9) -> pd.DataFrame:
+def solve_chain(moves: pd.DataFrame, won: str, lost: tuple[str, ...], certain: float = 1e-9,
+                dead_ends_close: bool = False) -> pd.DataFrame:
     """Win probability and expected steps to absorption for every non-absorbing state.
 
     ``win_probability`` is the least non-negative solution of
     ``p(a) = sum_b P(a, b) p(b)`` with ``p(won) = 1`` and ``p(lost) = 0``;
     ``steps`` solves ``e(a) = 1 + sum_b P(a, b) e(b)`` over the states from which
-    absorption is certain and is null elsewhere.
+    absorption is certain and is null elsewhere. With ``dead_ends_close`` a path also
+    ends in a state that no move leaves; otherwise absorption means a close.
     """
     exits = moves.groupby("old_value")["n"].sum().to_dict()
     closed = {won, *lost}
@@ -83,10 +88,11 @@ def solve_chain(moves: pd.DataFrame, won: str, lost: tuple[str, ...], certain: f
             rows.setdefault(a, {})[b] = rows.get(a, {}).get(b, 0.0) + n / exits[a]
 
     def absorption(targets: set[str]) -> dict[str, float]:
-        live = _reaching(rows, targets) - closed
+        live = _reaching(rows, targets) & set(rows)
         return _solve(rows, {a: sum(w for b, w in rows[a].items() if b in targets) for a in live})
 
-    wins, any_close = absorption({won}), absorption(closed)
+    dead_ends = {b for moves_out in rows.values() for b in moves_out} - set(rows) if dead_ends_close else set()
+    wins, any_close = absorption({won}), absorption(closed | dead_ends)
     steps = _solve(rows, {a: 1.0 for a, p in any_close.items() if p >= 1.0 - certain})
     states = sorted(rows)
     return pd.DataFrame({
@@ -95,12 +101,10 @@ def solve_chain(moves: pd.DataFrame, won: str, lost: tuple[str, ...], certain: f
         "steps": np.array([steps.get(s, np.nan) for s in states], float)})
 
 
-def absorbing_chain(rows: DataFrame, won: str, lost: tuple[str, ...]) -> DataFrame:
-    """Chain measures per non-absorbing state appearing as an old value."""
-    moves = move_counts(rows)
-
+def absorbing_chain(moves: DataFrame, won: str, lost: tuple[str, ...], dead_ends_close: bool = False) -> DataFrame:
+    """Chain measures per non-absorbing state appearing as an old value, from :func:`move_counts`."""
     def solve(pdf: pd.DataFrame) -> pd.DataFrame:
-        return solve_chain(pdf, won, tuple(lost))
+        return solve_chain(pdf, won, tuple(lost), dead_ends_close=dead_ends_close)
 
     return (moves.withColumn("_chain", F.lit(0))
             .groupBy("_chain")

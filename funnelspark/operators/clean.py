@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from funnelspark.funnel import DEFAULT_FUNNEL, Funnel
 from funnelspark.functions.dates import as_date, date_lit, midnight, shift_months, ts_lit
-from funnelspark.operators.joins import owned_deals
+from funnelspark.operators.joins import frequent_keys, owned_deals, spread_join
 
 
 def normalize_columns(df: DataFrame, names: list[str] | None = None) -> DataFrame:
@@ -73,9 +73,17 @@ def drop_fields(df: DataFrame, fields, col: str = "field") -> DataFrame:
 
 
 def enrich_history(history: DataFrame, deals: DataFrame, users: DataFrame,
-                   deal_type: str | None = "New Business", deal_columns: tuple[str, ...] = ()) -> DataFrame:
-    """Join edits to their deal (of one type) and the deal's owner; rows lacking either drop."""
-    return history.join(owned_deals(deals, users, deal_type, extra=deal_columns), "opportunity_id", "inner")
+                   deal_type: str | None = "New Business", deal_columns: tuple[str, ...] = (),
+                   frequent: DataFrame | None = None) -> DataFrame:
+    """Join edits to their deal (of one type) and the deal's owner; rows lacking either drop.
+
+    The edits of a deal that floods the log are joined in many tasks. ``frequent`` names such
+    deals; by default they are counted in ``history``.
+    """
+    if frequent is None:
+        frequent = frequent_keys(history, "opportunity_id")
+    owned = owned_deals(deals, users, deal_type, extra=deal_columns)
+    return spread_join(history, owned, "opportunity_id", "history_id", frequent)
 
 
 def person_names(users: DataFrame, role: str = "SDR") -> DataFrame:
@@ -167,24 +175,27 @@ def clean_history(history: DataFrame, deals: DataFrame, users: DataFrame,
                   funnel: Funnel = DEFAULT_FUNNEL, as_of=None, lookback_months: int = 12,
                   end_of_day: bool = False, deal_type: str | None = "New Business",
                   fields=None, dedup: bool = True, deal_columns: tuple[str, ...] = (),
-                  scrub_new: bool = False) -> DataFrame:
+                  scrub_new: bool = False, by_edit: DataFrame | None = None) -> DataFrame:
     """The cleaned stage-transition extract.
 
     With ``as_of`` the extract covers ``[as_of - lookback, as_of 00:00]``; without
     it, all edits. Copies of one history row are removed before the deal join
     (a shuffle on the uniform ``history_id``), so the skewed join on the deal id
-    carries each edit once.
+    carries each edit once. ``by_edit`` adds columns to the edits it names by
+    ``history_id``, in the same shuffle.
     """
     fields = funnel.history_fields if fields is None else fields
     start_ts = end_ts = None
     end_exclusive = False
     if as_of is not None:
         start_ts, end_ts, end_exclusive = extract_bounds(as_of, lookback_months, end_of_day)
-    rows = filter_history(history, fields, start_ts, end_ts, end_exclusive)
-    rows = rows.select("history_id", "opportunity_id", "edit_ts", "field", "old_value", "new_value")
+    log = filter_history(history, fields, start_ts, end_ts, end_exclusive)
+    rows = log.select("history_id", "opportunity_id", "edit_ts", "field", "old_value", "new_value")
     if dedup:
         rows = rows.dropDuplicates(["history_id"])
-    df = enrich_history(rows, deals, users, deal_type, deal_columns)
+    if by_edit is not None:
+        rows = rows.join(by_edit, "history_id", "left")
+    df = enrich_history(rows, deals, users, deal_type, deal_columns, frequent_keys(log, "opportunity_id"))
     df = apply_clean_rules(df, users, funnel, scrub_new=scrub_new)
     df = transition_pair(date_parts(df))
     if as_of is not None:
@@ -194,6 +205,23 @@ def clean_history(history: DataFrame, deals: DataFrame, users: DataFrame,
     return df
 
 
+def clean_edits(history: DataFrame, users: DataFrame, funnel: Funnel = DEFAULT_FUNNEL, fields=None,
+                end_ts=None, dedup: bool = False, trim: bool = False) -> DataFrame:
+    """Edits of all deals with cleaned values and ``edit_date``, before any deal is looked up.
+
+    For jobs that reduce the log per deal first and join the deals to the result. Copies of an
+    edit matter only where edits are counted; ``dedup`` then removes them. ``trim`` takes spaces
+    around the values away before they are cleaned.
+    """
+    rows = filter_history(history, funnel.history_fields if fields is None else fields, None, end_ts)
+    rows = rows.select("history_id", "opportunity_id", "edit_ts", "field", "old_value", "new_value")
+    if dedup:
+        rows = rows.dropDuplicates(["history_id"])
+    if trim:
+        rows = rows.withColumns({c: F.trim(c) for c in ("old_value", "new_value")})
+    return apply_clean_rules(rows, users, funnel).withColumn("edit_date", F.to_date("edit_ts"))
+
+
 CLEAN_HISTORY_COLUMNS = ["history_id", "opportunity_id", "event", "field", "old_value", "new_value",
                          "stage_name", "created_ts", "edit_ts", "edit_date", "edit_year", "edit_month",
                          "owner_name", "start_date", "end_date", "pair"]

@@ -43,23 +43,48 @@ def with_previous(df: DataFrame, carry: tuple[str, ...], key: str = "opportunity
     return out.drop(day, "_seq_first", "_seq_last", "_seq_prev", *[f"_seq_lag_{c}" for c in carry])
 
 
-def previous_edit_date(df: DataFrame, key: str = "opportunity_id", ts: str = "edit_ts",
-                       tiebreak: str = "history_id", date_col: str = "edit_date") -> DataFrame:
-    """Add ``prev_edit_date``: the date of the preceding row of the same key (null on the first).
-
-    Only dates are needed, so the preceding row of a day's first row is simply
-    the key's previous active day: a distinct (key, day) table, combined
-    map-side and bounded by the calendar per key, ordered per key. Later rows of
-    a day follow a row of the same day.
+def daily_moves(rows: DataFrame, by: tuple[str, ...], order: tuple, key: str = "opportunity_id") -> DataFrame:
+    """Rows of a key reduced to one per date and combination of ``by``, with the days before them.
+
+    ``rows`` is their number and ``edit_ts`` the earliest time. ``days`` counts from the key's
+    previous row to the first row of the combination; all its other rows follow one of the same
+    date, after 0 days. ``order`` tells which row of a date comes first. The reduction combines
+    map-side and leaves a key at most one row for each date and combination, however many it had.
+    """
+    reduced = rows.groupBy(key, "edit_date", *by).agg(
+        F.count(F.lit(1)).alias("rows"), F.min("edit_ts").alias("edit_ts"), F.min(F.struct(*order)).alias("_first"))
+    before = F.lag("edit_date").over(Window.partitionBy(key).orderBy("edit_date", "_first"))
+    days = F.coalesce(F.datediff("edit_date", before), F.lit(0)).cast("long")
+    return reduced.withColumn("days", days).drop("_first")
+
+
+def days_before_edits(rows: DataFrame, key: str = "opportunity_id", ts: str = "edit_ts",
+                      tiebreak: str = "history_id") -> DataFrame:
+    """Days since the key's previous row, for the first row of each key and date: ``(tiebreak, days)``.
+
+    Every other row has a previous one of the same date, and a key's very first row has none, so
+    rows that are missing here come after 0 days. A date that holds most of the log costs one row
+    for each task.
+    """
+    firsts = rows.groupBy(key, F.to_date(ts).alias("_date")).agg(F.min(F.struct(ts, tiebreak)).alias("_first"))
+    before = F.lag("_date").over(Window.partitionBy(key).orderBy("_date"))
+    return (firsts.withColumn("days", F.datediff("_date", before)).where("days is not null")
+            .select(F.col("_first")[tiebreak].alias(tiebreak), "days"))
+
+
+def weighted_quantiles(rows: DataFrame, keys: tuple[str, ...], value: str, weight: str,
+                       quantiles: tuple[float, ...]) -> DataFrame:
+    """Exact quantiles of whole numbers per group: ``rows`` and one column ``q0, q1, ..`` for each.
+
+    Values are counted first, so the running sums go over distinct values only. A quantile is
+    the least value with at least that share of the rows at or below it.
     """
-    within = Window.partitionBy(key, date_col).orderBy(ts, tiebreak)
-    marked = df.withColumn("_seq_first", F.row_number().over(within) == 1)
-    days = df.select(key, date_col).distinct()
-    prev = days.select(key, date_col,
-                       F.lag(date_col).over(Window.partitionBy(key).orderBy(date_col)).alias("_seq_prev"))
-    out = marked.join(prev, [key, date_col], "left")
-    return out.withColumn("prev_edit_date", F.when(F.col("_seq_first"), F.col("_seq_prev"))
-                          .otherwise(F.col(date_col))).drop("_seq_first", "_seq_prev")
+    counted = rows.groupBy(*keys, value).agg(F.sum(weight).alias("_n")).where("_n > 0")
+    group = Window.partitionBy(*keys)
+    counted = counted.withColumns({"_below": F.sum("_n").over(group.orderBy(value)), "_all": F.sum("_n").over(group)})
+    return counted.groupBy(*keys).agg(
+        F.first("_all").alias("rows"),
+        *(F.min(F.when(F.col("_below") >= q * F.col("_all"), F.col(value))).alias(f"q{i}") for i, q in enumerate(quantiles)))
 
 
 def first_per_key(df: DataFrame, value_cols: tuple[str, ...], key: str = "opportunity_id",
@@ -77,18 +102,17 @@ def first_per_key(df: DataFrame, value_cols: tuple[str, ...], key: str = "opport
                       *[F.col("_pick")[c].alias(c) for c in value_cols if c not in order])
 
 
-def ordered_values(df: DataFrame, value: str, key: str = "opportunity_id",
-                   ts: str = "edit_ts", tiebreak: str = "history_id") -> DataFrame:
-    """One row per key with ``path``: ``value`` of all its rows in ``(ts, tiebreak)`` order.
+def ordered_rows(df: DataFrame, values: tuple[str, ...], key: str = "opportunity_id",
+                 ts: str = "edit_ts", tiebreak: str = "history_id") -> DataFrame:
+    """One row per key with ``path``: its rows as structs of the order columns and ``values``, in order.
 
-    Values are first gathered per ``(key, day)`` (bounded by one day of edits),
+    Rows are first gathered per ``(key, day)`` (bounded by one day of edits),
     then the day chunks are ordered and concatenated, so the sort of a busy
     key is spread over many tasks.
     """
     day = F.to_date(F.col(ts))
     chunks = (df.groupBy(key, day.alias("_day"))
-              .agg(F.sort_array(F.collect_list(F.struct(ts, tiebreak, value))).alias("_c")))
+              .agg(F.sort_array(F.collect_list(F.struct(ts, tiebreak, *values))).alias("_c")))
     whole = (chunks.groupBy(key)
              .agg(F.sort_array(F.collect_list(F.struct("_day", "_c"))).alias("_days")))
-    return whole.select(key, F.transform(F.flatten(F.transform("_days", lambda d: d["_c"])),
-                                         lambda x: x[value]).alias("path"))
+    return whole.select(key, F.flatten(F.transform("_days", lambda d: d["_c"])).alias("path"))

@@ -1,10 +1,11 @@
 """Deal-level jobs over the whole cleaned history: paths, snapshots, closes,
 regressions, reopenings, time in stage and stage transitions.
 
-Every look-up of a deal's first, last or previous row is either an algebraic
-aggregate (``min``/``max`` of an ordered struct, combined map-side) or the
-two-level look-back of :mod:`funnelspark.operators.sequence`, so the deal that
-floods the log never lands whole in one task.
+Jobs with a result per deal, stage or period reduce the log first and join the deals to
+what is left. A deal's first, last or previous row is an algebraic aggregate (``min``/``max`` of
+an ordered struct, combined map-side), so the deal that floods the log never lands whole
+in one task. Jobs that return every edit join it to the deals by
+:func:`funnelspark.operators.joins.spread_join`.
 """
 
 from __future__ import annotations
@@ -18,10 +19,13 @@ from pyspark.sql.window import Window
 from funnelspark.funnel import DEFAULT_FUNNEL, Funnel
 from funnelspark.functions.dates import as_date, fiscal_quarter_label, fiscal_year, ts_lit
 from funnelspark.functions.numeric import safe_ratio
-from funnelspark.operators.chain import absorbing_chain
-from funnelspark.operators.clean import clean_history, clean_history_columns
+from funnelspark.operators.chain import absorbing_chain, move_counts
+from funnelspark.operators.clean import (clean_edits, clean_history, clean_history_columns, filter_history,
+                                         is_midnight)
+from funnelspark.operators.joins import owned_deals
 from funnelspark.operators.rates import by_deal, membership_counts, stage_touches, window_memberships
-from funnelspark.operators.sequence import first_per_key, ordered_values, previous_edit_date
+from funnelspark.operators.sequence import (daily_moves, days_before_edits, first_per_key, ordered_rows,
+                                            weighted_quantiles)
 from funnelspark.operators.transitions import expand_skipped_stages
 from funnelspark.plans import clean_sql as sql
 from funnelspark.plans import defaults
@@ -38,12 +42,17 @@ def clean_history_job(spark: SparkSession, data_dir: str, as_of=defaults.AS_OF,
                                                funnel, as_of=as_of))
 
 
-def all_clean_rows(spark: SparkSession, data_dir: str, funnel: Funnel = DEFAULT_FUNNEL,
-                   deal_columns: tuple[str, ...] = ()) -> DataFrame:
-    """Cleaning rules over all edits (no time window), one row per history id."""
+def logged_changes(spark: SparkSession, data_dir: str, funnel: Funnel = DEFAULT_FUNNEL, **options) -> DataFrame:
+    """Cleaned rows of the stage field for all deals; see :func:`clean_edits` for the options."""
     t = Tables(spark, data_dir)
-    return clean_history(t.stage_history, t.opportunities, t.sales_users, funnel,
-                         deal_columns=deal_columns)
+    return clean_edits(t.stage_history, t.sales_users, funnel, (funnel.stage_field,), **options)
+
+
+def of_known_deals(spark: SparkSession, data_dir: str, rows: DataFrame, columns: tuple[str, ...] = ()) -> DataFrame:
+    """Rows of New Business deals with a known owner, and the named deal columns."""
+    t = Tables(spark, data_dir)
+    deals = owned_deals(t.opportunities, t.sales_users, extra=columns).select("opportunity_id", *columns)
+    return rows.join(deals, "opportunity_id")
 
 
 def stage_changes(spark: SparkSession, data_dir: str, funnel: Funnel = DEFAULT_FUNNEL,
@@ -60,102 +69,90 @@ def with_ranks(df: DataFrame, funnel: Funnel = DEFAULT_FUNNEL) -> DataFrame:
 
 
 # ---- time in stage ----------------------------------------------------------------------
-def days_in_stage_rows(rows: DataFrame) -> DataFrame:
-    """Days since the deal's previous row (by edit time, then id); 0 on the first."""
-    prev = previous_edit_date(rows)
-    return prev.withColumn("days_in_stage", F.coalesce(
-        F.datediff(F.col("edit_date"), F.col("prev_edit_date")), F.lit(0)).cast("int")).drop(
-        "prev_edit_date")
-
-
-def days_in_stage(spark: SparkSession, data_dir: str) -> DataFrame:
+def days_in_stage(spark: SparkSession, data_dir: str, funnel: Funnel = DEFAULT_FUNNEL) -> DataFrame:
     """Every cleaned history row with the days charged to the stage it left."""
-    rows = days_in_stage_rows(all_clean_rows(spark, data_dir))
+    t = Tables(spark, data_dir)
+    days = days_before_edits(filter_history(t.stage_history, funnel.history_fields))
+    rows = clean_history(t.stage_history, t.opportunities, t.sales_users, funnel, by_edit=days)
     return rows.select("history_id", "opportunity_id", "field", "old_value", "new_value", "edit_ts",
-                       "days_in_stage")
+                       F.coalesce("days", F.lit(0)).cast("int").alias("days_in_stage"))
+
+
+def deal_moves(spark: SparkSession, data_dir: str, funnel: Funnel = DEFAULT_FUNNEL, until=None) -> DataFrame:
+    """Each deal's moves per date and pair of values, with the days spent before them."""
+    t = Tables(spark, data_dir)
+    edits = clean_edits(t.stage_history, t.sales_users, funnel, end_ts=until, dedup=True)
+    edits = edits.withColumn("at_midnight", is_midnight(F.col("edit_ts")))
+    moves = daily_moves(edits, ("old_value", "new_value", "at_midnight"), ("edit_ts", "history_id"))
+    return of_known_deals(spark, data_dir, moves)
 
 
-def duration_stats(rows: DataFrame, funnel: Funnel = DEFAULT_FUNNEL) -> DataFrame:
+def duration_stats(moves: DataFrame, funnel: Funnel = DEFAULT_FUNNEL) -> DataFrame:
     """rows, floor(mean) and floor(sample stdev) of days per reported stage left."""
-    stats = (rows.groupBy(F.col("old_value").alias("stage"))
-             .agg(F.count(F.lit(1)).alias("rows"),
-                  F.sum("days_in_stage").alias("_sum"),
-                  F.stddev_samp(F.col("days_in_stage").cast("double")).alias("_sd")))
-    grid = (rows.sparkSession.range(1)
+    n, total, squares = (F.col(c).cast("double") for c in ("rows", "_sum", "_squares"))
+    stats = (moves.groupBy(F.col("old_value").alias("stage"))
+             .agg(F.sum("rows").alias("rows"), F.sum("days").alias("_sum"),
+                  F.sum(F.col("days") * F.col("days")).alias("_squares")))
+    grid = (moves.sparkSession.range(1)
             .select(F.explode(funnel.reported_array()).alias("s")).select("s.rank", "s.stage"))
-    out = grid.join(stats, "stage", "left")
-    return out.select(
+    deviation = F.sqrt(F.greatest((squares - total * total / n) / (n - 1), F.lit(0.0)))
+    return grid.join(stats, "stage", "left").select(
         "rank", "stage", F.coalesce(F.col("rows"), F.lit(0)).cast("bigint").alias("rows"),
         F.floor(F.try_divide(F.col("_sum"), F.col("rows"))).cast("int").alias("avg_days"),
-        F.when(F.col("rows") >= 2, F.floor(F.round(F.col("_sd"), 6))).cast("int").alias("stdev_days"))
+        F.when(F.col("rows") >= 2, F.floor(F.round(deviation, 6))).cast("int").alias("stdev_days"))
 
 
 def stage_duration_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean and standard deviation of whole days in each reported stage."""
-    rows = days_in_stage_rows(all_clean_rows(spark, data_dir))
-    return duration_stats(rows).select("stage", "rows", "avg_days", "stdev_days")
+    return duration_stats(deal_moves(spark, data_dir)).select("stage", "rows", "avg_days", "stdev_days")
 
 
-def stage_duration_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10_000,
-                             funnel: Funnel = DEFAULT_FUNNEL) -> DataFrame:
-    """Approximate median and 90th percentile of days in each reported stage.
+def _duration_quantiles(moves: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    """Median and 90th percentile of days: of the rows behind a move, all but the first took 0."""
+    taken = F.array(F.struct("days", F.lit(1).alias("n")), F.struct(F.lit(0).alias("days"), (F.col("rows") - 1).alias("n")))
+    rows = moves.select(*keys, F.explode(taken).alias("t")).select(*keys, "t.*")
+    return weighted_quantiles(rows, keys, "days", "n", (0.5, 0.9)).select(
+        *keys, "rows", F.col("q0").cast("int").alias("p50"), F.col("q1").cast("int").alias("p90"))
 
-    ``percentile_approx`` keeps a mergeable sketch per stage; its rank error is
-    ``1 / accuracy`` of the rows.
-    """
-    rows = days_in_stage_rows(all_clean_rows(spark, data_dir, funnel))
-    q = (rows.groupBy(F.col("old_value").alias("stage"))
-         .agg(F.count(F.lit(1)).alias("rows"),
-              F.percentile_approx("days_in_stage", [0.5, 0.9], accuracy).alias("q")))
+
+def stage_duration_quantiles(spark: SparkSession, data_dir: str, funnel: Funnel = DEFAULT_FUNNEL) -> DataFrame:
+    """Median and 90th percentile of days in each reported stage."""
+    q = _duration_quantiles(deal_moves(spark, data_dir, funnel).withColumnRenamed("old_value", "stage"), ("stage",))
     grid = spark.range(1).select(F.explode(funnel.reported_array()).alias("s")).select("s.stage")
-    out = grid.join(q, "stage", "left")
-    return out.select("stage", F.coalesce(F.col("rows"), F.lit(0)).cast("bigint").alias("rows"),
-                      F.col("q")[0].cast("int").alias("p50"), F.col("q")[1].cast("int").alias("p90"))
+    return grid.join(q, "stage", "left").select(
+        "stage", F.coalesce(F.col("rows"), F.lit(0)).cast("bigint").alias("rows"), "p50", "p90")
 
 
-def stage_velocity_by_quarter(spark: SparkSession, data_dir: str, accuracy: int = 10_000,
-                              funnel: Funnel = DEFAULT_FUNNEL) -> DataFrame:
-    """Approximate median and 90th percentile of days in each reported stage, per
-    fiscal quarter of the move out of it, to see whether deals speed up or slow down.
-
-    One mergeable quantile sketch per (quarter, stage); ``rows`` is exact.
-    """
-    rows = days_in_stage_rows(all_clean_rows(spark, data_dir, funnel)).filter(
-        F.col("old_value").isin(funnel.reported_stages))
-    q = (rows.groupBy(fiscal_quarter_label(F.col("edit_date")).alias("fiscal_quarter"),
-                      F.col("old_value").alias("stage"))
-         .agg(F.count(F.lit(1)).alias("rows"),
-              F.percentile_approx("days_in_stage", [0.5, 0.9], accuracy).alias("q")))
-    return q.select("fiscal_quarter", "stage", "rows", F.col("q")[0].cast("int").alias("p50"),
-                    F.col("q")[1].cast("int").alias("p90"))
+def stage_velocity_by_quarter(spark: SparkSession, data_dir: str, funnel: Funnel = DEFAULT_FUNNEL) -> DataFrame:
+    """Median and 90th percentile of days in each reported stage, per fiscal quarter of
+    the move out of it, to see whether deals speed up or slow down."""
+    moves = deal_moves(spark, data_dir, funnel).where(F.col("old_value").isin(funnel.reported_stages))
+    moves = moves.withColumn("fiscal_quarter", fiscal_quarter_label(F.col("edit_date")))
+    return _duration_quantiles(moves.withColumnRenamed("old_value", "stage"), ("fiscal_quarter", "stage"))
 
 
 # ---- paths, entries, snapshots -------------------------------------------------------------
 def deal_stage_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each deal's ordered path of stage values, with its first value and time span."""
-    rows = stage_changes(spark, data_dir)
-    firsts = first_per_key(rows, ("old_value",))
-    lasts = first_per_key(rows, ("old_value",), last=True).select(
-        "opportunity_id", F.col("edit_ts").alias("last_ts"))
-    paths = ordered_values(rows, "new_value")
-    return (paths.join(firsts, "opportunity_id").join(lasts, "opportunity_id")
-            .select("opportunity_id", F.col("old_value").alias("first_value"), "path",
-                    F.size("path").cast("bigint").alias("transitions"),
-                    F.col("edit_ts").alias("first_ts"), "last_ts"))
+    paths = ordered_rows(logged_changes(spark, data_dir, dedup=True), ("old_value", "new_value"))
+    return of_known_deals(spark, data_dir, paths).select(
+        "opportunity_id", F.col("path")[0]["old_value"].alias("first_value"), F.col("path.new_value").alias("path"),
+        F.size("path").cast("bigint").alias("transitions"), F.col("path")[0]["edit_ts"].alias("first_ts"),
+        F.element_at("path", -1)["edit_ts"].alias("last_ts"))
 
 
 def deal_stage_path_chunks(spark: SparkSession, data_dir: str, chunk_size: int = 1000) -> DataFrame:
     """Each deal's whole path, one row for at most ``chunk_size`` moves of one day.
 
     A deal's paths joined in (edit_date, chunk) order are its path. The order is found within
-    a deal's day, so a busy deal is spread over its days.
+    a deal's day, so a busy deal is spread over its days, and deals are joined to the chunks.
     """
     order = Window.partitionBy("opportunity_id", "edit_date").orderBy("edit_ts", "history_id")
-    rows = stage_changes(spark, data_dir).withColumn(
+    rows = logged_changes(spark, data_dir, dedup=True).withColumn(
         "chunk", F.floor((F.row_number().over(order) - 1) / chunk_size).cast("int"))
     chunks = rows.groupBy("opportunity_id", "edit_date", "chunk").agg(
         F.sort_array(F.collect_list(F.struct("edit_ts", "history_id", "old_value", "new_value"))).alias("moves"))
-    return chunks.select(
+    return of_known_deals(spark, data_dir, chunks).select(
         "opportunity_id", "edit_date", "chunk", F.col("moves")[0]["old_value"].alias("first_value"),
         F.col("moves.new_value").alias("path"), F.size("moves").cast("bigint").alias("transitions"),
         F.col("moves")[0]["edit_ts"].alias("first_ts"), F.element_at("moves", -1)["edit_ts"].alias("last_ts"))
@@ -163,22 +160,18 @@ def deal_stage_path_chunks(spark: SparkSession, data_dir: str, chunk_size: int =
 
 def first_funnel_entry(spark: SparkSession, data_dir: str, funnel: Funnel = DEFAULT_FUNNEL) -> DataFrame:
     """When and in which stage each deal first entered the measured funnel (rank >= 1)."""
-    rows = with_ranks(stage_changes(spark, data_dir, funnel), funnel).filter(
-        F.col("new_rank").between(1, funnel.last_rank))
-    first = first_per_key(rows, ("new_value",))
+    rows = logged_changes(spark, data_dir, funnel).filter(
+        funnel.rank(F.col("new_value")).between(1, funnel.last_rank))
+    first = of_known_deals(spark, data_dir, first_per_key(rows, ("new_value",)))
     return first.select("opportunity_id", F.col("new_value").alias("entry_stage"),
                         F.col("edit_ts").alias("entry_ts"), "history_id")
 
 
-def snapshot_rows(rows: DataFrame, at) -> DataFrame:
-    last = first_per_key(rows.filter(F.col("edit_ts") <= ts_lit(at)), ("new_value",), last=True)
-    return last.select("opportunity_id", F.col("new_value").alias("stage"),
-                       F.col("edit_ts").alias("since_ts"))
-
-
 def stage_as_of_snapshot(spark: SparkSession, data_dir: str, at=defaults.SNAPSHOT_TS) -> DataFrame:
     """Each deal's stage at moment ``at``, rebuilt from the change log."""
-    return snapshot_rows(stage_changes(spark, data_dir), at)
+    last = first_per_key(logged_changes(spark, data_dir, end_ts=at), ("new_value",), last=True)
+    return of_known_deals(spark, data_dir, last).select(
+        "opportunity_id", F.col("new_value").alias("stage"), F.col("edit_ts").alias("since_ts"))
 
 
 def weekly_stage_inventory(spark: SparkSession, data_dir: str, as_of=defaults.AS_OF,
@@ -193,8 +186,7 @@ def weekly_stage_inventory(spark: SparkSession, data_dir: str, as_of=defaults.AS
     """
     t = as_date(as_of)
     dates = [t - dt.timedelta(days=7 * i) for i in range(weeks)][::-1]   # oldest first
-    rows = stage_changes(spark, data_dir).filter(
-        F.col("edit_ts") <= ts_lit(t))
+    rows = logged_changes(spark, data_dir, end_ts=dt.datetime.combine(t, dt.time()))
     # interval i holds edits in (date_{i-1} 00:00, date_i 00:00]; interval 0 all earlier
     # edits. The dates are 7 days apart, so i = ceil(seconds after date_0 / one week),
     # clamped to [0, weeks): plain arithmetic inside generated code.
@@ -203,8 +195,8 @@ def weekly_stage_inventory(spark: SparkSession, data_dir: str, as_of=defaults.AS
     seconds = (F.datediff(F.to_date(ts), F.lit(dates[0])).cast("long") * 86400
                + F.hour(ts) * 3600 + F.minute(ts) * 60 + F.extract(F.lit("SECOND"), ts).cast("double"))
     idx = F.least(F.greatest(F.ceil(seconds / F.lit(7 * 86400)), F.lit(0)), F.lit(weeks - 1)).cast("int")
-    last = (rows.groupBy("opportunity_id", idx.alias("i"))
-            .agg(F.max(F.struct("edit_ts", "history_id", "new_value")).alias("_l")))
+    last = of_known_deals(spark, data_dir, rows.groupBy("opportunity_id", idx.alias("i"))
+                          .agg(F.max(F.struct("edit_ts", "history_id", "new_value")).alias("_l")))
     w = Window.partitionBy("opportunity_id").orderBy("i")
     spans = last.select("opportunity_id", "i", F.col("_l.new_value").alias("stage"),
                         F.coalesce(F.lead("i").over(w), F.lit(weeks)).alias("j"))
@@ -227,28 +219,25 @@ def weekly_stage_inventory(spark: SparkSession, data_dir: str, as_of=defaults.AS
 
 # ---- closes, setbacks ----------------------------------------------------------------------
 def close_rows(spark: SparkSession, data_dir: str, funnel: Funnel = DEFAULT_FUNNEL) -> DataFrame:
-    rows = stage_changes(spark, data_dir, funnel).filter(
+    rows = logged_changes(spark, data_dir, funnel).filter(
         F.col("new_value").isin(list(funnel.closed_stages)))
-    first = first_per_key(rows, ("new_value", "created_ts"))
+    first = of_known_deals(spark, data_dir, first_per_key(rows, ("new_value",)), ("created_ts", "owner_id"))
     return first.select(
-        "opportunity_id", F.col("new_value").alias("outcome"), F.col("edit_ts").alias("closed_ts"),
+        "opportunity_id", "owner_id", F.col("new_value").alias("outcome"), F.col("edit_ts").alias("closed_ts"),
         F.datediff(F.to_date("edit_ts"), F.to_date("created_ts")).cast("int").alias("days_to_close"),
         fiscal_quarter_label(F.to_date("edit_ts")).alias("fiscal_quarter"))
 
 
 def time_to_close(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outcome and days from creation to the first close of each closed deal."""
-    return close_rows(spark, data_dir)
+    return close_rows(spark, data_dir).drop("owner_id")
 
 
 def win_loss_by_fiscal_quarter(spark: SparkSession, data_dir: str,
                                funnel: Funnel = DEFAULT_FUNNEL) -> DataFrame:
     """Won, lost and deferred deals per fiscal quarter and owner, with the win rate."""
-    closes = close_rows(spark, data_dir, funnel)
-    owners = Tables(spark, data_dir).opportunities.select("opportunity_id", "owner_id")
-    j = closes.join(owners, "opportunity_id")
     won, lost, deferred = funnel.won_stage, funnel.lost_stages[0], funnel.lost_stages[1]
-    out = (j.groupBy("fiscal_quarter", "owner_id")
+    out = (close_rows(spark, data_dir, funnel).groupBy("fiscal_quarter", "owner_id")
            .agg(F.count_if(F.col("outcome") == won).alias("won"),
                 F.count_if(F.col("outcome") == lost).alias("lost"),
                 F.count_if(F.col("outcome") == deferred).alias("deferred")))
@@ -258,21 +247,21 @@ def win_loss_by_fiscal_quarter(spark: SparkSession, data_dir: str,
 
 def regressed_deals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deals with moves back to an earlier funnel stage: how often, first and last."""
-    rows = with_ranks(stage_changes(spark, data_dir)).filter(F.col("new_rank") < F.col("old_rank"))
-    return rows.groupBy("opportunity_id").agg(
+    rows = with_ranks(logged_changes(spark, data_dir, dedup=True)).filter(F.col("new_rank") < F.col("old_rank"))
+    return of_known_deals(spark, data_dir, rows.groupBy("opportunity_id").agg(
         F.count(F.lit(1)).alias("regressions"), F.min("edit_ts").alias("first_ts"),
-        F.max("edit_ts").alias("last_ts"))
+        F.max("edit_ts").alias("last_ts")))
 
 
 def reopened_deals(spark: SparkSession, data_dir: str, funnel: Funnel = DEFAULT_FUNNEL) -> DataFrame:
     """Deals that left a closed stage again, with the count and where they went first."""
-    rows = stage_changes(spark, data_dir, funnel).filter(
+    rows = logged_changes(spark, data_dir, funnel, dedup=True).filter(
         F.col("old_value").isin(list(funnel.closed_stages)))
-    counts = rows.groupBy("opportunity_id").agg(F.count(F.lit(1)).alias("reopens"))
-    first = first_per_key(rows, ("new_value",))
-    return counts.join(first, "opportunity_id").select(
-        "opportunity_id", "reopens", F.col("edit_ts").alias("first_reopen_ts"),
-        F.col("new_value").alias("reopened_to"))
+    per_deal = rows.groupBy("opportunity_id").agg(
+        F.count(F.lit(1)).alias("reopens"), F.min(F.struct("edit_ts", "history_id", "new_value")).alias("_first"))
+    return of_known_deals(spark, data_dir, per_deal).select(
+        "opportunity_id", "reopens", F.col("_first.edit_ts").alias("first_reopen_ts"),
+        F.col("_first.new_value").alias("reopened_to"))
 
 
 def transition_kinds(spark: SparkSession, data_dir: str, funnel: Funnel = DEFAULT_FUNNEL) -> DataFrame:
@@ -286,10 +275,11 @@ def transition_kinds(spark: SparkSession, data_dir: str, funnel: Funnel = DEFAUL
 
 def stage_transition_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Moves between each pair of values per fiscal year: rows and distinct deals."""
-    rows = stage_changes(spark, data_dir)
-    return (rows.groupBy(fiscal_year(F.col("edit_date")).alias("fiscal_year"), "old_value", "new_value")
-            .agg(F.count(F.lit(1)).alias("transitions"),
-                 F.count_distinct("opportunity_id").alias("deals")))
+    move = ["fiscal_year", "old_value", "new_value"]
+    rows = logged_changes(spark, data_dir, dedup=True).withColumn("fiscal_year", fiscal_year(F.col("edit_date")))
+    per_deal = rows.groupBy("opportunity_id", *move).agg(F.count(F.lit(1)).alias("n"))
+    return (of_known_deals(spark, data_dir, per_deal).groupBy(*move)
+            .agg(F.sum("n").alias("transitions"), F.count(F.lit(1)).alias("deals")))
 
 
 def stage_skip_expansion(spark: SparkSession, data_dir: str, as_of=defaults.AS_OF,
@@ -363,14 +353,13 @@ def current_stage_reconciliation(spark: SparkSession, data_dir: str,
 
 def probability_calibration(spark: SparkSession, data_dir: str, funnel: Funnel = DEFAULT_FUNNEL) -> DataFrame:
     """Each open stage's configured win probability against the observed win share."""
-    rows = stage_changes(spark, data_dir, funnel)
-    entries = (rows.filter(funnel.rank(F.col("new_value")).between(0, funnel.last_rank - 1))
-               .groupBy("opportunity_id", F.col("new_value").alias("stage"))
-               .agg(F.min("edit_ts").alias("entered")))
-    wins = (rows.filter(F.col("new_value") == funnel.won_stage)
-            .groupBy("opportunity_id").agg(F.max("edit_ts").alias("last_win")))
-    j = entries.join(wins, "opportunity_id", "left")
-    per = j.groupBy("stage").agg(F.count(F.lit(1)).alias("deals"),
+    per_stage = (logged_changes(spark, data_dir, funnel)
+                 .filter(funnel.rank(F.col("new_value")).isNotNull())
+                 .groupBy("opportunity_id", F.col("new_value").alias("stage"))
+                 .agg(F.min("edit_ts").alias("entered"), F.max("edit_ts").alias("last")))
+    last_win = F.max(F.when(F.col("stage") == funnel.won_stage, F.col("last"))).over(Window.partitionBy("opportunity_id"))
+    j = of_known_deals(spark, data_dir, per_stage).withColumn("last_win", last_win)
+    per = j.filter(F.col("stage") != funnel.won_stage).groupBy("stage").agg(F.count(F.lit(1)).alias("deals"),
                                  F.count_if(F.col("last_win") >= F.col("entered")).alias("won"))
     grid = spark.range(1).select(F.explode(F.array(*[
         F.struct(F.lit(s).alias("stage"), F.lit(funnel.probability_of(s)).alias("configured"))
@@ -395,10 +384,10 @@ def conversion_sweep(spark: SparkSession, data_dir: str, as_of=defaults.SWEEP_AS
     reduced touches on the stage, so the rate kernel evaluates all windows in
     one pass over one scan.
     """
-    cut = dt.datetime.combine(as_date(as_of), dt.time())
-    clean = all_clean_rows(spark, data_dir, funnel)
-    days = days_in_stage_rows(clean).filter(F.col("edit_ts") <= ts_lit(cut))
-    stats = duration_stats(days, funnel).select("rank", "stage", F.col("avg_days").alias("avg"),
+    checkpoint_dir(spark)
+    # both the durations and the rates come from these moves, so the log is read once
+    moves = deal_moves(spark, data_dir, funnel, dt.datetime.combine(as_date(as_of), dt.time())).checkpoint()
+    stats = duration_stats(moves, funnel).select("rank", "stage", F.col("avg_days").alias("avg"),
                                                F.col("stdev_days").alias("stdev"))
     a = F.lit(as_date(as_of))
     grid = F.array(*[F.struct(F.lit(n).alias("length"), F.lit(k).alias("k"))
@@ -413,11 +402,10 @@ def conversion_sweep(spark: SparkSession, data_dir: str, as_of=defaults.SWEEP_AS
     # One row per (stage, length, k): tiny, but it depends on a pass over the whole
     # history, and both the kernel and the output grid use it, so it is
     # materialised once in the checkpoint folder.
-    checkpoint_dir(spark)
     table = (stats.select("rank", "stage", "avg", "stdev", F.posexplode(F.transform(grid, window)).alias("wid", "w"))
              .select("rank", "stage", "avg", "stdev", F.col("wid").cast("int"), "w", "w.*")
              .checkpoint(eager=True))
-    touches = by_deal(stage_touches(clean.filter(F.col("edit_ts") <= ts_lit(cut)), funnel))
+    touches = by_deal(stage_touches(moves, funnel))
     counts = membership_counts(window_memberships(touches, table.drop("stage", "avg", "stdev")),
                                table.select("rank", "wid", "w"))
     out = table.select("rank", "stage", "avg", "stdev", "w").join(counts, ["w", "rank"], "left")
@@ -431,9 +419,12 @@ def conversion_sweep(spark: SparkSession, data_dir: str, as_of=defaults.SWEEP_AS
 
 
 # ---- absorbing chain ---------------------------------------------------------------------
-def _chain(spark: SparkSession, data_dir: str, funnel: Funnel) -> DataFrame:
-    rows = stage_changes(spark, data_dir, funnel).select("old_value", "new_value")
-    return absorbing_chain(rows, funnel.won_stage, funnel.lost_stages)
+def _chain(spark: SparkSession, data_dir: str, funnel: Funnel, trim: bool = False,
+           dead_ends_close: bool = False) -> DataFrame:
+    rows = logged_changes(spark, data_dir, funnel, dedup=True, trim=trim)
+    per_deal = rows.groupBy("opportunity_id", "old_value", "new_value").agg(F.count(F.lit(1)).alias("n"))
+    return absorbing_chain(move_counts(of_known_deals(spark, data_dir, per_deal), "n"), funnel.won_stage,
+                           funnel.lost_stages, dead_ends_close)
 
 
 def stage_absorption_probabilities(spark: SparkSession, data_dir: str,
@@ -443,8 +434,12 @@ def stage_absorption_probabilities(spark: SparkSession, data_dir: str,
 
 
 def expected_steps_to_close(spark: SparkSession, data_dir: str, funnel: Funnel = DEFAULT_FUNNEL) -> DataFrame:
-    """Expected further stage changes before a deal closes, from each stage."""
-    return _chain(spark, data_dir, funnel).select("state", "steps")
+    """Expected further stage changes before a deal's path ends, from each stage.
+
+    A path ends in a close or in a value that no deal was seen to leave. Values that differ only
+    in outer spaces are one stage.
+    """
+    return _chain(spark, data_dir, funnel, trim=True, dead_ends_close=True).select("state", "steps")
 
 
 # ---- SQL statements of the default jobs (independent references for tests) ----------------

@@ -3,8 +3,8 @@
 Each order is a deal and each of its lines a stage edit; the arithmetic is
 plain SQL so other engines can derive the same log and cross-check the
 conversion report. Lines are ordered by (line number, ship date, part,
-supplier, price) within their order; the partition is one order, so the
-window functions never see a hot key.
+supplier, price, quantity) within their order, so only equal lines tie; the
+partition is one order, so the window functions never see a hot key.
 """
 
 from __future__ import annotations
@@ -34,18 +34,19 @@ def order_line_stage_log(orders: DataFrame, lineitem: DataFrame,
     lines = lineitem.select("l_orderkey", "l_partkey", "l_suppkey", "l_linenumber", "l_quantity",
                             "l_shipdate", "l_extendedprice")
     w = Window.partitionBy("l_orderkey").orderBy("l_linenumber", "l_shipdate", "l_partkey",
-                                                 "l_suppkey", "l_extendedprice")
+                                                 "l_suppkey", "l_extendedprice", "l_quantity")
     running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    pk10 = F.col("l_partkey") % 10
+    part, supplier, quantity = (F.coalesce(c, F.lit(0)) for c in ("l_partkey", "l_suppkey", "l_quantity"))
+    pk10 = part % 10
     step = (F.when(pk10 == 6, 2).when(pk10 == 7, 3).when(pk10 == 8, -1).when(pk10 == 9, 0)
             .otherwise(1))
     rank = F.least(F.greatest(F.sum(step).over(running), F.lit(0)), F.lit(funnel.last_rank))
-    pk20 = F.col("l_partkey") % 20
+    pk20 = part % 20
     staged = lines.select(
         "l_orderkey", F.row_number().over(w).alias("seq"),
         F.when(pk20 == 9, F.lit("Closed Lost")).when(pk20 == 19, F.lit("Closed Deferred"))
          .otherwise(funnel.stage_name_of_rank(rank.cast("int"))).alias("new_value"),
-        F.sum("l_quantity").over(running).alias("qty"), (F.col("l_suppkey") % 24).alias("hours"))
+        F.sum(quantity).over(running).alias("qty"), (supplier % 24).alias("hours"))
     ordered = Window.partitionBy("l_orderkey").orderBy("seq")
     staged = staged.withColumn(
         "old_value", F.coalesce(F.lag("new_value").over(ordered), F.lit(funnel.stages[0])))
@@ -80,16 +81,21 @@ def order_lines_funnel_report(spark: SparkSession, data_dir: str,
 
 # ---- SQL statement of the default job (an independent reference for tests) ------------------
 _STEP = ("CASE l_partkey % 10 WHEN 6 THEN 2 WHEN 7 THEN 3 WHEN 8 THEN -1 WHEN 9 THEN 0 ELSE 1 END")
-_ORDER = "PARTITION BY l_orderkey ORDER BY l_linenumber, l_shipdate, l_partkey, l_suppkey, l_extendedprice"
+_ORDER = "PARTITION BY l_orderkey ORDER BY " + ", ".join(f"{c} NULLS FIRST" for c in (
+    "l_linenumber", "l_shipdate", "raw_part", "raw_supplier", "l_extendedprice", "raw_quantity"))
 _A = defaults.ORDER_LINES_AS_OF.isoformat()
 ORDER_LINES_FUNNEL_REPORT_SQL = f"""
 WITH {sql.FUNNEL_VALUES_SQL.strip()},
+filled AS (
+  SELECT l_orderkey, l_linenumber, l_shipdate, l_extendedprice, l_partkey AS raw_part, l_suppkey AS raw_supplier,
+         l_quantity AS raw_quantity, COALESCE(l_partkey, 0) AS l_partkey, COALESCE(l_suppkey, 0) AS l_suppkey,
+         COALESCE(l_quantity, 0) AS l_quantity FROM lineitem),
 lines AS (
   SELECT l.l_orderkey, l.l_partkey, l.l_suppkey, o.o_orderdate, o.o_orderpriority,
          row_number() OVER (w) AS seq,
          sum({_STEP}) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS rs,
          sum(l_quantity) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS qty
-  FROM lineitem l JOIN orders o ON o.o_orderkey = l.l_orderkey
+  FROM filled l JOIN orders o ON o.o_orderkey = l.l_orderkey
   WINDOW w AS ({_ORDER})),
 staged AS (
   SELECT lines.*, CASE WHEN l_partkey % 20 = 9 THEN 'Closed Lost'
@@ -104,7 +110,7 @@ log AS (
 r AS (
   SELECT log.*, CAST(edit_ts AS DATE) AS edit_date, fo.rnk AS old_rank, fn.rnk AS new_rank
   FROM log LEFT JOIN funnel fo ON fo.stage = log.old_value LEFT JOIN funnel fn ON fn.stage = log.new_value
-  WHERE old_value <> new_value AND o_orderpriority <> '5-LOW'
+  WHERE old_value <> new_value AND o_orderpriority IS DISTINCT FROM '5-LOW'
     AND edit_ts >= CAST(DATE '{_A}' - INTERVAL 12 MONTH AS TIMESTAMP)
     AND edit_ts <= CAST(DATE '{_A}' AS TIMESTAMP)),
 stages AS (SELECT * FROM funnel WHERE rnk BETWEEN 1 AND 6),

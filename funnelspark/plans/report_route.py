@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -23,7 +22,7 @@ from funnelspark.operators.joins import exclude_deals
 from funnelspark.operators.rates import (by_deal, membership_counts, stage_touches,
                                          window_memberships, window_table)
 from funnelspark.operators.relational import filter_fiscal_years, non_null_counts
-from funnelspark.operators.sequence import previous_edit_date
+from funnelspark.operators.sequence import daily_moves
 from funnelspark.plans import clean_sql as sql
 from funnelspark.plans import defaults
 from funnelspark.plans.conversion import _grid, filled_counts
@@ -37,26 +36,10 @@ EXPORT_COLUMNS = ["opportunity_id", "event", "field", "old_value", "new_value",
                   "account_country", "pair"]
 
 
-def with_row_order(report: DataFrame) -> DataFrame:
-    """Add ``row_seq``, each row's place in the export: file, then row in it.
-
-    Spark takes large files first, so its own row numbers don't follow the export.
-    They serve only where the rows don't come from files.
-    """
-    try:
-        return report.withColumn("row_seq", F.struct("_metadata.file_path", "_metadata.row_index"))
-    except AnalysisException:
-        return report.withColumn("row_seq", F.monotonically_increasing_id())
-
-
 def clean_export_rows(report: DataFrame, users: DataFrame, partner_ids: DataFrame | None = None,
                       funnel: Funnel = DEFAULT_FUNNEL) -> DataFrame:
-    """Export data rows, partner deals removed, cleaned like the history log.
-
-    Keeps a ``row_seq`` column (load order) as the tie-breaker for rows edited
-    in the same minute.
-    """
-    rows = typed_report_rows(with_row_order(report))
+    """Export data rows, partner deals removed, cleaned like the history log."""
+    rows = typed_report_rows(report)
     if partner_ids is not None:
         rows = exclude_deals(rows, partner_ids)
     rows = apply_clean_rules(rows, users, funnel)
@@ -101,22 +84,29 @@ def conversion_range_table(spark: SparkSession, data_dir: str, run_date=defaults
 # ---- setbacks by fiscal period ---------------------------------------------------------
 def export_stage_rows(spark: SparkSession, data_dir: str, funnel: Funnel = DEFAULT_FUNNEL,
                       drop_field: str = "SDR Created By") -> DataFrame:
-    """Stage and creation rows of the export, with days in stage and fiscal periods.
-
-    Days are measured from the deal's previous stage row before any period
-    filter, so a quarter's totals do not depend on which quarters are kept.
-    """
+    """Stage and creation rows of the export, with their fiscal periods."""
     t = Tables(spark, data_dir)
     rows = clean_export_rows(t.history_report, t.sales_users, None, funnel)
     rows = drop_fields(rows, [drop_field])
     rows = rows.filter(F.col("field").isin(list(funnel.history_fields)))
-    rows = previous_edit_date(rows, tiebreak="row_seq")
-    rows = rows.withColumn("days_in_stage", F.coalesce(
-        F.datediff(F.col("edit_date"), F.col("prev_edit_date")), F.lit(0)).cast("bigint"))
     return rows.withColumns({"fiscal_year": fiscal_year(F.col("edit_date")),
                              "fiscal_quarter": fiscal_quarter_label(F.col("edit_date"))})
 
 
+def export_moves(spark: SparkSession, data_dir: str, funnel: Funnel = DEFAULT_FUNNEL) -> DataFrame:
+    """The export's stage rows counted per deal, date and pair of values, with the days before them.
+
+    Days are measured from the deal's previous stage row before any period filter, so a
+    quarter's totals do not depend on which quarters are kept. Edit times have whole minutes: of the
+    rows of one minute, the one that leaves the earliest funnel stage comes first, then
+    the values decide, so the place of a row in the file doesn't matter.
+    """
+    rank = F.coalesce(funnel.rank(F.col("old_value")), F.lit(funnel.last_rank + 1)).alias("rank")
+    return daily_moves(export_stage_rows(spark, data_dir, funnel),
+                       ("old_value", "new_value", "fiscal_year", "fiscal_quarter"),
+                       ("edit_ts", rank, "old_value", "new_value"))
+
+
 def filter_setbacks(rows: DataFrame, funnel: Funnel = DEFAULT_FUNNEL,
                     regressions=(("Buying Process id.", "Qualified"),), funnel_only: bool = False) -> DataFrame:
     """Moves into a lost stage, or listed moves back (by default Buying Process id. to Qualified).
@@ -135,12 +125,12 @@ def filter_setbacks(rows: DataFrame, funnel: Funnel = DEFAULT_FUNNEL,
 def setback_report(spark: SparkSession, data_dir: str, years=defaults.FISCAL_YEARS,
                    funnel: Funnel = DEFAULT_FUNNEL) -> DataFrame:
     """Setbacks per fiscal year and per fiscal quarter in one pass (grouping sets)."""
-    rows = filter_fiscal_years(filter_setbacks(export_stage_rows(spark, data_dir, funnel), funnel), years)
+    rows = filter_fiscal_years(filter_setbacks(export_moves(spark, data_dir, funnel), funnel), years)
     rows = rows.withColumn("fy_text", F.col("fiscal_year").cast("string"))
     agg = (rows.groupingSets([["fy_text", "old_value", "new_value"],
                               ["fiscal_quarter", "old_value", "new_value"]],
                              "fy_text", "fiscal_quarter", "old_value", "new_value")
-           .agg(F.count(F.lit(1)).alias("count"), F.sum("days_in_stage").alias("days"),
+           .agg(F.sum("rows").alias("count"), F.sum("days").alias("days"),
                 F.grouping("fiscal_quarter").alias("_by_year")))
     return agg.select(
         F.when(F.col("_by_year") == 1, F.lit("year")).otherwise(F.lit("quarter")).alias("grain"),
@@ -156,9 +146,9 @@ def write_setback_report(df: DataFrame, path: str) -> None:
 
 def fiscal_stage_totals(spark: SparkSession, data_dir: str, years=defaults.FISCAL_YEARS) -> DataFrame:
     """Per fiscal quarter and stage left: stage changes and the days spent before them."""
-    rows = filter_fiscal_years(export_stage_rows(spark, data_dir), years)
+    rows = filter_fiscal_years(export_moves(spark, data_dir), years)
     return (rows.groupBy(F.col("fiscal_quarter").alias("period"), "old_value")
-            .agg(F.count(F.lit(1)).alias("count"), F.sum("days_in_stage").cast("bigint").alias("days")))
+            .agg(F.sum("rows").alias("count"), F.sum("days").alias("days")))
 
 
 def fiscal_non_null_counts(spark: SparkSession, data_dir: str, years=defaults.FISCAL_YEARS) -> DataFrame:

@@ -146,6 +146,20 @@ def test_absorbing_chain_against_value_iteration(spark, sf01):
     assert set(job) == set(solved.state)
 
 
+def test_expected_steps_against_simulated_sums(spark, sf01):
+    """Steps from repeated sums over the trimmed moves; a value that no move leaves ends a path."""
+    rows = deals.logged_changes(spark, sf01, dedup=True, trim=True)
+    rows = deals.of_known_deals(spark, sf01, rows).where("old_value != new_value").toPandas()
+    share = rows.groupby("old_value").new_value.value_counts(normalize=True)
+    states = [s for s in share.index.levels[0] if not s.startswith("Closed ") or s == "Closed Duplicate"]
+    steps = dict.fromkeys(states, 0.0)
+    for _ in range(3000):
+        steps = {a: 1 + sum(p * steps.get(b, 0.0) for b, p in share[a].items()) for a in states}
+    found = {r.state: r.steps for r in deals.expected_steps_to_close(spark, sf01).collect()}
+    assert set(found) == set(states)
+    assert all(math.isclose(found[s], steps[s], rel_tol=1e-6) for s in states)
+
+
 def test_expected_steps_on_a_closed_chain():
     import pandas as pd
     # a made-up chain in which every state reaches an absorbing one

@@ -1,9 +1,8 @@
-"""Setbacks and fiscal totals against a plain-pandas computation in export row order.
+"""Setbacks and fiscal totals against a plain-pandas computation.
 
 The export's edit times have minute resolution, so one deal can have several
-stage rows in the same minute; the days since the previous row go to the one
-that comes first in the export. pandas keeps the file's row order, which makes
-it a direct statement of that rule.
+stage rows in the same minute; the days since the previous row go to the one that
+leaves the earliest funnel stage, then to the first in order of its values.
 """
 
 import os
@@ -12,6 +11,7 @@ import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
+from funnelspark.funnel import DEFAULT_FUNNEL
 from funnelspark.plans import report_route
 
 STAGE_FIELDS = {"StageName", "created", "Created by lead convert", "opportunityCreatedFromLead"}
@@ -20,7 +20,6 @@ ALIASES = {"Qualification": "Qualified", "Prospecting": "Prospect"}
 
 def _stage_rows(data_dir: str) -> pd.DataFrame:
     rep = pq.read_table(os.path.join(data_dir, "history_report.parquet")).to_pandas()
-    rep["order"] = range(len(rep))
     t1 = pd.to_datetime(rep["edit_date"], format="%m/%d/%Y %I:%M %p", errors="coerce")
     t2 = pd.to_datetime(rep["edit_date"], format="%Y-%m-%d %H:%M:%S", errors="coerce")
     rep["edit_ts"] = t1.fillna(t2)
@@ -32,7 +31,9 @@ def _stage_rows(data_dir: str) -> pd.DataFrame:
     for c in ("old_value", "new_value"):
         rep[c] = rep[c].fillna("Created").map(lambda v: ALIASES.get(v, v))
     rep = rep[rep["field_event"].isin(STAGE_FIELDS)].copy()
-    rep = rep.sort_values(["opportunity_id", "edit_ts", "order"])
+    ranks = {stage: i for i, stage in enumerate(DEFAULT_FUNNEL.stages)}
+    rep["rank"] = rep["old_value"].map(ranks).fillna(99)
+    rep = rep.sort_values(["opportunity_id", "edit_ts", "rank", "old_value", "new_value"])
     rep["edit_date"] = rep["edit_ts"].dt.normalize()
     prev = rep.groupby("opportunity_id")["edit_date"].shift()
     rep["days"] = (rep["edit_date"] - prev).dt.days.fillna(0).astype("int64")
@@ -67,3 +68,19 @@ def test_setback_report_matches_pandas(spark, data_dir):
     got = {(r.grain, r.period, r.old_value, r.new_value): (r["count"], r.days)
            for r in report_route.setback_report(spark, data_dir).collect()}
     assert got == expect
+
+
+def test_shares_of_a_grain_sum_to_all(spark, data_dir):
+    found = report_route.setback_share(spark, data_dir).toPandas().groupby("grain")[["share_pct", "days_share_pct"]].sum()
+    assert ((found - 100).abs() < 1e-6).all().all()
+
+
+def test_row_order_of_the_export_does_not_matter(spark, data_root, tmp_path):
+    source = os.path.join(data_root, "sf0.01")
+    for name in ("history_report", "sales_users"):
+        table = pq.read_table(os.path.join(source, f"{name}.parquet"))
+        os.makedirs(tmp_path / f"{name}.parquet")
+        pq.write_table(table.take(list(range(len(table)))[::-1]), tmp_path / f"{name}.parquet" / "part.parquet")
+    given, turned = (sorted(map(tuple, report_route.fiscal_stage_totals(spark, folder).collect()))
+                     for folder in (source, str(tmp_path)))
+    assert given == turned

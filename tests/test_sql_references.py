@@ -73,8 +73,6 @@ DATASETS = ["sf0.001", "odd"]
 @pytest.mark.parametrize("dataset", DATASETS)
 @pytest.mark.parametrize("job,statement", CASES, ids=[c[0].__name__ for c in CASES])
 def test_job_matches_sql(spark, data_root, dataset, job, statement):
-    if dataset == "odd" and job is order_lines.order_lines_funnel_report:
-        pytest.skip("repeated order lines tie on the line order, so the stand-in log is not unique")
     data_dir = os.path.join(data_root, dataset)
     assert_same(job(spark, data_dir), duck(data_dir), statement)
 
