@@ -40,11 +40,12 @@ from funnelspark.funnel import DEFAULT_FUNNEL, Funnel
 from funnelspark.operators.clean import is_midnight
 
 def touch_rows(rows: DataFrame, funnel: Funnel = DEFAULT_FUNNEL, end_of_day: bool = False,
-               keep_markers: bool = False) -> DataFrame:
+               keep_markers: bool = False, carry: tuple[str, ...] = ()) -> DataFrame:
     """Explode cleaned edits into stage touches, one output row per touch (no reduction).
 
     ``rows`` needs ``opportunity_id, old_value, new_value, edit_ts`` with cleaned
-    values. Returns ``opportunity_id, d, due, rank, touch, adv, direct, reach``.
+    values. Returns the ``carry`` columns and ``opportunity_id, d, due, rank, touch, adv,
+    direct, reach``.
     With ``keep_markers`` touches outside the reported stages become marker
     rows with a null rank, so that callers can tell which deals had any row.
     """
@@ -66,13 +67,13 @@ def touch_rows(rows: DataFrame, funnel: Funnel = DEFAULT_FUNNEL, end_of_day: boo
              .otherwise(F.array().cast("array<struct<rank:int,touch:boolean,adv:boolean,"
                                         "direct:boolean,reach:boolean>>"))
     exploded = (rows
-                .select("opportunity_id", d.alias("d"), due.alias("due"),
+                .select("opportunity_id", *carry, d.alias("d"), due.alias("due"),
                         F.explode(F.concat(F.array(*base), reach)).alias("x"))
-                .select("opportunity_id", "d", "due", "x.*"))
+                .select("opportunity_id", *carry, "d", "due", "x.*"))
     in_report = F.col("rank").isin(reported)
     if keep_markers:
         exploded = exploded.select(
-            "opportunity_id",
+            "opportunity_id", *carry,
             F.when(in_report, F.col("rank")).alias("rank"),
             *[F.when(in_report, F.col(c)).alias(c) for c in ("d", "due")],
             *[F.when(in_report, F.col(c)).otherwise(F.lit(False)).alias(c)

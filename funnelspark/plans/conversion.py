@@ -16,7 +16,7 @@ from pyspark.sql.window import Window
 from funnelspark.funnel import DEFAULT_FUNNEL, Funnel
 from funnelspark.functions.dates import as_date
 from funnelspark.functions.numeric import safe_ratio
-from funnelspark.operators.clean import apply_clean_rules, extract_bounds, filter_history
+from funnelspark.operators.clean import apply_clean_rules, clean_edits, extract_bounds, filter_history
 from funnelspark.operators.joins import owned_deals
 from funnelspark.operators.rates import (by_deal, membership_counts, stage_grid, stage_touches,
                                          window_memberships, window_table)
@@ -69,10 +69,11 @@ def scan_bounds(as_of_dates, lookback_months: int = 12, end_of_day: bool = False
 
 
 # ---- the counting core --------------------------------------------------------
-def cleaned_stage_rows(tables: Tables, funnel: Funnel, start_ts, end_ts, end_exclusive) -> DataFrame:
+def cleaned_stage_rows(tables: Tables, funnel: Funnel, start_ts, end_ts, end_exclusive,
+                       carry: tuple[str, ...] = ()) -> DataFrame:
     """History rows of the extract with cleaned values; no deal join yet."""
     rows = filter_history(tables.stage_history, funnel.history_fields, start_ts, end_ts, end_exclusive)
-    rows = rows.select("opportunity_id", "edit_ts", "field", "old_value", "new_value")
+    rows = rows.select("opportunity_id", "edit_ts", "field", "old_value", "new_value", *carry)
     return apply_clean_rules(rows, tables.sales_users, funnel)
 
 
@@ -315,6 +316,42 @@ def rate_drift_weekly(spark: SparkSession, data_dir: str, as_of=defaults.AS_OF,
         prev_den.alias("prev_denominator"))
 
 
+# ---- how long cohorts must mature --------------------------------------------------------
+def conversion_maturity_curve(spark: SparkSession, data_dir: str, as_of=defaults.AS_OF,
+                              horizons=defaults.HORIZONS, funnel: Funnel = DEFAULT_FUNNEL) -> DataFrame:
+    """Share of deals that moved forward within so many days of entering each stage.
+
+    Where a stage's curve flattens, waiting longer changes its rate no more: that is how long
+    its cohorts must mature before they are reported. For each horizon only deals count that
+    entered the stage more than that many days before ``as_of``.
+
+    The log is reduced to the dates of entries and forward moves of each deal and stage
+    (bounded by the calendar), then to one wait per deal and stage, and deals are counted
+    by age and wait, so the horizons meet a small table.
+    """
+    tables, end = Tables(spark, data_dir), as_date(as_of)
+    edits = clean_edits(tables.stage_history, tables.sales_users, funnel, (funnel.stage_field,),
+                        end_ts=dt.datetime.combine(end, dt.time()))
+    old, new, date = funnel.rank(F.col("old_value")), funnel.rank(F.col("new_value")), F.col("edit_date")
+    events = F.array(F.struct(new.alias("rank"), date.alias("entry"), F.lit(None).cast("date").alias("move")),
+                     F.struct(old.alias("rank"), F.lit(None).cast("date").alias("entry"), F.when(new > old, date).alias("move")))
+    per_deal = (edits.select("opportunity_id", F.explode(events).alias("e")).select("opportunity_id", "e.*")
+                .filter(F.col("rank").isin(list(funnel.reported_ranks)))
+                .groupBy("opportunity_id", "rank").agg(F.min("entry").alias("entry"), F.collect_set("move").alias("moves"))
+                .filter("entry is not null").join(deal_groups(tables, None), "opportunity_id"))
+    first_move = F.array_min(F.filter("moves", lambda move: move >= F.col("entry")))
+    waits = per_deal.groupBy("rank", F.datediff(F.lit(end), "entry").alias("age"),
+                             F.datediff(first_move, "entry").alias("wait")).agg(F.count(F.lit(1)).alias("n"))
+    grid = stage_grid(spark.range(1).select(F.explode(F.array(*map(F.lit, horizons))).alias("horizon")), funnel)
+    # the grid has one row per stage and horizon
+    met = F.broadcast(grid).join(waits, "rank").filter(F.col("age") > F.col("horizon"))
+    counts = met.groupBy("rank", "horizon").agg(
+        F.sum("n").alias("entered"), F.sum(F.when(F.col("wait") <= F.col("horizon"), F.col("n"))).alias("converted"))
+    entered, converted = (F.coalesce(c, F.lit(0)).cast("long") for c in ("entered", "converted"))
+    return grid.join(counts, ["rank", "horizon"], "left").select(
+        "stage", "horizon", entered.alias("entered"), converted.alias("converted"), safe_ratio(converted, entered).alias("rate"))
+
+
 # ---- approximate backfill ----------------------------------------------------------------
 def approx_weekly_cohort_sizes(spark: SparkSession, data_dir: str, as_of=defaults.AS_OF,
                                weeks: int = defaults.WEEKS, lg_config_k: int = 16,
@@ -397,6 +434,19 @@ CONVERSION_BACKFILL_BY_COUNTRY_SQL = sql.rate_sql(
     group_cols=("account_country",), groups_per_window=False)
 PARTNER_CONVERSION_SPLIT_SQL = sql.rate_sql(sql.single_as_of(_T), _SPLIT.format(cols="segment"),
                                             group_cols=("segment",), extra_ctes=sql.PARTNER_IDS_CTE)
+CONVERSION_MATURITY_CURVE_SQL = f"""
+WITH {sql.clean_cte(f"h.edit_ts <= TIMESTAMP '{_T} 00:00:00'", fields="('StageName')")},
+horizons AS (SELECT CAST(h AS INTEGER) AS horizon FROM (VALUES {", ".join(f"({h})" for h in defaults.HORIZONS)}) v(h)),
+entries AS (SELECT opportunity_id, new_value AS stage, min(edit_date) AS entry FROM ranked
+            WHERE new_rank BETWEEN 1 AND 6 GROUP BY ALL)
+SELECT f.stage, h.horizon, COUNT(e.entry) AS entered,
+       COUNT(e.entry) FILTER (WHERE EXISTS (
+         SELECT 1 FROM ranked r WHERE r.opportunity_id = e.opportunity_id AND r.old_value = e.stage
+           AND r.new_rank > r.old_rank AND r.edit_date BETWEEN e.entry AND e.entry + h.horizon)) AS converted,
+       CASE WHEN entered = 0 THEN 0.0 ELSE converted / entered END AS rate
+FROM funnel f JOIN horizons h ON f.rnk BETWEEN 1 AND 6
+LEFT JOIN entries e ON e.stage = f.stage AND DATE '{_T}' - e.entry > h.horizon
+GROUP BY f.stage, h.horizon"""
 TOP_CONVERTING_OWNERS_SQL = sql.rate_sql(sql.single_as_of(_T), """
 SELECT stage, CAST(rank AS INTEGER) AS rank, owner_id, owner_name, Numerator, Denominator FROM (
   SELECT stage, owner_id, owner_name, num AS Numerator, den AS Denominator,

@@ -217,6 +217,37 @@ def weekly_stage_inventory(spark: SparkSession, data_dir: str, as_of=defaults.AS
                     F.col("deals").cast("bigint")))
 
 
+def quarterly_stage_migration(spark: SparkSession, data_dir: str, first: str = defaults.FISCAL_QUARTERS[0],
+                              last: str = defaults.FISCAL_QUARTERS[1]) -> DataFrame:
+    """Where the deals of each stage at the start of a fiscal quarter stood at its end.
+
+    Deals that never moved count too; ``from_stage`` is null for those without a stage at the
+    start. One aggregation finds each deal's last row per quarter. Between two such rows
+    the deal stays where it is, so deals are counted by pair of stages and span of quarters
+    first, and only those counts are repeated for every quarter of the span.
+    """
+    start, end = (int(label[:4]) * 4 + int(label[5:]) - 1 for label in (first, last))
+    # fiscal quarter q ends at the start of calendar quarter q, counted in quarters since year 0
+    bound = dt.datetime(end // 4, 3 * (end % 4) + 1, 1)
+    ts = F.col("edit_ts")
+    # a snapshot at a quarter's first midnight still includes the edits of that moment
+    day = F.add_months(F.date_sub(F.to_date(ts), F.when(is_midnight(ts), 1).otherwise(0)), 3)
+    quarter = F.greatest(F.year(day) * 4 + F.quarter(day) - 1, F.lit(start - 1))
+    rows = logged_changes(spark, data_dir, end_ts=bound)
+    per_quarter = of_known_deals(spark, data_dir, rows.groupBy("opportunity_id", quarter.alias("q"))
+                                 .agg(F.max(F.struct("edit_ts", "history_id", "new_value")).alias("last")))
+    order = Window.partitionBy("opportunity_id").orderBy("q")
+    spans = per_quarter.select(
+        "q", F.coalesce(F.lead("q").over(order), F.lit(end + 1)).alias("until"),
+        F.lag("last.new_value").over(order).alias("from_stage"), F.col("last.new_value").alias("to_stage"))
+    counts = spans.groupBy("q", "until", "from_stage", "to_stage").agg(F.count(F.lit(1)).alias("n"))
+    each = counts.select("*", F.explode(F.sequence("q", F.col("until") - 1)).alias("at")).where(F.col("at") >= start)
+    period = F.concat(F.floor(F.col("at") / 4).cast("string"), F.lit("Q"), (F.col("at") % 4 + 1).cast("string"))
+    came_from = F.when(F.col("at") == F.col("q"), F.col("from_stage")).otherwise(F.col("to_stage"))
+    return (each.groupBy(period.alias("period"), came_from.alias("from_stage"), "to_stage")
+            .agg(F.sum("n").alias("deals")))
+
+
 # ---- closes, setbacks ----------------------------------------------------------------------
 def close_rows(spark: SparkSession, data_dir: str, funnel: Funnel = DEFAULT_FUNNEL) -> DataFrame:
     rows = logged_changes(spark, data_dir, funnel).filter(
@@ -502,6 +533,18 @@ SELECT opportunity_id, first(new_value ORDER BY edit_ts DESC, history_id DESC) A
        max(edit_ts) AS since_ts
 FROM ranked WHERE edit_ts <= TIMESTAMP '{defaults.SNAPSHOT_TS.isoformat(sep=' ')}' GROUP BY opportunity_id"""
 
+QUARTERLY_STAGE_MIGRATION_SQL = f"""
+WITH {sql.clean_cte(fields=_STAGE)},
+quarters AS (SELECT DATE '2013-10-01' + to_months(CAST(3 * i AS INTEGER)) AS start,
+                    DATE '2013-10-01' + to_months(CAST(3 * i + 3 AS INTEGER)) AS finish,
+                    (2014 + i // 4) || 'Q' || (i % 4 + 1) AS period FROM range(12) t(i)),
+state AS (SELECT q.period, r.opportunity_id,
+                 first(r.new_value ORDER BY r.edit_ts DESC, r.history_id DESC) AS to_stage,
+                 first(r.new_value ORDER BY r.edit_ts DESC, r.history_id DESC)
+                   FILTER (WHERE r.edit_ts <= q.start) AS from_stage
+          FROM quarters q JOIN ranked r ON r.edit_ts <= q.finish GROUP BY ALL)
+SELECT period, from_stage, to_stage, COUNT(*) AS deals FROM state GROUP BY ALL"""
+
 WEEKLY_STAGE_INVENTORY_SQL = f"""
 WITH {sql.clean_cte(fields=_STAGE)},
 weeks AS ({sql.weekly_as_of(_T, defaults.WEEKS)}),

@@ -12,6 +12,8 @@ REPORT_DATE = dt.date(2016, 7, 1)       # date the report is published
 WEEKS = 53                              # weekly as-of dates of a backfill
 FIRST_MONTH = dt.date(2012, 1, 1)       # monthly backfill span
 LAST_MONTH = dt.date(2016, 12, 1)
+HORIZONS = tuple(range(30, 361, 30))    # days in which entered deals may move on
+FISCAL_QUARTERS = ("2014Q1", "2016Q4")  # first and last quarter of a migration report
 SNAPSHOT_TS = dt.datetime(2016, 1, 1)   # moment of a stage snapshot
 STALL_DATE = dt.date(2016, 12, 31)      # date idle deals are measured against
 STALL_DAYS = 90

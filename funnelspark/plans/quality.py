@@ -8,7 +8,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from funnelspark.funnel import DEFAULT_FUNNEL, Funnel
+from funnelspark.operators.joins import frequent_keys, spread_join
+from funnelspark.operators.relational import append_rows, distinct_ids
+from funnelspark.plans import clean_sql as sql
 from funnelspark.session import checkpoint_dir
+from funnelspark.sources.report_export import report_data_rows
 from funnelspark.sources.tables import STAGE_HISTORY, Tables, write_history
 
 HISTORY_COLUMNS = STAGE_HISTORY.fieldNames()
@@ -111,6 +115,38 @@ def history_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
                           F.try_divide(F.col("c.rows").cast("double"), F.col("distinct_rows")).alias("share"))
 
 
+EDIT = ("opportunity_id", "edit_minute", "field", "old_value", "new_value")
+
+
+def _counted_edits(rows: DataFrame, count: str) -> DataFrame:
+    """Rows per edit, with its time cut to the minute as report exports have it."""
+    seconds = F.make_dt_interval(secs=F.extract(F.lit("SECOND"), F.col("edit_ts")))
+    return (rows.withColumn("edit_minute", F.col("edit_ts") - seconds)
+            .groupBy(*EDIT).agg(F.count(F.lit(1)).alias(count)))
+
+
+def compared_edits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every edit of the exported deals with its number of rows in the export and in the log.
+
+    The counts of both sides are stacked and summed by edit, which also pairs nulls and
+    repeated rows, so no join between the two can multiply or lose rows.
+    """
+    t = Tables(spark, data_dir)
+    exported = report_data_rows(t.history_report).withColumnRenamed("field_event", "field")
+    edits = _counted_edits(dedup_history(t.stage_history), "log_rows")
+    logged = spread_join(edits, distinct_ids(exported), "opportunity_id", "edit_minute",
+                         frequent_keys(t.stage_history, "opportunity_id"))
+    both = append_rows(_counted_edits(exported, "export_rows"), logged)
+    return both.groupBy(*EDIT).agg(*(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("export_rows", "log_rows")))
+
+
+def edit_agreement(edits: DataFrame) -> DataFrame:
+    """Rows on both sides and matched rows per month and field of the edits."""
+    matched = F.least("export_rows", "log_rows")
+    return edits.groupBy(F.year("edit_minute").alias("year"), F.month("edit_minute").alias("month"), "field").agg(
+        F.sum("export_rows").alias("export_rows"), F.sum("log_rows").alias("log_rows"), F.sum(matched).alias("matched"))
+
+
 def edit_hotspots(spark: SparkSession, data_dir: str, top: int = 20) -> DataFrame:
     """The deals with the most distinct logged edits and their share of all edits.
 
@@ -196,3 +232,18 @@ tot AS (SELECT SUM(edits) AS total FROM per)
 SELECT CAST(rank AS INTEGER) AS rank, opportunity_id, CAST(edits AS BIGINT) AS edits, edits / total AS share
 FROM (SELECT per.*, row_number() OVER (ORDER BY edits DESC, opportunity_id) AS rank FROM per), tot
 WHERE rank <= 20"""
+
+EXPORT_LOG_RECONCILIATION_SQL = f"""
+WITH {sql.export_rows_cte(False)},
+e AS (SELECT opportunity_id, date_trunc('minute', edit_ts) AS ts, field_event AS field, old_value, new_value, COUNT(*) AS n
+      FROM export_rows GROUP BY ALL),
+l AS (SELECT opportunity_id, date_trunc('minute', edit_ts) AS ts, field, old_value, new_value,
+             COUNT(DISTINCT history_id) AS n
+      FROM stage_history WHERE opportunity_id IN (SELECT opportunity_id FROM e) GROUP BY ALL)
+SELECT CAST(year(COALESCE(e.ts, l.ts)) AS INTEGER) AS year, CAST(month(COALESCE(e.ts, l.ts)) AS INTEGER) AS month,
+       COALESCE(e.field, l.field) AS field, CAST(COALESCE(SUM(e.n), 0) AS BIGINT) AS export_rows,
+       CAST(COALESCE(SUM(l.n), 0) AS BIGINT) AS log_rows,
+       CAST(SUM(CASE WHEN e.n IS NULL OR l.n IS NULL THEN 0 ELSE least(e.n, l.n) END) AS BIGINT) AS matched
+FROM e FULL JOIN l ON e.opportunity_id = l.opportunity_id AND e.ts = l.ts
+  AND COALESCE(e.field, chr(1)) = COALESCE(l.field, chr(1)) AND COALESCE(e.old_value, chr(1)) = COALESCE(l.old_value, chr(1))
+  AND COALESCE(e.new_value, chr(1)) = COALESCE(l.new_value, chr(1)) GROUP BY ALL"""

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Column types for report tables: bounded text keeps keys comparable in every
 # database (some map unbounded strings to CLOB, which cannot be compared).
@@ -24,6 +27,42 @@ def scan_jdbc(spark: SparkSession, url: str, table: str, partition_column: str |
     return reader.load()
 
 
+def quantile_cuts(spark: SparkSession, url: str, table: str, column: str, parts: int,
+                  properties: dict | None = None, quote: str = '"') -> list[int]:
+    """Values of a whole-number column that cut the table into ``parts`` ranges of similar size.
+
+    The database finds them itself: each cut is the value at one place of the column's order,
+    which an index answers without reading rows. Repeated values never straddle a cut, so a
+    column with few values gives fewer ranges, and none is empty. ``quote`` is the
+    database's quotation mark for names.
+    """
+    name = f"{quote}{column}{quote}"
+    rows = scan_jdbc(spark, url, f"(SELECT COUNT({name}) AS total_rows FROM {table}) all_rows", properties=properties).first()[0]
+    places = sorted({rows * i // parts for i in range(1, parts)} - {0})
+    if not places:
+        return []
+    at = (f"(SELECT {name} AS cut_value FROM {table} WHERE {name} IS NOT NULL ORDER BY {name} "
+          "OFFSET {} ROWS FETCH NEXT 1 ROWS ONLY) cut_rows")
+    cuts = reduce(DataFrame.unionAll, [scan_jdbc(spark, url, at.format(p), properties=properties) for p in places])
+    lowest = scan_jdbc(spark, url, f"(SELECT MIN({name}) AS cut_value FROM {table}) first_rows", properties=properties).first()[0]
+    return sorted({int(r[0]) for r in cuts.collect()} - {int(lowest)})      # one row per range
+
+
+def scan_jdbc_ranges(spark: SparkSession, url: str, table: str, column: str, cuts: list[int],
+                     properties: dict | None = None, quote: str = '"') -> DataFrame:
+    """Read a table in parallel, one partition for each range between ``cuts``; nulls come with the first."""
+    name = f"{quote}{column}{quote}"
+    ranges = [" AND ".join([*([f"{name} >= {low}"] if low is not None else []), *([f"{name} < {high}"] if high is not None else [])])
+              for low, high in zip([None, *cuts], [*cuts, None])]
+    ranges[0] = f"({ranges[0]}) OR {name} IS NULL" if cuts else "1 = 1"
+    return spark.read.jdbc(url, table, predicates=ranges, properties=properties)
+
+
+def range_number(value: Column, cuts: list[int]) -> Column:
+    """The place, from 0, of the range that a value lies in."""
+    return F.size(F.filter(F.array(*map(F.lit, cuts)).cast("array<bigint>"), lambda cut: cut <= value))
+
+
 def table_exists(spark: SparkSession, url: str, table: str, properties: dict | None = None) -> bool:
     try:
         scan_jdbc(spark, url, f"(SELECT 1 AS one FROM {table} WHERE 1 = 0) probe", properties=properties).schema

@@ -87,7 +87,8 @@ class JdbcSource:
 
     Any job accepts a ``JdbcSource`` wherever it takes a data folder. Tables
     listed in ``partitions`` (name -> (column, lower, upper, parts)) are read
-    with that many parallel range queries; filters and column selections of
+    with that many parallel range queries, or, without bounds (name -> (column, parts)),
+    in ranges that hold similar numbers of rows; filters and column selections of
     the jobs are pushed into the queries. Timestamps are read zone-less and
     every column is cast to its declared type.
     """
@@ -102,10 +103,16 @@ class JdbcSource:
     def read(self, spark: SparkSession, name: str) -> DataFrame:
         from pyspark.sql import functions as F
 
-        from funnelspark.sources.jdbc import scan_jdbc
-        column, lower, upper, parts = self.partitions.get(name, (None, None, None, None))
+        from funnelspark.sources.jdbc import quantile_cuts, scan_jdbc, scan_jdbc_ranges
+        partition = self.partitions.get(name, (None, None, None, None))
         props = {"preferTimestampNTZ": "true", **self.properties}
-        df = scan_jdbc(spark, self.url, self.names.get(name, name), column, lower, upper, parts, props)
+        table = self.names.get(name, name)
+        if len(partition) == 2:
+            column, parts = partition
+            cuts = quantile_cuts(spark, self.url, table, column, parts, props)
+            df = scan_jdbc_ranges(spark, self.url, table, column, cuts, props)
+        else:
+            df = scan_jdbc(spark, self.url, table, *partition, props)
         by_lower = {c.lower(): c for c in df.columns}
         return df.select(*[F.col(f"`{by_lower[f.name.lower()]}`").cast(f.dataType).alias(f.name)
                            for f in SCHEMAS[name].fields])

@@ -5,6 +5,7 @@ import json
 import os
 import zipfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from builders import EDGE_HISTORY, write_tables
@@ -263,3 +264,44 @@ def test_chain_with_many_made_up_stage_values():
     found = solve_chain(pd.DataFrame(moves, columns=["old_value", "new_value", "n"]), "Won", ("Lost",)).set_index("state")
     assert abs(found.loc["s1", "win_probability"] - 0.25) < 1e-9 and abs(found.loc["s1", "steps"] - 30_000) < 1e-6
     assert abs(found.loc["s0", "win_probability"] - 0.1875) < 1e-9 and pd.isna(found.loc["s0", "steps"])
+
+
+@pytest.fixture(scope="module")
+def uneven_log(spark):
+    """A made-up log in an embedded database: ids bunched at the low end, one of them a thousand times."""
+    from pyspark.sql import functions as F
+
+    url = "jdbc:derby:memory:funnelspark_import;create=true"
+    ids = F.when(F.col("id") < 1000, F.lit(50)).when(F.col("id") < 9000, F.col("id") - 900).otherwise(F.col("id") * 1_000_003)
+    rows = spark.range(10_000).select(ids.alias("history_id"), F.concat(F.lit("d"), F.col("id") % 7).alias("opportunity_id"),
+                                      F.timestamp_seconds(F.col("id") * 1000).alias("edit_ts"), F.lit("StageName").alias("field"),
+                                      F.when(F.col("id") % 2 == 0, "Qualified").alias("old_value"), F.lit("Short List").alias("new_value"),
+                                      F.timestamp_seconds(F.col("id") * 1001).alias("synced_ts"))
+    rows.write.jdbc(url, "stage_history", mode="overwrite")
+    rows.where("false").write.jdbc(url, "empty_history", mode="overwrite")
+    return url, rows
+
+
+def test_history_import_in_similar_slices(spark, uneven_log, tmp_path):
+    from funnelspark.plans.imports import import_history
+    from funnelspark.sources.tables import STAGE_HISTORY
+
+    url, rows = uneven_log
+    slices = sorted(import_history(spark, url, path=str(tmp_path / "log")).collect())
+    assert [s.slice for s in slices] == list(range(len(slices))) and len(slices) <= 16
+    assert all(a.last_id < b.first_id for a, b in zip(slices, slices[1:]))
+    assert sum(s.rows for s in slices) == 10_000 and all(0 < s.rows == s.source_rows for s in slices)
+    assert max(s.rows for s in slices) <= 1.2 * 10_000 / 16 + 1000
+    assert sum(s.edits for s in slices) == 9_001
+    copied = spark.read.parquet(str(tmp_path / "log")).select(STAGE_HISTORY.fieldNames())
+    given = rows.select(*(rows[f.name].cast(f.dataType).alias(f.name) for f in STAGE_HISTORY.fields))
+    assert copied.exceptAll(given).count() == given.exceptAll(copied).count() == 0
+    assert import_history(spark, url, "empty_history", path=str(tmp_path / "none")).count() == 0
+
+
+def test_database_tables_are_read_in_ranges_without_bounds(spark, uneven_log):
+    from funnelspark.sources.tables import JdbcSource
+
+    read = JdbcSource(uneven_log[0], partitions={"stage_history": ("history_id", 4)}).read(spark, "stage_history")
+    sizes = read.rdd.mapPartitions(lambda rows: [sum(1 for _ in rows)]).collect()
+    assert len(sizes) == 4 and sum(sizes) == 10_000 and max(sizes) < 3600

@@ -9,7 +9,8 @@ import os
 
 import pytest
 
-from funnelspark.plans import conversion, deals, order_lines, publish, quality, report_route
+from funnelspark.plans import (conversion, deals, order_lines, publish, quality, report_route, revisions,
+                               stored)
 from funnelspark.sources import partner
 from funnelspark.streaming import history as streaming
 from support import assert_same, duck
@@ -63,6 +64,11 @@ CASES = [
     (publish.rate_pages_flatten, publish.RATE_PAGES_FLATTEN_SQL),
     (publish.stored_rate_truncation, publish.STORED_RATE_TRUNCATION_SQL),
     (publish.rate_records_append_new, publish.RATE_RECORDS_APPEND_NEW_SQL),
+    (conversion.conversion_maturity_curve, conversion.CONVERSION_MATURITY_CURVE_SQL),
+    (deals.quarterly_stage_migration, deals.QUARTERLY_STAGE_MIGRATION_SQL),
+    (stored.export_log_reconciliation, quality.EXPORT_LOG_RECONCILIATION_SQL),
+    (revisions.late_row_restatement, revisions.LATE_ROW_RESTATEMENT_SQL),
+    (revisions.stored_rates_resync, revisions.STORED_RATES_RESYNC_SQL),
     (publish.conversion_report_sql, publish.CONVERSION_REPORT_SQL),
 ]
 
