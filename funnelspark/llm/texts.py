@@ -21,10 +21,12 @@ def worker_memory(name: str, make: Callable[[], object]) -> object:
     """What ``make`` returned the first time this Python worker asked for ``name``.
 
     Spark reuses its Python workers, while functions sent to them are new in every task;
-    a module entry outlives the task. Only for values that follow from ``name`` alone.
+    a module entry outlives the task. Only for values that follow from ``name`` alone. A worker
+    keeps one of them: a job's next operator takes the room of the one before.
     """
     memory = vars(sys.modules.setdefault("funnelspark_worker_memory", ModuleType("funnelspark_worker_memory")))
     if name not in memory:
+        memory.clear()
         memory[name] = make()
     return memory[name]
 
@@ -55,17 +57,19 @@ def map_texts(docs: DataFrame, keep: list[str], text: str, added: StructType,
     an added one give way to it.
     """
     keep = without(keep, added)
-    source = docs.select(*keep, text)
+    at = keep.index(text) if text in keep else len(keep)       # a kept text is sent once, too
+    source = docs.select(*keep) if text in keep else docs.select(*keep, text)
     schema = StructType(source.schema.fields[:len(keep)] + added.fields)
     types = to_arrow_schema(added)
 
     def run(batches):
         work = prepare()
         for batch in batches:
-            for part in text_slices(batch, len(keep), limit):
-                columns = work(part.column(len(keep)).to_pylist())
+            for part in text_slices(batch, at, limit):
+                columns = work(part.column(at).to_pylist())
                 arrays = [pa.array(columns[f.name], f.type) for f in types]
                 yield pa.RecordBatch.from_arrays([*part.columns[:len(keep)], *arrays],
                                                  names=[*part.schema.names[:len(keep)], *types.names])
+        pa.default_memory_pool().release_unused()
 
     return source.mapInArrow(run, schema)
