@@ -14,23 +14,29 @@ from funnelspark.llm import packing, repeated_passages, secrets, similar_texts,
 from funnelspark.session import scratch_path
 
 
-def _with_row(docs: DataFrame) -> DataFrame:
-    """The text beside all columns as one value, so that no column name can clash."""
-    return docs.select(F.struct("*").alias("row"), "doc_id", "text")
+def _with_rest(docs: DataFrame) -> DataFrame:
+    """Key and text beside all other columns as one value, so that no column name can clash.
+
+    The text itself is not in that value: it would pass through Python twice.
+    """
+    rest = [c for c in docs.columns if c != "text"]
+    return docs.select(F.struct(F.struct(*rest).alias("columns"), F.col("text").isNull().alias("no_text")).alias("rest"),
+                       "doc_id", "text")
 
 
-def _with_text(rows: DataFrame, columns: list[str], text: str) -> DataFrame:
-    """The carried columns with another text and its length."""
-    changed = {"text": F.col(text), "n_chars": F.length(text).cast("long")}
-    return rows.select(*(changed.get(c, F.col("row")[c]).alias(c) for c in columns))
+def _as_documents(rows: DataFrame, columns: list[str], text: str = "text", changed: bool = False) -> DataFrame:
+    """The columns of the documents again; a changed text brings its own length."""
+    value = F.when(~F.col("rest.no_text"), F.col(text))
+    new = {"text": value} | ({"n_chars": F.length(value).cast("long")} if changed else {})
+    return rows.select(*((new[c] if c in new else F.col("rest.columns")[c]).alias(c) for c in columns))
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose toxicity score stays below the decision threshold."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").where(~toxicity.held_out(F.col("doc_id")))
     model = toxicity.fit_toxicity(docs, labels)
-    scored = toxicity.score_toxicity(_with_row(docs), model, ["row"])
-    return scored.where(F.col("score") < toxicity.DECISION).select("row.*")
+    scored = toxicity.score_toxicity(_with_rest(docs), model, ["rest", "text"])
+    return _as_documents(scored.where(F.col("score") < toxicity.DECISION), docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,7 +45,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Documents are told apart by doc_id and text, so a doc_id may be null (it then comes last)
     or stand for several texts. Of equal documents one stays; those without words all stay.
     """
-    rows = _with_row(docs).withColumn("id", F.xxhash64("doc_id", "text"))
+    rows = _with_rest(docs).withColumn("id", F.xxhash64("doc_id", "text"))
     groups = similar_texts.near_duplicates(rows.select("id", "text"), "id", ngram=5, percent=80)
     ids = rows.groupBy("id").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
     repeated = (F.col("copies") > 1) & (F.col("n_shingles") > 0)
@@ -50,18 +56,18 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     first = spark.read.parquet(path)
     single = rows.join(first.where("not repeated"), "id", "left_semi")
     repeated = rows.join(first.where("repeated"), "id", "left_semi").dropDuplicates(["id"])
-    return single.unionAll(repeated).select("row.*")
+    return _as_documents(single.unionAll(repeated), docs.columns)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the passages that an earlier document, or part, already has."""
-    cut = repeated_passages.remove_repeats(_with_row(docs), carry="row", as_text=True)
-    return _with_text(cut.withColumn("kept", F.when(F.col("row.text").isNotNull(), F.col("kept"))), docs.columns, "kept")
+    cut = repeated_passages.remove_repeats(_with_rest(docs), carry="rest", as_text=True)
+    return _as_documents(cut, docs.columns, "kept", changed=True)
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents with credentials replaced by a mark."""
-    return _with_text(secrets.redact_secrets(_with_row(docs), ["row"]), docs.columns, "clean")
+    return _as_documents(secrets.redact_secrets(_with_rest(docs), ["rest"]), docs.columns, "clean", changed=True)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
