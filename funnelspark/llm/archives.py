@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import gzip
 import hashlib
-import zlib
+import io
 from collections.abc import Iterator
+from typing import IO
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
@@ -85,18 +87,26 @@ def _fields(head: bytes) -> dict[str, str]:
     return {name.strip().lower(): value.strip() for name, colon, value in lines if colon}
 
 
+def _head(stream: IO[bytes]) -> bytes:
+    """The next lines up to a blank one, after the blank lines before them; empty at the end."""
+    lines: list[bytes] = []
+    for line in stream:
+        if line := line.rstrip(b"\r\n"):
+            lines.append(line)
+        elif lines:
+            break
+    return BREAK.encode().join(lines)
+
+
 def parse_records(data: bytes) -> Iterator[dict]:
-    """The records of one archive file, compressed as a whole or record by record."""
-    plain = bytearray()
-    while data:
-        stream = zlib.decompressobj(31)
-        plain += stream.decompress(data) + stream.flush()
-        data = stream.unused_data
-    view, at, gap = memoryview(plain), 0, (BREAK + BREAK).encode()
-    while (end := plain.find(gap, at)) >= 0:
-        headers = _fields(bytes(view[at:end]))
-        block = bytes(view[end + 4:end + 4 + int(headers["content-length"])])
-        at = end + 4 + len(block) + 4
+    """The records of one archive file, compressed as a whole or record by record.
+
+    The file is unpacked as it is read, so no more than one record is held at a time.
+    """
+    stream, gap = gzip.open(io.BytesIO(data)), (BREAK + BREAK).encode()
+    while head := _head(stream):
+        headers = _fields(head)
+        block = stream.read(int(headers["content-length"]))
         kind, payload, size = headers.get("warc-type"), None, None
         digest = headers.get("warc-payload-digest", "").removeprefix("sha256:") or None
         if kind in ("response", "revisit"):

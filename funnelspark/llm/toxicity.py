@@ -2,7 +2,7 @@
 
 Two Zstandard dictionaries are trained on labelled texts. Both end in the same
 common words; before them, one holds passages that toxic texts share and ordinary
-ones lack, the other only filler. Every text is compressed window by window with
+ones lack, the other what ordinary texts share with those. Every text is compressed window by window with
 both, and the bytes that the toxic dictionary saves are calibrated to a probability.
 """
 
@@ -21,6 +21,9 @@ WINDOW_BYTES = 192
 GRAM_BYTES = 5              # also the shortest match that the compressor may use
 COMMON_WORDS = 1_500
 MAX_PASSAGES = 400
+START_BYTES = 9             # longest word start, with the space before it
+OPENING_BYTES = 4           # of a word start, what ordinary words don't share
+STARTS_SIZE = 800           # bytes of word starts in the toxic dictionary
 SAMPLE_PER_CLASS = 4_000    # labelled texts read for training, of each label
 DECISION = 0.3
 
@@ -83,6 +86,29 @@ def toxic_passages(toxic: list[bytes], grams: dict[bytes, float]) -> list[bytes]
     return passages
 
 
+def shared_starts(toxic: list[bytes], ordinary: list[bytes], covered: bytes) -> list[bytes]:
+    """Word starts far more common among toxic texts, strongest first, less those in ``covered``.
+
+    They find the words of one stem, each of which is rare, in languages with few examples.
+    """
+    def starts(text):
+        return {word[:n] for w in set(text.split()) for word in (b" " + w + b" ",)
+                for n in range(GRAM_BYTES, min(START_BYTES, len(word)) + 1)}
+
+    found = Counter(s for t in toxic for s in starts(t))
+    found = {s: n for s, n in found.items() if n >= max(3, 0.015 * len(toxic))}
+    others = Counter(s for t in ordinary for s in starts(t) if s in found)
+    ratio = {s: (n / len(toxic)) / ((others[s] + 0.5) / len(ordinary)) for s, n in found.items()}
+    strong = sorted((-n * np.log(ratio[s]), s) for s, n in found.items() if ratio[s] > 10)
+    chosen, size = [], 0
+    for _, start in strong:
+        if size < STARTS_SIZE and start not in covered:
+            chosen.append(start)
+            covered += b"\0" + start
+            size += len(start)
+    return chosen
+
+
 def _compressor(dictionary: bytes):
     import zstandard
 
@@ -124,10 +150,15 @@ def _logistic(features: np.ndarray, targets: np.ndarray, weights: np.ndarray) ->
 
 def train_dictionaries(toxic: list[bytes], ordinary: list[bytes]) -> tuple[bytes, bytes]:
     """The toxic and the ordinary dictionary, alike but for the passages that only toxic texts share."""
-    passages = b"".join(reversed(toxic_passages(toxic, distinctive_grams(toxic, ordinary))))
+    passages = toxic_passages(toxic, distinctive_grams(toxic, ordinary))
+    starts = shared_starts(toxic, ordinary, b"".join(passages))
+    # ordinary words of the same language end like these starts: that must not count as toxic
+    endings = [b"\1" * OPENING_BYTES + start[OPENING_BYTES:] for start in starts]
     common = b" ".join(w for w, _ in reversed(
         Counter(w for t in ordinary for w in sorted(set(t.split()))).most_common(COMMON_WORDS)))
-    return common + passages + b" " * 8, common + b"\1" * len(passages) + b" " * 8
+    size = sum(map(len, passages))
+    return (common + b"".join(reversed(passages + starts)) + b" " * 8,
+            common + b"".join(reversed(endings)) + b"\1" * size + b" " * 8)
 
 
 def train_toxicity(texts: list[str], toxic: list[int], prior: float) -> ToxicityModel:
