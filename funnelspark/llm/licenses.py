@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from bisect import bisect_left
+from bisect import bisect, bisect_left
 from collections import Counter, defaultdict
 from dataclasses import dataclass
 from math import ceil
@@ -23,11 +23,29 @@ SLACK = 0.25
 
 @dataclass(frozen=True)
 class Template:
-    """Wording of a license. A match must hold ``keys``, the words that tell it from similar ones."""
+    """Wording of a license. A match must hold ``keys``, the words that tell it from similar ones,
+    and none of ``others``, which stand in the wording of other licenses."""
 
     license: str
     text: str
     keys: tuple[str, ...] = ()
+    others: tuple[str, ...] = ()
+
+
+def gnu_notices(short: str, name: str, versions: tuple[str, ...], others: tuple[str, ...] = ()) -> tuple[Template, ...]:
+    """Notices of one GNU license: this version only or also later ones, in a line or as its authors advise."""
+    word, found = name.split()[0].lower(), []
+    for version in versions:
+        spdx, number = f"{short}-{version}", version.removesuffix(".0")
+        line = f"licensed under the GNU {name}, version {number}"
+        terms = f"redistribute it and/or modify it under the terms of the GNU {name}"
+        published = "as published by the Free Software Foundation"
+        only, later = (word, number), (word, number, "later")
+        found += [Template(spdx, line, only, others), Template(f"{spdx}-or-later", f"{line} or later", later, others),
+                  Template(spdx, f"{terms} version {number} {published}", (*only, "foundation"), others),
+                  Template(f"{spdx}-or-later", f"you can {terms} {published}, either version {number} of the License, "
+                                               "or (at your option) any later version", later, others)]
+    return tuple(found)
 
 
 BSD_CONDITIONS = """
@@ -56,17 +74,38 @@ hereby granted, provided that the above copyright notice and this permission not
     Template("BSD-2-Clause", BSD_CONDITIONS),
     Template("BSD-3-Clause", BSD_CONDITIONS + BSD_NAMES, ("endorse",)),
     Template("Apache-2.0", "Licensed under the Apache License, Version 2.0", ("apache", "2.0")),
-    Template("GPL-2.0", "licensed under the GNU General Public License, version 2", ("general", "2")),
-    Template("GPL-3.0", "licensed under the GNU General Public License, version 3", ("general", "3")),
-    Template("GPL-3.0-or-later", """
-you can redistribute it and/or modify it under the terms of the GNU General Public License as published
-by the Free Software Foundation, either version 3 of the License, or (at your option) any later version""",
-             ("general", "3", "later")),
+    *gnu_notices("GPL", "General Public License", ("2.0", "3.0"), ("lesser", "library", "affero")),
+    *gnu_notices("LGPL", "Library General Public License", ("2.0",)),
+    *gnu_notices("LGPL", "Lesser General Public License", ("2.1", "3.0")),
+    *gnu_notices("AGPL", "Affero General Public License", ("3.0",)),
+    Template("EPL-1.0", """
+This program and the accompanying materials are made available under the terms of the Eclipse Public License v1.0""",
+             ("eclipse", "v1.0")),
+    Template("EPL-2.0", """
+This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0""",
+             ("eclipse", "2.0")),
+    Template("Unlicense", "This is free and unencumbered software released into the public domain", ("unencumbered",)),
+    Template("Zlib", """
+This software is provided 'as-is', without any express or implied warranty. In no event will the authors be
+held liable for any damages arising from the use of this software. Permission is granted to anyone to use
+this software for any purpose, including commercial applications, and to alter it and redistribute it freely""",
+             ("as-is", "alter", "freely")),
+    Template("BSL-1.0", """
+Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software
+and accompanying documentation covered by this license""", ("organization", "accompanying")),
+    Template("CC0-1.0", """
+To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work""",
+             ("waived", "neighboring")),
     Template("MPL-2.0", "subject to the terms of the Mozilla Public License, v. 2.0", ("mozilla", "2.0")),
     Template("CC-BY-4.0", "Licensed under CC BY 4.0", ("cc", "by", "4.0")),
     Template("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0", ("by-sa", "4.0")),
     Template("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0", ("by-nc", "4.0")),
 )
+# Lines that name one license by its identifier; those of GNU licenses may say "only".
+TAG = "SPDX-License-Identifier"
+TEMPLATES += tuple(Template(name, f"{TAG}: {name}{ending}", (TAG.lower(), f"{name}{ending}".lower()))
+                   for name in dict.fromkeys(t.license for t in TEMPLATES)
+                   for ending in (("", "-only") if re.fullmatch(r"[AL]?GPL-[\d.]+", name) else ("",)))
 
 
 def split_words(text: str) -> list[str]:
@@ -155,22 +194,26 @@ class Scanner:
                 pairs = align(wording, words[start:at - place + len(wording) + slack])
                 if len(pairs) >= self.needed[n] and {wording[i] for i, _ in pairs}.issuperset(template.keys):
                     first, last = start + pairs[0][1], start + pairs[-1][1]
+                    if not set(template.others).isdisjoint(words[first:last + 1]):
+                        continue
                     found.append((len(pairs), len(pairs) / len(wording), template.license, first, last))
                     free[n] = last + 1
         return found
 
     def find(self, text: str) -> list[dict]:
         """Matches by start; of overlapping ones that with most aligned words, then the highest coverage, stays."""
-        kept = []
+        kept, firsts = [], []                   # both by first word: only the neighbours can overlap
         for match in sorted(self._matches(split_words(text)), key=lambda m: (-m[0], -m[1], m[2], m[3])):
-            if all(match[4] < k[3] or k[4] < match[3] for k in kept):
-                kept.append(match)
+            at = bisect(firsts, match[3])
+            if (not at or kept[at - 1][4] < match[3]) and (at == len(kept) or match[4] < firsts[at]):
+                kept.insert(at, match)
+                firsts.insert(at, match[3])
         if not kept:
             return []
         ends = {i for k in kept for i in k[3:]}
         spans = {i: m.span() for i, m in enumerate(WORD.finditer(text)) if i in ends}
         return [{"license": name, "start": spans[first][0], "end": spans[last][1], "coverage": coverage}
-                for _, coverage, name, first, last in sorted(kept, key=lambda k: k[3])]
+                for _, coverage, name, first, last in kept]
 
 
 def scan_licenses(docs: DataFrame, keep: list[str], text: str = "text", templates: tuple[Template, ...] = TEMPLATES,

@@ -51,6 +51,30 @@ def test_similar_wording_of_other_licenses_is_left_alone():
         assert scanner.find(text) == []
 
 
+def test_versions_and_relatives_are_told_apart():
+    """Headers as authors write them, with the words around them."""
+    scanner = Scanner(TEMPLATES, licenses.MIN_COVERAGE)
+    header = ("This {what} is free software; you can redistribute it and/or modify it under the terms of the GNU {name} as "
+              "published by the Free Software Foundation; either version {version} of the License, or (at your option) any later version.")
+    only = "You can redistribute it and/or modify it under the terms of the GNU {name} version {version} as published by the Free Software Foundation."
+    for name, version, spdx in (("General Public License", "2", "GPL-2.0"), ("General Public License", "3", "GPL-3.0"),
+                                ("Library General Public License", "2", "LGPL-2.0"), ("Lesser General Public License", "2.1", "LGPL-2.1"),
+                                ("Lesser General Public License", "3", "LGPL-3.0"), ("Affero General Public License", "3", "AGPL-3.0")):
+        for text, ending in ((header, "-or-later"), (only, ""), ("Licensed under the GNU {name}, version {version}.", ""),
+                             ("It is licensed under the GNU {name}, version {version} or later.", "-or-later")):
+            found = scanner.find(text.format(what="library", name=name, version=version))
+            assert [n["license"] for n in found] == [spdx + ending]
+    for line, name in (("// SPDX-License-Identifier: GPL-2.0-only", "GPL-2.0"), ("SPDX-License-Identifier: MIT", "MIT"),
+                       ("# SPDX-License-Identifier: Apache-2.0", "Apache-2.0"), ("SPDX-License-Identifier: LGPL-3.0-or-later", "LGPL-3.0-or-later")):
+        assert [n["license"] for n in scanner.find(f"words before\n{line}\nand after")] == [name]
+    assert scanner.find("SPDX-License-Identifier: Example-1.0") == []
+
+
+def test_many_notices_in_one_text():
+    text = "Released under the MIT License. Licensed under CC BY 4.0. " * 4_000
+    assert [n["license"] for n in Scanner(TEMPLATES, licenses.MIN_COVERAGE).find(text)] == ["MIT", "CC-BY-4.0"] * 4_000
+
+
 def test_scan_of_odd_rows(spark, texts):
     notice = "Released under the MIT License. "
     rows = [(i, t, "x") for i, t in enumerate([*texts, notice * 50, notice + "Licensed under CC BY-NC 4.0", notice])]
