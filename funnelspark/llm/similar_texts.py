@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, StructType
 
 from funnelspark.llm.components import connected_components
-from funnelspark.llm.texts import map_texts, worker_memory
+from funnelspark.llm.texts import map_texts, release_memory, worker_memory
 from funnelspark.session import scratch_path
 
 NGRAM = 4
@@ -166,6 +166,7 @@ def _shared_regions(batches):
         yield _several(rows[:, :last])
         left = rows[:, last:]
     yield _several(left)
+    release_memory()
 
 
 def _several(rows: np.ndarray) -> pa.RecordBatch:
@@ -203,6 +204,7 @@ def _sketch_links(batches, percent: int):
             label[start:end] = start + join_region(
                 end - start, lambda pivot, others, at=start: compare(at + pivot, at + others), reach)
         yield _edges(ids, label)
+    release_memory()
 
 
 def jaccard(pivot: np.ndarray, flat: np.ndarray, starts: np.ndarray, sizes: np.ndarray, percent: int):
@@ -228,6 +230,7 @@ def _set_links(batches, percent: int):
 
             label[start:end] = start + join_region(end - start, distance, 1 - percent / 100 + 1e-9)
         yield _edges(ids, label)
+    release_memory()
 
 
 def _thin_out(sets: DataFrame, percent: int, most: int, save: Callable[[DataFrame, str], DataFrame]):

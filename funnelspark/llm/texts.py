@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 import sys
 from collections.abc import Callable, Iterator
 from types import ModuleType
@@ -31,6 +32,14 @@ def worker_memory(name: str, make: Callable[[], object]) -> object:
     return memory[name]
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system. Spark keeps idle Python workers, and what they once held."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)     # only some C libraries have it
+    if trim:
+        trim(0)
+
+
 def text_slices(batch: pa.RecordBatch, column: int, limit: int) -> Iterator[pa.RecordBatch]:
     """Cut a batch into runs of rows whose texts hold about ``limit`` bytes."""
     sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
@@ -70,6 +79,6 @@ def map_texts(docs: DataFrame, keep: list[str], text: str, added: StructType,
                 arrays = [pa.array(columns[f.name], f.type) for f in types]
                 yield pa.RecordBatch.from_arrays([*part.columns[:len(keep)], *arrays],
                                                  names=[*part.schema.names[:len(keep)], *types.names])
-        pa.default_memory_pool().release_unused()
+        release_memory()
 
     return source.mapInArrow(run, schema)
