@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, StructType
 
 from funnelspark.llm.components import connected_components
+from funnelspark.llm.large_regions import split_regions
 from funnelspark.llm.texts import map_texts, release_memory, worker_memory
 from funnelspark.session import scratch_path
 
@@ -28,7 +29,7 @@ NGRAM = 4
 PERCENT = 85                    # least intersection, in percent of the union
 PREFIX_BELOW = 100              # smaller sets meet in their first hashes, larger ones in ranges
 SKETCH = 64                     # parts of the hash space that are counted
-SETS_PER_TASK = 20_000          # larger regions are first thinned out by pivots across tasks
+SETS_PER_TASK = 10_000          # larger regions are first joined and cut by pivots across tasks
 REMEMBERED_WORDS = 200_000
 
 
@@ -233,40 +234,6 @@ def _set_links(batches, percent: int):
     release_memory()
 
 
-def _thin_out(sets: DataFrame, percent: int, most: int, save: Callable[[DataFrame, str], DataFrame]):
-    """Compare large regions with one pivot after another, across tasks, until all fit one task.
-
-    Returns the sets still to join and the links found on the way.
-    """
-    links, turn = [], 0
-    while not (large := sets.groupBy("region").agg(F.count("*").alias("n"), F.min("set_id").alias("pivot"))
-               .where(F.col("n") > most)).isEmpty():
-        pivots = large.join(sets.select("set_id", F.col("ngrams").alias("pivot_ngrams")).dropDuplicates(["set_id"]),
-                            F.col("pivot") == F.col("set_id")).select("region", "pivot", "pivot_ngrams")
-
-        def compare(batches):
-            for batch in batches:
-                away, linked = np.full(batch.num_rows, np.nan), np.zeros(batch.num_rows, bool)
-                for i, (own, pivot) in enumerate(zip(*(batch.column(c).to_pylist() for c in ("ngrams", "pivot_ngrams")))):
-                    if pivot is not None:
-                        own = np.frombuffer(own, np.uint64)
-                        d, near = jaccard(np.frombuffer(pivot, np.uint64), own, np.array([0]), np.array([len(own)]), percent)
-                        away[i], linked[i] = d[0], near[0]
-                yield pa.RecordBatch.from_arrays(
-                    [*(batch.column(c) for c in ("region", "set_id", "ngrams", "pivot")), pa.array(away), pa.array(linked)],
-                    names=["region", "set_id", "ngrams", "pivot", "away", "linked"])
-
-        measured = save(sets.join(pivots, "region", "left").mapInArrow(
-            compare, "region long, set_id long, ngrams binary, pivot long, away double, linked boolean"), f"measured-{turn}")
-        links.append(measured.where("linked and set_id != pivot").select(F.col("pivot").alias("a"), F.col("set_id").alias("b")))
-        rest = measured.where("pivot is not null and not linked").groupBy("region").agg(F.min("away").alias("nearest"))
-        border = F.col("away") >= F.col("nearest") - (1 - percent / 100 + 1e-9)
-        stays = F.col("pivot").isNull() | ((F.col("set_id") != F.col("pivot")) & (~F.col("linked") | border))
-        sets = save(measured.join(rest, "region", "left").where(stays).select("region", "set_id", "ngrams"), f"sets-{turn}")
-        turn += 1
-    return sets, links
-
-
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", ngram: int = NGRAM,
                     percent: int = PERCENT, sets_per_task: int = SETS_PER_TASK) -> DataFrame:
     """Groups of texts connected by links, as (``key``, ``n_shingles``, ``component_id``).
@@ -316,11 +283,11 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", ng
     texts = docs.select(key, F.col(text).alias("_text")).join(one_each, key)    # texts are smaller than their sets
     sets = map_texts(texts, ["region", "set_id"], "_text", StructType([StructField("ngrams", BinaryType())]), prepare_sets)
     sets = save(sets.dropDuplicates(["set_id"]), "sets")
-    sets, links = _thin_out(sets, percent, sets_per_task, save)
+    sets, links = split_regions(sets, percent, sets_per_task, save)
     found = (sets.repartition("region").sortWithinPartitions("region", "set_id")
              .mapInArrow(lambda batches: _set_links(batches, percent), "a long, b long"))
-    for more in links:
-        found = found.unionAll(more)
+    if links is not None:
+        found = found.unionAll(links)
     groups = connected_components(found).select(F.col("node").alias("set_id"), F.col("component").alias("group"))
 
     thin = described.select(key, "n_ngrams", "set_id")
