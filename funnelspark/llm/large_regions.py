@@ -1,6 +1,7 @@
 """Regions of similar sets that are too large for one task.
 
-Every round picks pivot sets in each such region and compares them with all its sets, spread
+Long texts that only quote the same passages can end up in one region. They go first: a set whose
+n-grams mostly occur in no other set links with nothing. Every round then picks pivot sets in each such region and compares them with all its sets, spread
 over tasks. That settles the pivots, and shows which sets are connected through them. Then
 
 * a region whose remaining sets are all connected is done: this ends large groups of near copies,
@@ -112,6 +113,29 @@ def _compare_with_pivots(batches, percent: int):
     release_memory()
 
 
+def _first_half(batches):
+    """The n-grams in the lower half of the hash space, one row each."""
+    for batch in batches:
+        ids, ngrams = batch.column("set_id").to_numpy(), batch.column("ngrams")
+        for i, set_id in enumerate(ids):
+            own = np.frombuffer(ngrams[i].as_buffer(), np.uint64)
+            own = own[:np.searchsorted(own, np.uint64(1 << 63))].view(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(own), pa.array(np.full(len(own), set_id))], names=["ngram", "set_id"])
+
+
+def without_loners(sets: DataFrame, percent: int) -> DataFrame:
+    """Leave out sets that can't link: too many of their n-grams occur in no other set.
+
+    Of two linked sets each shares at least ``percent`` percent of its own n-grams. Half of the
+    hash space is enough to tell, and costs half the shuffle.
+    """
+    ngrams = sets.select("set_id", "ngrams").mapInArrow(_first_half, "ngram long, set_id long")
+    alone = (ngrams.groupBy("ngram").agg(F.count("*").alias("n"), F.min("set_id").alias("set_id")).where("n = 1")
+             .groupBy("set_id").agg(F.count("*").alias("alone")))
+    may_link = F.coalesce("alone", F.lit(0)) * 100 <= F.octet_length("ngrams") / 8 * (100 - percent)
+    return sets.join(alone, "set_id", "left").where(may_link).select(*sets.columns)
+
+
 def _sized(sets: DataFrame, most: int) -> DataFrame:
     """Per region its sets, their bytes, its largest connected group and whether it is too large for one task."""
     groups = sets.groupBy("region", "group").agg(F.count("*").alias("n"), F.sum(F.octet_length("ngrams")).alias("bytes"))
@@ -124,7 +148,7 @@ def _sized(sets: DataFrame, most: int) -> DataFrame:
 def _with_pivots(sets: DataFrame, large: DataFrame, turn: int, most: int) -> DataFrame:
     """The sets of large regions dealt into parts, and copies of the region's pivots in each part."""
     apart = F.when(F.col("most") > 1, F.col("total") - F.col("most")).otherwise(F.col("total"))
-    room = F.floor(F.lit(most * BYTES_PER_SET) * F.col("total") / F.col("bytes"))
+    room = F.floor(F.lit(most * BYTES_PER_SET // 4) * F.col("total") / F.col("bytes"))
     wanted = F.greatest(F.lit(1), F.least(F.lit(min(PIVOTS << turn, most)), room))
     plan = large.select("region", F.when(F.col("most") > 1, F.col("main")).alias("main"), (wanted / apart).alias("share"),
                         F.ceil(F.col("total") / F.greatest(wanted, F.lit(most // 8))).cast("int").alias("parts"))
@@ -149,11 +173,14 @@ def split_regions(sets: DataFrame, percent: int, most: int,
     ready, links, turn = [], [], 0
     sets = sets.withColumn("group", F.col("set_id"))
     while True:
-        sized = save(_sized(sets, most), f"sized-{turn}")
+        sized = save(_sized(sets, most), f"sized-{len(ready)}")
         ready.append(sets.join(sized.where("not large"), "region", "left_semi").select("region", "set_id", "ngrams"))
         large = sized.where("large")
         if large.isEmpty():
             return reduce(DataFrame.unionAll, ready), reduce(DataFrame.unionAll, links) if links else None
+        if len(ready) == 1:
+            sets = save(without_loners(sets.join(large, "region", "left_semi"), percent), "may-link")
+            continue
         dealt = _with_pivots(sets, large, turn, most).repartition("region", "part")
         compared = save(dealt.sortWithinPartitions("region", "part", "is_set", "set_id").mapInArrow(
             lambda batches: _compare_with_pivots(batches, percent), COMPARED), f"compared-{turn}")

@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from funnelspark.llm.large_regions import Pivots, split_regions
+from funnelspark.llm.large_regions import Pivots, split_regions, without_loners
 from funnelspark.llm.similar_texts import _set_links
 from funnelspark.session import scratch_path
 
@@ -62,6 +62,7 @@ def test_large_regions_keep_every_group(spark, shape):
         return spark.read.schema(df.schema).parquet(f"{folder}/{name}")
 
     left, links = split_regions(spark.createDataFrame(rows, "region long, set_id long, ngrams binary"), PERCENT, 64, save)
+    links = links if links is not None else left.selectExpr("set_id as a", "set_id as b")
     assert left.groupBy("region").count().where("count > 64").isEmpty()
     found = left.repartition("region").sortWithinPartitions("region", "set_id").mapInArrow(
         lambda batches: _set_links(batches, PERCENT), "a long, b long").unionAll(links).collect()
@@ -73,6 +74,15 @@ def test_large_regions_keep_every_group(spark, shape):
     assert sum(name.startswith("compared") for name in written) <= 5
 
 
+def test_only_sets_without_links_are_left_out(spark):
+    pick = np.random.default_rng(6)
+    near = edited_copies(pick, 5)
+    quoting = [np.unique(np.append(one, near[0][:20])) for _ in range(30) for one in edited_copies(pick, 1)]
+    rows = [(i, bytearray(s.tobytes())) for i, s in enumerate(near + quoting)]
+    left = without_loners(spark.createDataFrame(rows, "set_id long, ngrams binary"), PERCENT)
+    assert {r.set_id for r in left.collect()} == set(range(len(near)))
+
+
 def test_pivots_give_exact_distances():
     pick = np.random.default_rng(4)
     sets, pivots = edited_copies(pick, 150, edits=40), Pivots(PERCENT)
