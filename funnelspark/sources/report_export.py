@@ -19,9 +19,12 @@ def report_data_rows(report: DataFrame) -> DataFrame:
     return parsed.filter(F.col("opportunity_id").isNotNull() & F.col("edit_ts").isNotNull())
 
 
-def typed_report_rows(report: DataFrame) -> DataFrame:
-    """Data rows renamed onto the history columns, dates parsed, values raw."""
+def typed_report_rows(report: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Data rows renamed onto the history columns, dates parsed, values raw.
+
+    Columns of ``report`` listed in ``keep`` come first, as they are.
+    """
     return report_data_rows(report).select(
-        "opportunity_id", F.col("field_event").alias("field"), "old_value", "new_value",
+        *keep, "opportunity_id", F.col("field_event").alias("field"), "old_value", "new_value",
         "stage_name", parse_date(F.col("created_date")).alias("created_date"), "edit_ts",
         F.col("opportunity_owner").alias("owner_name"), "account_country")

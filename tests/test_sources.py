@@ -84,6 +84,17 @@ def test_report_workbooks_drop_footers(spark, tmp_path):
     assert rows[0].edit_ts == dt.datetime(2014, 4, 21, 7, 42) and rows[0].field == "StageName"
 
 
+def test_typed_report_rows_keep_named_columns(spark):
+    from funnelspark.sources.report_export import typed_report_rows
+    from funnelspark.sources.tables import HISTORY_REPORT
+    row = {"opportunity_id": "D-1", "edit_date": "4/21/2014 7:42 AM"}
+    report = spark.createDataFrame([tuple(row.get(c) for c in HISTORY_REPORT.fieldNames())], HISTORY_REPORT)
+    report = report.withColumn("source_file", F.lit("a.xlsx")).withColumn("row_number", F.lit(2))
+    kept = typed_report_rows(report, keep=("source_file", "row_number"))
+    assert kept.columns[:2] == ["source_file", "row_number"] and kept.first()[:3] == ("a.xlsx", 2, "D-1")
+    assert typed_report_rows(report).columns == kept.columns[2:]
+
+
 def test_jdbc_append_and_skip(spark, tmp_path):
     folder = write_tables(spark, str(tmp_path), EDGE_HISTORY)
     url = "jdbc:derby:memory:funnelspark_test;create=true"
