@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from funnelspark.sources.records import Transport
 
 
-def _journal(folder: str):
-    """The journal's file system, which every task can open, and its path there."""
+def shared_folder(folder: str):
+    """The file system of a folder that every task can open, and its path there."""
     from pyarrow import fs
 
     uri = folder if "://" in folder or not folder.startswith("file:") else folder.replace("file:", "file://", 1)
@@ -39,7 +39,7 @@ def deliver(changes: DataFrame, transport: Transport, journal: str, attempt: int
         from pyarrow import fs
 
         name = f"attempt-{attempt}-batch-{key[0]}-of-{batches}"
-        files, folder = _journal(journal)
+        files, folder = shared_folder(journal)
         path = f"{folder.rstrip('/')}/{name}.json"
         if files.get_file_info(path).type == fs.FileType.NotFound:
             rows = rows.sort_values("id").drop(columns="_batch").astype(object)
