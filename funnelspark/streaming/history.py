@@ -175,31 +175,6 @@ def compact_deal_latest_stage(spark: SparkSession, out_dir: str, target: str) ->
     return spark.read.parquet(target)
 
 
-REPORT_DELTA_SCHEMA = "rank int, d_den long, d_num long"
-REPORT_STATE_SCHEMA = "member boolean, converted boolean"
-
-
-def _flag_changes(key, batches, state):
-    """Per (deal, stage): OR the new touches into the stored flags and emit the change.
-
-    A deal enters the stage's cohort once and converts once; the flags never
-    turn off, so each key contributes +1 to a count at most once, whatever the
-    order or repetition of its rows.
-    """
-    import pandas as pd
-
-    member, converted = state.get if state.exists else (False, False)
-    new_member, new_converted = member, converted
-    for pdf in batches:
-        new_member = new_member or bool(pdf["member"].any())
-        new_converted = new_converted or bool(pdf["converted"].any())
-    state.update((new_member, new_converted))
-    d_den = int(new_member) - int(member)
-    d_num = int(new_member and new_converted) - int(member and converted)
-    if d_den or d_num:
-        yield pd.DataFrame({"rank": [int(key[1])], "d_den": [d_den], "d_num": [d_num]})
-
-
 def conversion_report_stream(spark: SparkSession, landing_dir: str, data_dir: str, out_dir: str,
                              checkpoint: str, as_of=defaults.AS_OF, report_date=defaults.REPORT_DATE,
                              funnel: Funnel = DEFAULT_FUNNEL, available_now: bool = True,
@@ -208,10 +183,10 @@ def conversion_report_stream(spark: SparkSession, landing_dir: str, data_dir: st
 
     Every arriving edit of the extract (deals and users are static tables
     under ``data_dir``) becomes stage touches, each already known to fall in
-    the fixed cohort period or to be a forward move. The streaming state keeps
-    two flags per (deal, stage), cohort member and converted, and emits a
-    count change only when a flag turns on. Each micro-batch adds its changes
-    to the previous counts and publishes the six rows under
+    the fixed cohort period or to be a forward move. The streaming state lets
+    each (deal, stage) through once as a cohort member, once as converted and once as
+    either of them, so deals that are both number members + converted - either.
+    Each micro-batch adds what is new in it to the previous counts and publishes the six rows under
     ``<out>/batch_id=<n>``; a replayed batch recomputes the same changes from
     the committed state, so nothing is lost or counted twice. Late rows count
     when they arrive and repeated ids change nothing. Work per batch grows with
@@ -229,15 +204,18 @@ def conversion_report_stream(spark: SparkSession, landing_dir: str, data_dir: st
         "opportunity_id", "rank",
         (F.col("touch") & F.col("d").between(F.lit(start), F.lit(cohort_end))).alias("member"),
         F.col("adv").alias("converted"))
-    changes = touches.groupBy("opportunity_id", "rank").applyInPandasWithState(
-        _flag_changes, REPORT_DELTA_SCHEMA, REPORT_STATE_SCHEMA, "append", "NoTimeout")
+    flags = F.array(F.when(F.col("member"), "member"), F.when(F.col("converted"), "converted"),
+                    F.when(F.col("member") | F.col("converted"), "either"))
+    changes = (touches.select("opportunity_id", "rank", F.explode(F.array_compact(flags)).alias("flag"))
+               .dropDuplicates(["opportunity_id", "rank", "flag"]))
     grid = _grid(spark, report_windows([as_of]), funnel).select("w", "rank", "stage", "label")
     checkpoint_dir(spark)
 
     counts_dir = f"{checkpoint.rstrip('/')}/counts"
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        delta = batch.groupBy("rank").agg(F.sum("d_den").alias("d_den"), F.sum("d_num").alias("d_num"))
+        members, converted, either = (F.count_if(F.col("flag") == f) for f in ("member", "converted", "either"))
+        delta = batch.groupBy("rank").agg(members.alias("d_den"), (members + converted - either).alias("d_num"))
         try:
             earlier = spark.read.parquet(counts_dir).filter(F.col("batch_id") < batch_id)
             newest = earlier.agg(F.max("batch_id").alias("batch_id"))

@@ -86,3 +86,24 @@ def test_report_stream_equals_batch_report(spark, tmp_path):
     streams.conversion_report_stream(spark, landing, folder, out, ckpt, as_of, as_of)
     got = sorted(map(tuple, streams.read_latest_batch(spark, out).collect()))
     assert got == sorted(map(tuple, conversion_report(spark, folder, as_of, as_of).collect()))
+
+
+def test_report_stream_counts_a_deal_whose_conversion_arrives_first(spark, tmp_path, capsys):
+    # made-up deals: one leaves its stage after the cohort ended, and the edit that entered it comes later
+    late = [("e1", "2016-07-01 09:00:00", "StageName", "Qualified", "Short List"),
+            ("e1", "2016-02-01 09:00:00", "StageName", "Prospect", "Qualified"),
+            ("e2", "2016-02-02 09:00:00", "StageName", "Prospect", "Qualified")]
+    folder = write_tables(spark, str(tmp_path / "tables"), late)
+    history = spark.read.parquet(f"{folder}/stage_history.parquet")
+    landing, out, ckpt = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    as_of, found = dt.date(2016, 9, 1), []
+    for edit in (1, 2, 3, 2):
+        history.filter(F.col("history_id") == edit).write.mode("append").parquet(landing)
+        query = streams.conversion_report_stream(spark, landing, folder, out, ckpt, as_of, as_of)
+        row = streams.read_latest_batch(spark, out).filter("FromStage = 'Qualified'").first()
+        found.append((row.Numerator, row.Denominator))
+    assert found == [(0, 0), (1, 1), (1, 2), (1, 2)]
+    query.explain()
+    plan = capsys.readouterr().out
+    assert "StateStore" in plan or "Dedup" in plan, plan
+    assert "Pandas" not in plan          # a Python call for each deal and stage takes most of the time on a long log
